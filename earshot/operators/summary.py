@@ -35,7 +35,12 @@ def with_rounded_totals(agg: DataFrame) -> DataFrame:
 
 def listening_totals(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Titled plays, total hours (and whole hours) and mean minutes per group."""
-    return with_rounded_totals(totals_aggregate(plays, by)).select(
+    return totals_from_aggregate(totals_aggregate(plays, by), by)
+
+
+def totals_from_aggregate(agg: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The displayed totals from a ``totals_aggregate`` result."""
+    return with_rounded_totals(agg).select(
         *by,
         "amount_of_tracks",
         "total_listening_hours",

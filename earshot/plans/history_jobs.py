@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions import play_time
+from earshot.functions import month_start, play_time
 from earshot.operators import habits, rankings, summary
 from earshot.operators import plays as P
 from earshot.plans import reports
-from earshot.sources.tables import read_table
+from earshot.sources.sinks import read_json_documents, write_json_documents, write_table
+from earshot.sources.tables import output_path, read_table
 
 # The instant the timeframe jobs measure back from.
 REPORT_AS_OF = "2026-07-01 00:00:00"
@@ -188,3 +189,37 @@ def listening_report_all_timeframes(spark, base_dir):
 def artist_filtered_report(spark, base_dir):
     """Lifetime report restricted to artists matching 'the', any letter case."""
     return reports.filtered_report(kept_plays(spark, base_dir), artist=REPORT_ARTIST_PATTERN)
+
+
+def clean_plays_table(plays: DataFrame) -> DataFrame:
+    """The reusable plays table: typed columns plus the ``month`` it is stored by."""
+    return plays.select(
+        "user_id", "ts", "ms_played", "minutes_played", "track", "artist",
+        month_start("ts").alias("month"),
+    )
+
+
+CLEAN_PLAYS_SCHEMA = (
+    "user_id bigint, ts timestamp_ntz, ms_played bigint, minutes_played double, "
+    "track string, artist string, month date"
+)
+
+
+def build_clean_plays_table(spark, base_dir):
+    """Cleans the history once into Parquet partitioned by month; a rerun replaces it.
+
+    Reports over a date range then read only the months they need.
+    """
+    path = output_path(spark, "clean_plays")
+    write_table(clean_plays_table(kept_plays(spark, base_dir)), path, partition_by=["month"])
+    return spark.read.schema(CLEAN_PLAYS_SCHEMA).parquet(path)
+
+
+def write_reports(spark, base_dir):
+    """Writes one JSON document per lifetime report (nulls kept) and returns them."""
+    path = output_path(spark, "listening_reports")
+    write_json_documents(reports.listening_report(kept_plays(spark, base_dir)), path)
+    docs = read_json_documents(spark, path)
+    return docs.select(
+        F.get_json_object("document", "$.user_id").cast("long").alias("user_id"), "document"
+    )

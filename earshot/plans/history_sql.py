@@ -265,3 +265,9 @@ p AS (
     ["user_id", "timeframe"],
     "CAST(NULL AS VARCHAR) AS artist_filter",
 )
+
+BUILD_CLEAN_PLAYS_TABLE_SQL = f"""
+WITH {KEPT_PLAYS_CTE}
+SELECT user_id, ts, ms_played, ms_played / 60000.0 AS minutes_played, track, artist,
+       CAST(date_trunc('month', ts) AS DATE) AS month
+FROM kept"""

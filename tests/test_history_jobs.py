@@ -40,6 +40,7 @@ CASES = {
     "listening_report": sql.LISTENING_REPORT_SQL,
     "artist_filtered_report": sql.ARTIST_FILTERED_REPORT_SQL,
     "listening_report_all_timeframes": sql.LISTENING_REPORT_ALL_TIMEFRAMES_SQL,
+    "build_clean_plays_table": sql.BUILD_CLEAN_PLAYS_TABLE_SQL,
 }
 
 
@@ -54,3 +55,26 @@ def test_job_matches_statement(spark, tables, name):
     base, con = tables
     df = getattr(jobs, name)(spark, base)
     assert_same_rows(df, con, CASES[name])
+
+
+def test_write_reports_round_trip(spark):
+    """Each written document parses back to its report row, with nulls written."""
+    import json
+
+    base = table_set("odd")
+    docs = {r.user_id: json.loads(r.document) for r in jobs.write_reports(spark, base).collect()}
+    rows = jobs.listening_report(spark, base).collect()
+    assert len(docs) == len(rows)
+    for row in rows:
+        doc = docs[row.user_id]
+        assert "artist_filter" in doc and doc["artist_filter"] is None
+        assert doc["amount_of_tracks"] == row.amount_of_tracks
+        assert doc["total_listening_hours"] == row.total_listening_hours
+        assert doc["top_10_artists"] == [e.asDict() for e in row.top_10_artists]
+        assert doc["least_skipped"] == [e.asDict() for e in row.least_skipped]
+
+
+def test_clean_table_rerun_replaces(spark):
+    base = table_set("odd")
+    first = jobs.build_clean_plays_table(spark, base).count()
+    assert jobs.build_clean_plays_table(spark, base).count() == first

@@ -17,11 +17,13 @@ single record. The archives arrive as rows of a binary-file listing
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,6 +106,8 @@ def read_export_archives(archives: DataFrame) -> DataFrame:
     ``bad_zip`` row. Paths not ending in ``.zip`` (case-sensitive) take no part.
     """
     zips = archives.where(is_zip_path("path")).select("path", "content")
+    # Ship the unzip helper with the task, so executors need no copy of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     members = zips.mapInPandas(_unzip_batches, schema=ARCHIVE_MEMBER)
     return members.select(
         "path", stem_id("path").alias("user_id"), "member", "body", "error"

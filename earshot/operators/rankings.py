@@ -205,3 +205,33 @@ def top_leaderboard(
         (F.col("rank") <= 3).alias("is_top3"),
         (F.col("plays") / leader * 100.0).alias("share"),
     )
+
+
+# Items the frequent-items sketch tracks. Estimates are exact while the
+# distinct labels fit; beyond that each count is off by at most about
+# 3.5 * plays / APPROX_ITEMS_TRACKED.
+APPROX_ITEMS_TRACKED = 200_000
+
+
+def approx_top_labels(
+    plays: DataFrame,
+    label: str,
+    k: int = DEFAULT_K,
+    items_tracked: int = APPROX_ITEMS_TRACKED,
+) -> DataFrame:
+    """Approximate top ``k`` labels over all plays, with estimated counts.
+
+    One pass with a mergeable frequent-items sketch (``approx_top_k``): each
+    task keeps a bounded summary and the summaries are merged, so memory is
+    bounded by ``items_tracked`` however many plays or labels there are, and
+    no per-label shuffle is needed.
+    """
+    sketch = plays.where(F.col(label).isNotNull()).select(
+        F.expr(f"approx_top_k(`{label}`, {int(k)}, {int(items_tracked)})").alias("top")
+    )
+    items = sketch.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias(label), F.col("t.count").cast("double").alias("est_count")
+    )
+    return top_k(items, (), [F.col("est_count").desc(), F.col(label).asc()], k).select(
+        F.col("rank").cast("int").alias("rank"), label, "est_count"
+    )

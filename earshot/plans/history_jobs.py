@@ -223,3 +223,15 @@ def write_reports(spark, base_dir):
     return docs.select(
         F.get_json_object("document", "$.user_id").cast("long").alias("user_id"), "document"
     )
+
+
+def approx_population_top_artists(spark, base_dir):
+    """Approximate ten most-played artists over everyone, from a frequent-items sketch."""
+    plays = kept_plays(spark, base_dir)
+    return rankings.approx_top_labels(plays, "artist")
+
+
+def approx_population_top_songs(spark, base_dir):
+    """Approximate ten most-played titles over everyone, from a frequent-items sketch."""
+    plays = kept_plays(spark, base_dir)
+    return rankings.approx_top_labels(plays, "track").withColumnRenamed("track", "title")

@@ -274,3 +274,44 @@ def record_time(record: str = "record") -> Column:
 
 def record_artist(record: str = "record") -> Column:
     return field(record, "master_metadata_album_artist_name", "string")
+
+
+def _without_file_scheme(path: str | Column) -> Column:
+    col = F.lit(path) if isinstance(path, str) else path
+    return F.regexp_replace(col, r"^file:/+", "/")
+
+
+def read_export_dir(spark, root: str, export_depth: int = 1) -> DataFrame:
+    """Records of every ``.json`` file under an unpacked tree of exports.
+
+    The first ``export_depth`` folders of a file's path below ``root`` name
+    its export; the last of them is the listener id. Returns ``(file,
+    user_id, position, ts, ms_played, track, artist)`` where ``file`` is the
+    path below ``root``; files that are not valid UTF-8 JSON give no rows.
+    Files are read as binary, so an invalid encoding is detected rather than
+    replaced. Spark's file listing skips names starting with ``_`` or ``.``.
+    """
+    root_n = F.regexp_replace(_without_file_scheme(root.rstrip("/")), r"/+$", "")
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .load(root)
+        .select("path", "content")
+    )
+    full = _without_file_scheme(F.col("path"))
+    rel = F.substring(full, F.length(root_n) + 2, 1 << 30)
+    parts = F.split(rel, "/")
+    folder = F.array_join(F.slice(parts, 1, export_depth), "/")
+    text = F.col("content").cast("string")
+    members = files.select(
+        rel.alias("path"),
+        stem_id(F.element_at(F.slice(parts, 1, export_depth), -1)).alias("user_id"),
+        folder.alias("export"),
+        F.when(F.is_valid_utf8(text), text).alias("body"),
+        F.when(~F.is_valid_utf8(text), F.lit(NOT_UTF8)).alias("error"),
+    ).withColumn("member", F.col("path"))
+    recs = explode_records(parse_members(members))
+    return _typed_records(recs).select(
+        F.col("path").alias("file"), "user_id", "position", "ts", "ms_played", "track", "artist"
+    )

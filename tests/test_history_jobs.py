@@ -78,3 +78,31 @@ def test_clean_table_rerun_replaces(spark):
     base = table_set("odd")
     first = jobs.build_clean_plays_table(spark, base).count()
     assert jobs.build_clean_plays_table(spark, base).count() == first
+
+
+@pytest.mark.parametrize("label,job", [
+    ("master_metadata_album_artist_name", "approx_population_top_artists"),
+    ("master_metadata_track_name", "approx_population_top_songs"),
+])
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd", "sf0.1"])
+def test_approx_top_within_stated_error(spark, label, job, tables_name):
+    """Every clear top-10 member appears, no clear outsider does, counts within 1%."""
+    base = table_set(tables_name)
+    con = duck_views(base)
+    exact = dict(con.execute(
+        f"SELECT {label}, count(*) FROM play_history WHERE coalesce(ms_played, 0) >= 15000 "
+        f"AND {label} IS NOT NULL GROUP BY 1").fetchall())
+    counts = sorted(exact.values(), reverse=True)
+    c10 = counts[9] if len(counts) >= 10 else 0
+    rows = getattr(jobs, job)(spark, base).collect()
+    got = {r[1]: r.est_count for r in rows}
+    assert len(rows) <= 10
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.est_count for r in rows] == sorted(got.values(), reverse=True)
+    for name, c in exact.items():
+        if c >= 1.02 * c10:
+            assert name in got
+        if c < 0.98 * c10:
+            assert name not in got
+    for name, est in got.items():
+        assert abs(est - exact[name]) <= 0.01 * exact[name]

@@ -35,19 +35,24 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The accepted shape with surrounding white space, capturing date and time.
+_PLAY_TIME_TEXT = r"^\s*" + PLAY_TIME_PATTERN[1:-1] + r"\s*$"
+# Marks a rewritten value; text starting with it can never match the shape.
+_MARK = "\u0001"
+
+
 def play_time(text: str | Column) -> Column:
     """Text to ``timestamp_ntz``; unreadable text or an invalid date gives null.
 
     Surrounding white space is ignored. A zone suffix is dropped, not applied.
+    One regex pass rewrites matching text to ``<mark>date time`` and leaves
+    other text as it is; the cast then checks the calendar (no 30 February,
+    no hour 24).
     """
-    s = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    date_part = F.regexp_extract(s, PLAY_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(s, PLAY_TIME_PATTERN, 2)
-    canonical = F.when(
-        s.rlike(PLAY_TIME_PATTERN),
-        F.concat_ws(" ", date_part, F.when(time_part != "", time_part)),
-    )
-    return canonical.try_cast("timestamp_ntz")
+    raw = _col(text)
+    rewritten = F.regexp_replace(raw, _PLAY_TIME_TEXT, _MARK + "$1 $2")
+    matched = rewritten.startswith(_MARK) & ~raw.startswith(_MARK)
+    return F.when(matched, F.substring(rewritten, 2, 1 << 20).try_cast("timestamp_ntz"))
 
 
 def weekday_index(ts: str | Column) -> Column:

@@ -1,6 +1,8 @@
 """Time profiles: the monthly trend and the weekday-by-hour heatmap.
 
-Plays with no readable time are left out; untitled plays count.
+Plays with no readable time are left out; untitled plays count. They are
+dropped after aggregation, through a count of timed plays per group, so the
+time is parsed once per play rather than again in a pushed-down filter.
 
 The full 7 x 24 grid is built without a join: plays are counted per
 ``(group, cell)`` with ``cell = weekday * 24 + hour``, each group's at most
@@ -21,52 +23,48 @@ from earshot.functions import WEEKDAY_NAMES, month_start
 HOURS = tuple(range(24))
 
 
-def timed(plays: DataFrame) -> DataFrame:
-    return plays.where(F.col("ts").isNotNull())
+def _timed_groups(agg: DataFrame) -> DataFrame:
+    return agg.where(F.col("timed") > 0).drop("timed")
 
 
 def listening_trend(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Minutes per calendar month that has plays, unrounded."""
-    return (
-        timed(plays)
-        .groupBy(*by, month_start("ts").alias("date"))
-        .agg((F.sum("ms_played") / 60000.0).alias("minutes_played"))
+    agg = plays.groupBy(*by, month_start("ts").alias("date")).agg(
+        (F.sum("ms_played") / 60000.0).alias("minutes_played"),
+        F.count("ts").alias("timed"),
     )
+    return _timed_groups(agg)
 
 
 def population_listening_trend(plays: DataFrame) -> DataFrame:
     """Minutes per month over everyone, with the number of distinct listeners."""
-    return (
-        timed(plays)
-        .groupBy(month_start("ts").alias("date"))
-        .agg(
-            (F.sum("ms_played") / 60000.0).alias("minutes_played"),
-            F.count_distinct("user_id").alias("listeners"),
-        )
+    agg = plays.groupBy(month_start("ts").alias("date")).agg(
+        (F.sum("ms_played") / 60000.0).alias("minutes_played"),
+        F.count_distinct("user_id").alias("listeners"),
+        F.count("ts").alias("timed"),
     )
+    return _timed_groups(agg)
 
 
 def weekday_hour_counts(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Plays per observed weekday and hour; empty cells are absent."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return (
-        timed(plays)
-        .groupBy(*by, F.weekday("ts").alias("day_index"), F.hour("ts").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("plays"))
-        .select(*by, F.get(names, F.col("day_index")).alias("day"), "hour", "plays")
+    agg = plays.groupBy(*by, F.weekday("ts").alias("day_index"), F.hour("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count("ts").alias("timed")
+    )
+    return _timed_groups(agg).select(
+        *by, F.get(names, F.col("day_index")).alias("day"), "hour", "plays"
     )
 
 
 def _cell_maps(plays: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, a map from ``weekday * 24 + hour`` to its play count."""
-    cells = (
-        timed(plays)
-        .groupBy(*by, (F.weekday("ts") * 24 + F.hour("ts")).alias("cell"))
-        .agg(F.count(F.lit(1)).alias("plays"))
-    )
-    return cells.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct("cell", "plays"))).alias("cells")
+    """Per group with a timed play, a map from ``weekday * 24 + hour`` to its plays."""
+    cells = plays.groupBy(*by, (F.weekday("ts") * 24 + F.hour("ts")).alias("cell")).agg(
+        F.count(F.lit(1)).alias("plays")
     )
+    entry = F.when(F.col("cell").isNotNull(), F.struct("cell", "plays"))
+    maps = cells.groupBy(*by).agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+    return maps.where(F.size("cells") > 0) if by else maps
 
 
 def _grid_cells() -> list:

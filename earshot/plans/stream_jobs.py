@@ -77,3 +77,11 @@ def streaming_now_playing(spark, base_dir):
         spark, base_dir, "playback_polls", "streaming_now_playing",
         running.board_changes, ["user_id"],
     )
+
+
+def streaming_listening_trend(spark, base_dir):
+    """Running minutes per listener and calendar month."""
+    return _run(
+        spark, base_dir, "play_history", "streaming_listening_trend",
+        running.trend_changes, ["user_id", "date"],
+    )

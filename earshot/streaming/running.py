@@ -71,3 +71,8 @@ def monitor_changes(polls: DataFrame) -> DataFrame:
 def board_changes(polls: DataFrame) -> DataFrame:
     """Latest poll status and the last poll showing an item, as a board row."""
     return playback.now_playing_board(polls)
+
+
+def trend_changes(raw: DataFrame) -> DataFrame:
+    """Running minutes per listener and calendar month; untimed plays are left out."""
+    return habits.listening_trend(P.clean_plays(raw))

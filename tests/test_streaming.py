@@ -19,6 +19,7 @@ PAIRS = {
     "streaming_listening_totals": history_jobs.listening_totals,
     "streaming_top_artists": history_jobs.top_artists,
     "streaming_heatmap": history_jobs.weekday_hour_counts,
+    "streaming_listening_trend": history_jobs.listening_trend,
     "current_track_monitor": feed_jobs.latest_playback,
     "streaming_now_playing": feed_jobs.now_playing_board,
 }

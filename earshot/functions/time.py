@@ -35,24 +35,34 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# The accepted shape with surrounding white space, capturing date and time.
-_PLAY_TIME_TEXT = r"^\s*" + PLAY_TIME_PATTERN[1:-1] + r"\s*$"
-# Marks a rewritten value; text starting with it can never match the shape.
-_MARK = "\u0001"
+# The accepted shape with surrounding white space, capturing date and time,
+# or else any text at all, which captures nothing.
+_PLAY_TIME_TEXT = r"(?s)^\s*" + PLAY_TIME_PATTERN[1:-1] + r"\s*$|^.*$"
+# Common exact shapes (digits shown as 0) that Spark's cast reads the same way
+# as the general rule, zone suffix dropped; they skip the regex.
+_FAST_SHAPES = (
+    "0000-00-00T00:00:00Z",
+    "0000-00-00 00:00:00",
+    "0000-00-00T00:00:00",
+    "0000-00-00T00:00:00+00:00",
+    "0000-00-00T00:00:00-00:00",
+    "0000-00-00T00:00:00.000Z",
+)
 
 
 def play_time(text: str | Column) -> Column:
     """Text to ``timestamp_ntz``; unreadable text or an invalid date gives null.
 
     Surrounding white space is ignored. A zone suffix is dropped, not applied.
-    One regex pass rewrites matching text to ``<mark>date time`` and leaves
-    other text as it is; the cast then checks the calendar (no 30 February,
-    no hour 24).
+    Text in one of the common exact shapes goes straight to the cast; other
+    text takes one regex pass that rewrites text of the accepted shape to
+    ``date time`` and anything else to a blank, which the cast rejects. The
+    cast then checks the calendar (no 30 February, no hour 24).
     """
     raw = _col(text)
-    rewritten = F.regexp_replace(raw, _PLAY_TIME_TEXT, _MARK + "$1 $2")
-    matched = rewritten.startswith(_MARK) & ~raw.startswith(_MARK)
-    return F.when(matched, F.substring(rewritten, 2, 1 << 20).try_cast("timestamp_ntz"))
+    shape = F.translate(raw, "123456789", "000000000")
+    general = F.regexp_replace(raw, _PLAY_TIME_TEXT, "$1 $2").try_cast("timestamp_ntz")
+    return F.when(shape.isin(*_FAST_SHAPES), raw.try_cast("timestamp_ntz")).otherwise(general)
 
 
 def weekday_index(ts: str | Column) -> Column:

@@ -1,12 +1,8 @@
 """Composed listening reports.
 
 ``listening_report`` gives one row per group (a listener, an uploaded file, a
-listener and timeframe, ...) with the totals and four ranked lists. The plan
-is two aggregates over the plays, one per ``(group, artist)`` and one per
-``(group, title)`` carrying plays and skips together, then one window that
-ranks all four lists at once and one ``collect_list`` per group that packs at
-most ``k`` entries per list. The totals aggregate joins the packed lists on
-the group key; both sides arrive hash-partitioned on that key.
+listener and timeframe, ...) with the totals and four ranked lists, from one
+scan of the plays and three shuffles of already-reduced rows, with no join.
 """
 
 from __future__ import annotations
@@ -24,7 +20,7 @@ from earshot.operators.plays import (
     filter_timeframe,
 )
 from earshot.operators.rankings import DEFAULT_K
-from earshot.operators.summary import totals_aggregate, with_rounded_totals
+from earshot.operators.summary import with_rounded_totals
 from earshot.schemas import RANKED_LIST
 
 REPORT_LISTS = ("top_10_artists", "top_10_songs", "most_skipped", "least_skipped")
@@ -41,97 +37,57 @@ REPORT_COLUMNS = (
 ALL_TIMEFRAMES = ("lifetime", "1_year", "6_months", "30_days")
 
 
-def _list_entries(
-    plays: DataFrame, by: Sequence[str], skip_below_ms: int, min_plays: int
-) -> DataFrame:
-    """Candidate rows of all four lists: ``(by..., list, label, count, sort_key)``.
+def _report_aggregate(plays: DataFrame, by: Sequence[str], skip_below_ms: int) -> DataFrame:
+    """One scan, one shuffle: per group, per (group, artist) and per (group, title).
 
-    ``sort_key`` is ascending for every list (negated counts for the
-    highest-first lists), so one window ranks them all.
+    Grouping sets expand each play into its three groups before the partial
+    aggregation, so the three aggregates share a single scan and exchange.
     """
-    artists = (
-        plays.where(F.col("artist").isNotNull())
-        .groupBy(*by, "artist")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            *by,
-            F.lit("top_10_artists").alias("list"),
-            F.col("artist").alias("label"),
-            F.col("n").alias("count"),
-            (-F.col("n")).alias("sort_key"),
-        )
-    )
-    titles = (
-        plays.where(F.col("track").isNotNull())
-        .groupBy(*by, "track")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("ms_played") < F.lit(skip_below_ms)).alias("skips"),
-        )
+    return plays.groupingSets(
+        [[*by, "artist"], [*by, "track"], list(by)], *by, "artist", "track"
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("ms_played") < F.lit(skip_below_ms)).alias("skips"),
+        F.count("track").alias("titled"),
+        F.sum("ms_played").cast("long").alias("total_ms"),
+        F.grouping("artist").alias("g_artist"),
+        F.grouping("track").alias("g_track"),
     )
-    regular_skipped = (F.col("n") >= min_plays) & (F.col("skips") > 0)
 
-    def entry(name, count, key):
-        return F.struct(
-            F.lit(name).alias("list"), count.alias("count"), key.alias("sort_key")
+
+def _entries(agg: DataFrame, by: Sequence[str], min_plays: int) -> DataFrame:
+    """Rows of every list and one ``totals`` row per group, with an ascending sort key."""
+    artist_row = (F.col("g_artist") == 0) & (F.col("g_track") == 1) & F.col("artist").isNotNull()
+    title_row = (F.col("g_artist") == 1) & (F.col("g_track") == 0) & F.col("track").isNotNull()
+    total_row = (F.col("g_artist") == 1) & (F.col("g_track") == 1)
+    regular_skipped = title_row & (F.col("n") >= min_plays) & (F.col("skips") > 0)
+    none_long = F.lit(None).cast("long")
+
+    def entry(cond, name, label, count, key, titled=none_long, total_ms=none_long):
+        return F.when(
+            cond,
+            F.struct(
+                F.lit(name).alias("list"),
+                label.cast("string").alias("label"),
+                count.alias("count"),
+                key.alias("sort_key"),
+                titled.alias("titled"),
+                total_ms.alias("total_ms"),
+            ),
         )
 
-    title_rows = titles.select(
-        *by,
-        F.col("track").alias("label"),
-        F.explode(
-            F.filter(
-                F.array(
-                    entry("top_10_songs", F.col("n"), -F.col("n")),
-                    F.when(
-                        regular_skipped,
-                        entry("most_skipped", F.col("skips"), -F.col("skips")),
-                    ),
-                    F.when(
-                        regular_skipped,
-                        entry("least_skipped", F.col("skips"), F.col("skips")),
-                    ),
-                ),
-                lambda e: e.isNotNull(),
-            )
-        ).alias("e"),
-    ).select(
-        *by,
-        F.col("e.list").alias("list"),
-        "label",
-        F.col("e.count").alias("count"),
-        F.col("e.sort_key").alias("sort_key"),
+    n, skips = F.col("n"), F.col("skips")
+    candidates = F.array(
+        entry(artist_row, "top_10_artists", F.col("artist"), n, -n),
+        entry(title_row, "top_10_songs", F.col("track"), n, -n),
+        entry(regular_skipped, "most_skipped", F.col("track"), skips, -skips),
+        entry(regular_skipped, "least_skipped", F.col("track"), skips, skips),
+        entry(total_row, "totals", F.lit(None), n, F.lit(0).cast("long"),
+              F.col("titled"), F.col("total_ms")),
     )
-    return artists.unionByName(title_rows)
-
-
-def ranked_lists(
-    plays: DataFrame,
-    by: Sequence[str] = ("user_id",),
-    k: int = DEFAULT_K,
-    skip_below_ms: int = SKIP_BELOW_MS,
-    min_plays: int = MIN_PLAYS_FOR_SKIPS,
-) -> DataFrame:
-    """Per group, the four ranked lists as ``array<struct<rank, label, count>>``."""
-    entries = _list_entries(plays, by, skip_below_ms, min_plays)
-    w = Window.partitionBy(*by, "list").orderBy(F.col("sort_key"), F.col("label"))
-    ranked = entries.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    packed = [
-        F.sort_array(
-            F.collect_list(
-                F.when(
-                    F.col("list") == name,
-                    F.struct(
-                        F.col("rank").cast("int").alias("rank"),
-                        F.col("label").alias("label"),
-                        F.col("count").cast("long").alias("count"),
-                    ),
-                )
-            )
-        ).alias(name)
-        for name in REPORT_LISTS
-    ]
-    return ranked.groupBy(*by).agg(*packed)
+    return agg.select(
+        *by, F.explode(F.filter(candidates, lambda e: e.isNotNull())).alias("e")
+    ).select(*by, "e.*")
 
 
 def listening_report(
@@ -150,22 +106,45 @@ def listening_report(
     A skip is a play shorter than ``skip_below_ms`` (15 minutes by default,
     because the history report compares minutes against 15) of a title with
     at least ``min_plays`` plays in the same report.
+
+    The plan scans the plays once: a grouping-sets aggregate gives the
+    per-artist, per-title and per-group figures together, one window ranks
+    every list at once (trimmed to ``k`` before its shuffle), and one
+    aggregate packs the lists and the totals per group, with no join.
     """
     by = list(by)
-    totals = with_rounded_totals(totals_aggregate(plays, by))
-    lists = ranked_lists(plays, by, k, skip_below_ms, min_plays)
-    report = totals.join(lists, on=by, how="left")
+    entries = _entries(_report_aggregate(plays, by, skip_below_ms), by, min_plays)
+    w = Window.partitionBy(*by, "list").orderBy(F.col("sort_key"), F.col("label"))
+    ranked = entries.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+    def packed(name):
+        entry = F.struct(
+            F.col("rank").cast("int").alias("rank"),
+            F.col("label").alias("label"),
+            F.col("count").cast("long").alias("count"),
+        )
+        return F.sort_array(F.collect_list(F.when(F.col("list") == name, entry))).alias(name)
+
+    def total(col, alias):
+        return F.max(F.when(F.col("list") == "totals", F.col(col))).alias(alias)
+
+    report = ranked.groupBy(*by).agg(
+        total("titled", "amount_of_tracks"),
+        total("total_ms", "total_ms"),
+        total("count", "play_count"),
+        *[packed(name) for name in REPORT_LISTS],
+    )
     labels = []
     if "timeframe" not in by:
         labels.append(F.lit(timeframe).alias("timeframe"))
     labels.append(F.lit(artist_filter).cast("string").alias("artist_filter"))
-    return report.select(
+    return with_rounded_totals(report).select(
         *by,
         *labels,
         "amount_of_tracks",
         "total_listening_hours",
         "avg_track_duration",
-        *[F.coalesce(F.col(n), F.array().cast(RANKED_LIST)).alias(n) for n in REPORT_LISTS],
+        *[F.col(n).cast(RANKED_LIST).alias(n) for n in REPORT_LISTS],
     )
 
 

@@ -38,31 +38,34 @@ def _col(c: str | Column) -> Column:
 # The accepted shape with surrounding white space, capturing date and time,
 # or else any text at all, which captures nothing.
 _PLAY_TIME_TEXT = r"(?s)^\s*" + PLAY_TIME_PATTERN[1:-1] + r"\s*$|^.*$"
-# Common exact shapes (digits shown as 0) that Spark's cast reads the same way
-# as the general rule, zone suffix dropped; they skip the regex.
-_FAST_SHAPES = (
-    "0000-00-00T00:00:00Z",
-    "0000-00-00 00:00:00",
-    "0000-00-00T00:00:00",
-    "0000-00-00T00:00:00+00:00",
-    "0000-00-00T00:00:00-00:00",
-    "0000-00-00T00:00:00.000Z",
-)
 
 
 def play_time(text: str | Column) -> Column:
     """Text to ``timestamp_ntz``; unreadable text or an invalid date gives null.
 
     Surrounding white space is ignored. A zone suffix is dropped, not applied.
-    Text in one of the common exact shapes goes straight to the cast; other
-    text takes one regex pass that rewrites text of the accepted shape to
-    ``date time`` and anything else to a blank, which the cast rejects. The
-    cast then checks the calendar (no 30 February, no hour 24).
+    Text laid out exactly as ``YYYY-MM-DDTHH:MM:SSZ`` or ``YYYY-MM-DD
+    HH:MM:SS`` (checked by position, without a regex) goes straight to the
+    cast, which rejects any non-digit in the remaining places. Other text
+    takes one regex pass that rewrites text of the accepted shape to ``date
+    time`` and anything else to a blank, which the cast rejects. The cast
+    then checks the calendar (no 30 February, no hour 24).
     """
     raw = _col(text)
-    shape = F.translate(raw, "123456789", "000000000")
+    n = F.length(raw)
+
+    def at(i):
+        return F.substring(raw, i, 1)
+
+    laid_out = (
+        (at(5) == "-") & (at(8) == "-") & (at(14) == ":") & (at(17) == ":")
+        & (
+            ((n == 20) & (at(11) == "T") & (at(20) == "Z"))
+            | ((n == 19) & at(11).isin("T", " "))
+        )
+    )
     general = F.regexp_replace(raw, _PLAY_TIME_TEXT, "$1 $2").try_cast("timestamp_ntz")
-    return F.when(shape.isin(*_FAST_SHAPES), raw.try_cast("timestamp_ntz")).otherwise(general)
+    return F.when(laid_out, raw.try_cast("timestamp_ntz")).otherwise(general)
 
 
 def weekday_index(ts: str | Column) -> Column:

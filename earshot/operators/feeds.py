@@ -152,21 +152,27 @@ def lookup_tracks(searches: DataFrame, catalog: DataFrame, with_details: bool =
     """At most one catalog track per search: ``(request_id, status, track_id[, card])``.
 
     ``no_query`` for a null or blank query, ``ok`` when a title matches after
-    trimming spaces and lower-casing both sides, else ``not_found``. The join
-    is an equi-join on the normalised title; AQE broadcasts the index when its
-    measured size allows.
+    trimming spaces and lower-casing both sides, else ``not_found``. Blank
+    queries bypass the join, so they never pile up in one join partition; the
+    rest is an equi-join on the normalised title, which AQE broadcasts when
+    the index's measured size allows and splits when one title is hot.
     """
     index = catalog_title_index(catalog, with_details).withColumnRenamed("title_key", "query_key")
-    joined = _with_query_key(searches).join(index, on="query_key", how="left")
-    status = (
-        F.when(F.col("query_key").isNull(), "no_query")
-        .when(F.col("track_id").isNull(), "not_found")
-        .otherwise("ok")
+    keyed = _with_query_key(searches)
+    cols = ["request_id", "status", "track_id"] + (["card"] if with_details else [])
+    found = (
+        keyed.where(F.col("query_key").isNotNull())
+        .join(index, on="query_key", how="left")
+        .withColumn("status", F.when(F.col("track_id").isNull(), "not_found").otherwise("ok"))
+        .select(*cols)
     )
-    cols = ["request_id", status.alias("status"), "track_id"]
-    if with_details:
-        cols.append("card")
-    return joined.select(*cols)
+    blank = keyed.where(F.col("query_key").isNull()).select(
+        "request_id",
+        F.lit("no_query").alias("status"),
+        F.lit(None).cast("long").alias("track_id"),
+        *([F.lit(None).cast(index.schema["card"].dataType).alias("card")] if with_details else []),
+    )
+    return found.unionByName(blank)
 
 
 def track_details_lookup(searches: DataFrame, catalog: DataFrame) -> DataFrame:

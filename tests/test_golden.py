@@ -140,6 +140,12 @@ def test_time_text_shapes(spark):
         "2024-03-01T24:00:00Z": None,
         "2024": None,
         "2024-3-1": None,
+        "2024-+3-01T10:00:00Z": None,
+        "+024-01-01T10:00:00Z": None,
+        "2024-01-01T1a:00:00Z": None,
+        "2024-01-01T10:00:00": "2024-01-01 10:00:00",
+        "2024-01-01T10:00:00Z ": "2024-01-01 10:00:00",
+        "2024-01-01T10:00:00.5+05:30": "2024-01-01 10:00:00.500000",
         "": None,
         None: None,
     }

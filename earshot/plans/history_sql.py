@@ -242,7 +242,7 @@ SELECT {", ".join("tot." + c for c in keys)}, {labels_sql},
        ((tot.s + 18000) // 36000) / 100.0 AS total_listening_hours,
        ((tot.s + 300 * tot.n) // (600 * tot.n)) / 100.0 AS avg_track_duration,
        {", ".join(f"coalesce(lists.{n}, []) AS {n}" for n in ("top_10_artists", "top_10_songs", "most_skipped", "least_skipped"))}
-FROM tot LEFT JOIN lists USING ({key})"""
+FROM tot LEFT JOIN lists ON {" AND ".join(f"tot.{c} IS NOT DISTINCT FROM lists.{c}" for c in keys)}"""
 
 
 LISTENING_REPORT_SQL = report_sql(

@@ -32,6 +32,7 @@ def genre_counts(spark, base_dir):
 
 
 def top_genres(spark, base_dir):
+    """Each listener's ten most common genres among their medium-term top artists."""
     return feeds.top_genres(_t(spark, base_dir, "top_items"), OVERVIEW_TIME_RANGE)
 
 
@@ -42,22 +43,27 @@ def genre_profile_all_ranges(spark, base_dir):
 
 
 def top_item_names(spark, base_dir):
+    """Names of each listener's medium-term top 50 tracks and artists, in the service's order."""
     return feeds.top_item_names(_t(spark, base_dir, "top_items"), OVERVIEW_TIME_RANGE)
 
 
 def top_item_names_all_ranges(spark, base_dir):
+    """Names of each listener's top tracks and artists for every time range."""
     return feeds.top_item_names(_t(spark, base_dir, "top_items"), None)
 
 
 def recent_tracks(spark, base_dir):
+    """Each listener's ten latest plays, labelled 'title by first artist'."""
     return feeds.recent_tracks(_t(spark, base_dir, "recent_plays"))
 
 
 def track_details(spark, base_dir):
+    """Every catalog track as a detail card."""
     return feeds.track_details(_t(spark, base_dir, "catalog_tracks"))
 
 
 def lookup_tracks(spark, base_dir):
+    """Each search resolved to at most one catalog track, with a status."""
     return feeds.lookup_tracks(
         _t(spark, base_dir, "track_searches"), _t(spark, base_dir, "catalog_tracks")
     )
@@ -81,18 +87,22 @@ def catalog_title_index(spark, base_dir):
 
 
 def now_playing(spark, base_dir):
+    """Title, joined artists and cover of every poll that shows an item."""
     return playback.now_playing(_t(spark, base_dir, "playback_polls"))
 
 
 def playback_progress(spark, base_dir):
+    """Estimated position, percent and m:ss label of every poll that shows an item."""
     return playback.playback_progress(_t(spark, base_dir, "playback_polls"))
 
 
 def latest_playback(spark, base_dir):
+    """Per listener, the latest poll status and the latest successful snapshot."""
     return playback.latest_playback(_t(spark, base_dir, "playback_polls"))
 
 
 def now_playing_board(spark, base_dir):
+    """Per listener, the latest status and what the last poll showing an item shows."""
     return playback.now_playing_board(_t(spark, base_dir, "playback_polls"))
 
 

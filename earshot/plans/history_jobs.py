@@ -95,46 +95,57 @@ def regular_track_skips(spark, base_dir):
 
 
 def listening_totals(spark, base_dir):
+    """Titled plays, hours (and whole hours) and mean minutes per listener."""
     return summary.listening_totals(kept_plays(spark, base_dir))
 
 
 def track_play_counts(spark, base_dir):
+    """Kept plays per listener and title, titles keyed by name alone."""
     return rankings.track_play_counts(kept_plays(spark, base_dir))
 
 
 def listening_trend(spark, base_dir):
+    """Minutes per listener and calendar month with plays."""
     return habits.listening_trend(kept_plays(spark, base_dir))
 
 
 def weekday_hour_counts(spark, base_dir):
+    """Plays per listener in each observed weekday and hour."""
     return habits.weekday_hour_counts(kept_plays(spark, base_dir))
 
 
 def complete_week_grid(spark, base_dir):
+    """Plays per listener on the full Monday-Sunday by 0-23 grid, zeros included."""
     return habits.complete_week_grid(kept_plays(spark, base_dir))
 
 
 def listening_heatmap(spark, base_dir):
+    """Seven weekday rows per listener with play counts in h00-h23."""
     return habits.listening_heatmap(kept_plays(spark, base_dir))
 
 
 def top_artists(spark, base_dir):
+    """Each listener's ten most-played artists."""
     return rankings.top_artists(kept_plays(spark, base_dir))
 
 
 def top_songs(spark, base_dir):
+    """Each listener's ten most-played titles."""
     return rankings.top_songs(kept_plays(spark, base_dir))
 
 
 def most_skipped(spark, base_dir):
+    """Each listener's ten most-skipped regularly played titles."""
     return rankings.most_skipped(kept_plays(spark, base_dir))
 
 
 def least_skipped(spark, base_dir):
+    """Each listener's ten least-skipped regularly played titles that were skipped."""
     return rankings.least_skipped(kept_plays(spark, base_dir))
 
 
 def skip_summary(spark, base_dir):
+    """Plays and skips of every regularly played, skipped title: the basis of both skip lists."""
     return rankings.skip_summary(kept_plays(spark, base_dir))
 
 
@@ -153,26 +164,32 @@ def share_of_leader(spark, base_dir):
 
 
 def top_artist_leaderboard(spark, base_dir):
+    """Top-10 artists as the page shows them: position, plays, top-3 flag, share of the leader."""
     return rankings.top_leaderboard(kept_plays(spark, base_dir), "artist")
 
 
 def top_song_leaderboard(spark, base_dir):
+    """Top-10 titles as the page shows them: position, plays, top-3 flag, share of the leader."""
     return rankings.top_leaderboard(kept_plays(spark, base_dir), "track")
 
 
 def population_top_artists(spark, base_dir):
+    """The ten most-played artists over all listeners together."""
     return rankings.top_artists(kept_plays(spark, base_dir), by=())
 
 
 def population_top_songs(spark, base_dir):
+    """The ten most-played titles over all listeners together."""
     return rankings.top_songs(kept_plays(spark, base_dir), by=())
 
 
 def population_heatmap(spark, base_dir):
+    """Plays over all listeners on the full weekday-by-hour grid."""
     return habits.complete_week_grid(kept_plays(spark, base_dir), by=())
 
 
 def population_listening_trend(spark, base_dir):
+    """Minutes per month over all listeners, with the number of listeners."""
     return habits.population_listening_trend(kept_plays(spark, base_dir))
 
 

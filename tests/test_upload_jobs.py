@@ -271,3 +271,88 @@ def test_upsert_keeps_newest_usable_upload_in_any_order(spark):
         _, rows = spark_rows(ingest_jobs.read_latest_history(spark, table))
         assert {(r[0], r[3]) for r in rows} == expected
         assert len(rows) == len(expected)
+
+
+def member_records_reference(rows, fields):
+    """Records of every valid member of every readable ZIP, with the given typed fields."""
+    out = []
+    for path, _mtime, content in rows:
+        if not path.endswith(".zip"):
+            continue
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as z:
+                members = [(i.filename, z.read(i)) for i in z.infolist() if not i.is_dir()]
+        except Exception:
+            continue
+        for name, data in members:
+            if not name.endswith(".json"):
+                continue
+            try:
+                doc = json.loads(data.decode("utf-8"))
+            except Exception:
+                continue
+            items = doc if isinstance(doc, list) else [doc] if isinstance(doc, dict) else []
+            for rec in items:
+                rec = rec if isinstance(rec, dict) else {}
+                row = [_stem_id(path)]
+                for fname, kind in fields:
+                    v = rec.get(fname)
+                    if kind == "string":
+                        v = v if isinstance(v, str) else None
+                    elif kind == "boolean":
+                        v = v if isinstance(v, bool) else None
+                    else:
+                        v = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+                    row.append(v)
+                out.append(tuple(row) + (path,))
+    return out
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_union_histories(spark, tables):
+    from earshot.schemas import HISTORY_RECORD
+
+    base = table_set(tables)
+    fields = [(f.name, f.dataType.simpleString()) for f in HISTORY_RECORD.fields]
+    got = upload_jobs.union_histories(spark, base)
+    flat = spark.read.parquet(os.path.join(base, "play_history.parquet"))
+    assert got.where("path IS NULL").count() == flat.count()
+    uploaded = sorted((tuple(_norm(v) for v in r) for r in got.where("path IS NOT NULL").collect()), key=repr)
+    expected = member_records_reference(landed_rows(tables), fields)
+    assert uploaded == sorted((tuple(_norm(v) for v in r) for r in expected), key=repr)
+
+
+def test_upload_filtered_report(spark, archives):
+    df, rows = archives
+    statuses, records = reference_reading(rows)
+    con = _records_view(records)
+    con.execute("CREATE TABLE st (path VARCHAR, user_id BIGINT, status VARCHAR)")
+    con.executemany("INSERT INTO st VALUES (?, ?, ?)", [(p, u, s) for p, (u, s) in statuses.items()])
+    cutoff = f"TIMESTAMP '{upload_jobs.FORM_AS_OF}' - INTERVAL 365 DAY"
+    pattern = upload_jobs.FORM_ARTIST
+    in_frame = f"""
+t AS (SELECT path, user_id, {parse_ts_sql('ts')} AS ts,
+             CAST(coalesce(ms_played, 0) AS BIGINT) AS ms_played, track, artist
+      FROM recs WHERE coalesce(ms_played, 0) >= 15000),
+inframe AS (SELECT * FROM t WHERE ts >= {cutoff})"""
+    plays = f"{in_frame},\np AS (SELECT * FROM inframe WHERE regexp_matches(artist, '{pattern}', 'i'))"
+    report = report_sql(plays, ["path", "user_id"],
+                        f"'{upload_jobs.FORM_TIMEFRAME}' AS timeframe, '{pattern}' AS artist_filter")
+    sql = f"""
+WITH {in_frame},
+r AS ({report}),
+fs AS (SELECT st.path, st.user_id,
+              CASE WHEN st.status NOT IN ('ok', 'empty_timeframe') THEN st.status
+                   WHEN NOT EXISTS (SELECT 1 FROM inframe i WHERE i.path = st.path) THEN 'empty_timeframe'
+                   WHEN NOT EXISTS (SELECT 1 FROM inframe i WHERE i.path = st.path
+                                    AND regexp_matches(i.artist, '{pattern}', 'i')) THEN 'no_artist_match'
+                   ELSE 'ok' END AS status
+       FROM st)
+SELECT fs.path, fs.user_id, fs.status, r.timeframe, r.artist_filter, r.amount_of_tracks,
+       r.total_listening_hours, r.avg_track_duration, r.top_10_artists, r.top_10_songs,
+       r.most_skipped, r.least_skipped
+FROM fs LEFT JOIN r ON fs.path = r.path"""
+    got = upload_jobs.filtered_upload_report(
+        A.read_export_archives(df), df, upload_jobs.FORM_TIMEFRAME, upload_jobs.FORM_AS_OF, pattern
+    )
+    assert_same_rows(got, con, sql)

@@ -113,7 +113,12 @@ def listening_report(
     aggregate packs the lists and the totals per group, with no join.
     """
     by = list(by)
-    entries = _entries(_report_aggregate(plays, by, skip_below_ms), by, min_plays)
+    agg = _report_aggregate(plays, by, skip_below_ms)
+    return _report_from_aggregate(agg, by, k, min_plays, timeframe, artist_filter)
+
+
+def _report_from_aggregate(agg, by, k, min_plays, timeframe, artist_filter) -> DataFrame:
+    entries = _entries(agg, by, min_plays)
     w = Window.partitionBy(*by, "list").orderBy(F.col("sort_key"), F.col("label"))
     ranked = entries.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
@@ -166,12 +171,8 @@ def filtered_report(
     )
 
 
-def with_timeframes(plays: DataFrame, as_of: str, timeframes=ALL_TIMEFRAMES) -> DataFrame:
-    """Repeats each play once per timeframe that contains it, as ``timeframe``.
-
-    One scan feeds every timeframe; the aggregates that follow reduce the
-    repeated rows before any shuffle.
-    """
+def timeframes_containing(as_of: str, timeframes=ALL_TIMEFRAMES) -> F.Column:
+    """The timeframes whose window contains a play, as an array."""
     from earshot.operators.plays import timeframe_cutoff
 
     choices = []
@@ -179,9 +180,12 @@ def with_timeframes(plays: DataFrame, as_of: str, timeframes=ALL_TIMEFRAMES) ->
         cutoff = timeframe_cutoff(name, as_of)
         cond = F.lit(True) if cutoff is None else F.coalesce(F.col("ts") >= cutoff, F.lit(False))
         choices.append(F.when(cond, F.lit(name)))
-    return plays.withColumn(
-        "timeframe", F.explode(F.filter(F.array(*choices), lambda t: t.isNotNull()))
-    )
+    return F.filter(F.array(*choices), lambda t: t.isNotNull())
+
+
+def with_timeframes(plays: DataFrame, as_of: str, timeframes=ALL_TIMEFRAMES) -> DataFrame:
+    """Repeats each play once per timeframe that contains it, as ``timeframe``."""
+    return plays.withColumn("timeframe", F.explode(timeframes_containing(as_of, timeframes)))
 
 
 def listening_report_all_timeframes(
@@ -189,9 +193,24 @@ def listening_report_all_timeframes(
     as_of: str,
     by: Sequence[str] = ("user_id",),
     timeframes=ALL_TIMEFRAMES,
-    **options,
+    k: int = DEFAULT_K,
+    skip_below_ms: int = SKIP_BELOW_MS,
+    min_plays: int = MIN_PLAYS_FOR_SKIPS,
 ) -> DataFrame:
-    """Reports for every timeframe in one job, one row per group and timeframe."""
-    return listening_report(
-        with_timeframes(plays, as_of, timeframes), [*by, "timeframe"], **options
+    """Reports for every timeframe in one job, one row per group and timeframe.
+
+    Plays are aggregated once by the set of timeframes that contain them (at
+    most one more set than there are nested timeframes), and only the
+    aggregated rows are repeated per timeframe and summed again, so the
+    per-play work does not grow with the number of timeframes.
+    """
+    by = list(by)
+    keyed = plays.withColumn("frames", timeframes_containing(as_of, timeframes))
+    agg = _report_aggregate(keyed, [*by, "frames"], skip_below_ms)
+    keys = [*by, "timeframe", "artist", "track", "g_artist", "g_track"]
+    per_frame = (
+        agg.withColumn("timeframe", F.explode("frames"))
+        .groupBy(*keys)
+        .agg(*[F.sum(c).cast("long").alias(c) for c in ("n", "skips", "titled", "total_ms")])
     )
+    return _report_from_aggregate(per_frame, [*by, "timeframe"], k, min_plays, None, None)

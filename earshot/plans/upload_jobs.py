@@ -20,7 +20,7 @@ from earshot.plans.reports import REPORT_COLUMNS
 from earshot.schemas import HISTORY_RECORD
 from earshot.sources import archives as A
 from earshot.sources.sinks import write_json_documents, write_table
-from earshot.sources.tables import cut_lineage, output_path, read_table
+from earshot.sources.tables import cut_lineage, output_path, read_table, union_histories
 
 UPLOAD_KEYS = ("path", "user_id")
 # Options of the filtered upload report, as the upload form would send them.
@@ -66,7 +66,7 @@ def union_histories(spark, base_dir):
     recs = A.explode_records(A.parse_members(members(spark, base_dir)))
     uploaded = recs.select("user_id", *A.record_columns("record", HISTORY_RECORD), "path")
     columns = ["user_id", *[f.name for f in HISTORY_RECORD.fields], "path"]
-    return flat.select(*columns).unionByName(uploaded.select(*columns), allowMissingColumns=True)
+    return union_histories(flat, uploaded).select(*columns)
 
 
 def _materialised_members(spark, base_dir):

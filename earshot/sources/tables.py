@@ -71,3 +71,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def union_histories(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name: repeats stay, columns missing on one side are null."""
+    if not dfs:
+        raise ValueError("union_histories needs at least one DataFrame")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -356,3 +356,30 @@ FROM fs LEFT JOIN r ON fs.path = r.path"""
         A.read_export_archives(df), df, upload_jobs.FORM_TIMEFRAME, upload_jobs.FORM_AS_OF, pattern
     )
     assert_same_rows(got, con, sql)
+
+
+def test_upload_trend_and_grid(spark, archives):
+    from earshot.operators import habits
+
+    df, rows = archives
+    _, records = reference_reading(rows)
+    con = _records_view(records)
+    timed = f"""
+t AS (SELECT path, user_id, {parse_ts_sql('ts')} AS ts, CAST(coalesce(ms_played, 0) AS BIGINT) AS ms
+      FROM recs WHERE coalesce(ms_played, 0) >= 15000),
+k AS (SELECT * FROM t WHERE ts IS NOT NULL)"""
+    trend = f"""WITH {timed}
+SELECT path, user_id, CAST(date_trunc('month', ts) AS DATE) AS date, sum(ms) / 60000.0 AS minutes_played
+FROM k GROUP BY ALL"""
+    grid = f"""WITH {timed},
+files AS (SELECT DISTINCT path, user_id FROM k),
+days AS (SELECT * FROM (VALUES (1,'Monday'),(2,'Tuesday'),(3,'Wednesday'),(4,'Thursday'),
+         (5,'Friday'),(6,'Saturday'),(7,'Sunday')) v(d, day)),
+hours AS (SELECT CAST(range AS INT) AS hour FROM range(24)),
+c AS (SELECT path, isodow(ts) AS d, hour(ts) AS hour, count(*) AS plays FROM k GROUP BY ALL)
+SELECT f.path, f.user_id, days.day, hours.hour, CAST(coalesce(c.plays, 0) AS BIGINT) AS plays
+FROM files f CROSS JOIN days CROSS JOIN hours
+LEFT JOIN c ON c.path = f.path AND c.d = days.d AND c.hour = hours.hour"""
+    plays = upload_jobs.upload_plays(A.read_export_archives(df))
+    assert_same_rows(habits.listening_trend(plays, by=("path", "user_id")), con, trend)
+    assert_same_rows(habits.complete_week_grid(plays, by=("path", "user_id")), con, grid)

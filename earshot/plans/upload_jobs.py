@@ -19,8 +19,8 @@ from earshot.plans import reports
 from earshot.plans.reports import REPORT_COLUMNS
 from earshot.schemas import HISTORY_RECORD
 from earshot.sources import archives as A
+from earshot.sources import tables as T
 from earshot.sources.sinks import write_json_documents, write_table
-from earshot.sources.tables import cut_lineage, output_path, read_table, union_histories
 
 UPLOAD_KEYS = ("path", "user_id")
 # Options of the filtered upload report, as the upload form would send them.
@@ -30,7 +30,7 @@ FORM_ARTIST = "the"
 
 
 def archives_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "export_archives")
+    return T.read_table(spark, base_dir, "export_archives")
 
 
 def members(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,21 +60,21 @@ def export_status(spark, base_dir):
 
 def union_histories(spark, base_dir):
     """The flat history plus every record parsed from the uploads, by column name."""
-    flat = read_table(spark, base_dir, "play_history").withColumn(
+    flat = T.read_table(spark, base_dir, "play_history").withColumn(
         "path", F.lit(None).cast("string")
     )
     recs = A.explode_records(A.parse_members(members(spark, base_dir)))
     uploaded = recs.select("user_id", *A.record_columns("record", HISTORY_RECORD), "path")
     columns = ["user_id", *[f.name for f in HISTORY_RECORD.fields], "path"]
-    return union_histories(flat, uploaded).select(*columns)
+    return T.union_histories(flat, uploaded).select(*columns)
 
 
 def _materialised_members(spark, base_dir):
-    return cut_lineage(members(spark, base_dir))
+    return T.cut_lineage(members(spark, base_dir))
 
 
 def _record_statuses(spark, status: DataFrame, name: str) -> None:
-    write_table(status, output_path(spark, f"{name}/status"))
+    write_table(status, T.output_path(spark, f"{name}/status"))
 
 
 def upload_listening_report(spark, base_dir):
@@ -83,7 +83,7 @@ def upload_listening_report(spark, base_dir):
     mem = _materialised_members(spark, base_dir)
     _record_statuses(spark, A.export_status(mem, arch), "upload_listening_report")
     report = reports.listening_report(upload_plays(mem), by=UPLOAD_KEYS)
-    write_json_documents(report, output_path(spark, "upload_listening_report/documents"))
+    write_json_documents(report, T.output_path(spark, "upload_listening_report/documents"))
     return report
 
 
@@ -130,7 +130,7 @@ def upload_filtered_report(spark, base_dir):
     mem = _materialised_members(spark, base_dir)
     out = filtered_upload_report(mem, arch, FORM_TIMEFRAME, FORM_AS_OF, FORM_ARTIST)
     write_json_documents(
-        out.where(F.col("status") == "ok"), output_path(spark, "upload_filtered_report/documents")
+        out.where(F.col("status") == "ok"), T.output_path(spark, "upload_filtered_report/documents")
     )
     return out
 

@@ -46,13 +46,17 @@ def _split(df, parts):
 
 CASES = {
     "totals": ("play_history", running.totals_changes, ["user_id"],
-               lambda cur: running.totals_result(cur), summary.listening_totals),
+               running.totals_result, lambda raw: summary.listening_totals(P.clean_plays(raw))),
     "artists": ("play_history", running.artist_count_changes, ["user_id", "artist"],
-                lambda cur: running.top_artists_result(cur), rankings.top_artists),
+                running.top_artists_result, lambda raw: rankings.top_artists(P.clean_plays(raw))),
     "heatmap": ("play_history", running.heatmap_changes, ["user_id", "day", "hour"],
-                lambda cur: cur, habits.weekday_hour_counts),
+                lambda cur: cur, lambda raw: habits.weekday_hour_counts(P.clean_plays(raw))),
+    "trend": ("play_history", running.trend_changes, ["user_id", "date"],
+              lambda cur: cur, lambda raw: habits.listening_trend(P.clean_plays(raw))),
     "monitor": ("playback_polls", running.monitor_changes, ["user_id"],
-                lambda cur: cur, None),
+                lambda cur: cur, playback.latest_playback),
+    "board": ("playback_polls", running.board_changes, ["user_id"],
+              lambda cur: cur, playback.now_playing_board),
 }
 
 
@@ -66,15 +70,12 @@ def test_micro_batches_and_restart(spark, case):
     first.write.parquet(landing)
 
     def batch(df):
-        if batch_op is None:
-            return playback.latest_playback(df)
-        return batch_op(P.clean_plays(df))
+        return batch_op(df)
 
     def run_once():
         src = stream_folder(spark, landing, raw.schema, max_files_per_trigger=1)
         run_to_end(write_changes(changes(src), f"{run_dir}/changes", f"{run_dir}/checkpoint"))
-        state = running.TOTALS_STATE if case == "totals" else None
-        return current_rows(spark, f"{run_dir}/changes", keys, state or changes(src).schema)
+        return current_rows(spark, f"{run_dir}/changes", keys, changes(src).schema)
 
     same(publish(run_once()), batch(first))
     # New files arrive; the restarted query resumes from its checkpoint.
@@ -83,3 +84,24 @@ def test_micro_batches_and_restart(spark, case):
     same(publish(run_once()), batch(first.unionByName(second).unionByName(third)))
     # A rerun with nothing new changes nothing.
     same(publish(run_once()), batch(raw))
+
+
+def test_intermediate_results_follow_each_micro_batch(spark):
+    import time
+
+    raw = spark.read.parquet(os.path.join(table_set("odd"), "play_history.parquet"))
+    parts = _split(raw, 3)
+    work = tempfile.mkdtemp(prefix="stream-steps-")
+    landing, run_dir = os.path.join(work, "landing"), os.path.join(work, "run")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(1.1)
+    src = stream_folder(spark, landing, raw.schema, max_files_per_trigger=1)
+    agg = running.totals_changes(src)
+    run_to_end(write_changes(agg, f"{run_dir}/changes", f"{run_dir}/checkpoint"))
+    seen = parts[0]
+    for batch_id in range(3):
+        if batch_id:
+            seen = seen.unionByName(parts[batch_id])
+        current = current_rows(spark, f"{run_dir}/changes", ["user_id"], agg.schema, batch_id)
+        same(running.totals_result(current), summary.listening_totals(P.clean_plays(seen)))

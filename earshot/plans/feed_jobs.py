@@ -181,3 +181,9 @@ def account_overview(spark, base_dir):
     )
     write_json_documents(out, output_path(spark, "account_overview/documents"))
     return out
+
+
+def population_genre_counts(spark, base_dir):
+    """Genres over every listener's medium-term top artists together, counting artists."""
+    counts = feeds.genre_counts(_t(spark, base_dir, "top_items"), OVERVIEW_TIME_RANGE, by=())
+    return counts.select("genre", "count")

@@ -138,3 +138,7 @@ SELECT u.user_id, coalesce(rt.recent_tracks, []) AS recent_tracks,
        coalesce(tg.top_genres, []) AS top_genres
 FROM users u LEFT JOIN rt USING (user_id) LEFT JOIN last USING (user_id)
 LEFT JOIN nm USING (user_id) LEFT JOIN tg USING (user_id)"""
+
+POPULATION_GENRE_COUNTS_SQL = f"""
+WITH {_ARTIST_GENRES.format(where="AND time_range = 'medium_term'")}
+SELECT genre, count(*) AS count FROM g WHERE genre IS NOT NULL GROUP BY ALL"""

@@ -149,3 +149,9 @@ def ingest_plays(records: DataFrame) -> DataFrame:
         "artist",
     )
 
+
+
+def upload_listening_report_all_timeframes(spark, base_dir):
+    """Per uploaded file, the report for lifetime, 1 year, 6 months and 30 days at once."""
+    mem = A.read_export_archives(archives_table(spark, base_dir))
+    return reports.listening_report_all_timeframes(upload_plays(mem), FORM_AS_OF, by=UPLOAD_KEYS)

@@ -24,6 +24,7 @@ CASES = {
     "latest_playback": sql.LATEST_PLAYBACK_SQL,
     "now_playing_board": sql.NOW_PLAYING_BOARD_SQL,
     "account_overview": sql.ACCOUNT_OVERVIEW_SQL,
+    "population_genre_counts": sql.POPULATION_GENRE_COUNTS_SQL,
 }
 
 

@@ -383,3 +383,25 @@ LEFT JOIN c ON c.path = f.path AND c.d = days.d AND c.hour = hours.hour"""
     plays = upload_jobs.upload_plays(A.read_export_archives(df))
     assert_same_rows(habits.listening_trend(plays, by=("path", "user_id")), con, trend)
     assert_same_rows(habits.complete_week_grid(plays, by=("path", "user_id")), con, grid)
+
+
+def test_upload_report_all_timeframes(spark, archives):
+    df, rows = archives
+    _, records = reference_reading(rows)
+    as_of = upload_jobs.FORM_AS_OF
+    plays = f"""
+t AS (SELECT path, user_id, {parse_ts_sql('ts')} AS ts,
+             CAST(coalesce(ms_played, 0) AS BIGINT) AS ms_played, track, artist
+      FROM recs WHERE coalesce(ms_played, 0) >= 15000),
+p AS (
+  SELECT 'lifetime' AS timeframe, * FROM t
+  UNION ALL SELECT '1_year', * FROM t WHERE ts >= TIMESTAMP '{as_of}' - INTERVAL 365 DAY
+  UNION ALL SELECT '6_months', * FROM t WHERE ts >= TIMESTAMP '{as_of}' - INTERVAL 180 DAY
+  UNION ALL SELECT '30_days', * FROM t WHERE ts >= TIMESTAMP '{as_of}' - INTERVAL 30 DAY)"""
+    sql = report_sql(plays, ["path", "user_id", "timeframe"], "CAST(NULL AS VARCHAR) AS artist_filter")
+    from earshot.plans import reports
+
+    got = reports.listening_report_all_timeframes(
+        upload_jobs.upload_plays(A.read_export_archives(df)), as_of, by=("path", "user_id")
+    )
+    assert_same_rows(got, _records_view(records), sql)

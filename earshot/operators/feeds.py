@@ -18,7 +18,6 @@ from earshot.operators.rankings import top_k
 
 TOP_ITEMS_KEY = ("user_id", "time_range", "kind", "rank")
 RECENT_PLAYS_KEY = ("user_id", "play_seq")
-SERVICE_TIME_RANGES = ("short_term", "medium_term", "long_term")
 TOP_ITEMS_LIMIT = 50
 GENRES_K = 10
 RECENT_K = 10

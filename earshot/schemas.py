@@ -4,17 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The four export fields the reports read, with the types they are read as.
-EXPORT_FIELDS = (
-    "ts",
-    "ms_played",
-    "master_metadata_track_name",
-    "master_metadata_album_artist_name",
-)
-
-# Columns of the canonical plays table produced by ``clean_plays``.
-PLAY_COLUMNS = ("ts", "ms_played", "minutes_played", "track", "artist")
-
 # One entry of a ranked list inside a report.
 RANKED_ENTRY = T.StructType(
     [

@@ -36,11 +36,8 @@ BAD_ZIP = "bad_zip"
 NO_JSON_MEMBER = "no_json_member"
 NOT_UTF8 = "not_utf8"
 
-# Upload statuses, in the order they are tested.
-STATUS_ORDER = ("not_zip", "malformed", "no_json", "empty_timeframe", "no_artist_match", "ok")
-
 _CHUNK = 1 << 20
-_ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError)
+ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError)
 
 
 def is_zip_path(path: str | Column = "path") -> Column:
@@ -71,7 +68,7 @@ def archive_members(content: bytes) -> list[tuple[str | None, str | None, str |
                     found.append((info.filename, z.read(info)))
                 else:
                     _drain(z, info)
-    except _ZIP_ERRORS:
+    except ZIP_ERRORS:
         return [(None, None, BAD_ZIP)]
     if not found:
         return [(None, None, NO_JSON_MEMBER)]

@@ -13,36 +13,10 @@ repeated polls cannot change them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from earshot.operators import habits, playback, rankings, summary
 from earshot.operators import plays as P
 
-TOTALS_STATE = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("amount_of_tracks", T.LongType()),
-        T.StructField("total_ms", T.LongType()),
-        T.StructField("play_count", T.LongType()),
-    ]
-)
-ARTIST_COUNTS_STATE = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("artist", T.StringType()),
-        T.StructField("plays", T.LongType()),
-    ]
-)
-HEATMAP_STATE = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("day", T.StringType()),
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("plays", T.LongType()),
-    ]
-)
-
-
 def totals_changes(raw: DataFrame) -> DataFrame:
     return summary.totals_aggregate(P.clean_plays(raw))
 

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions import play_time, stem_id
@@ -139,15 +139,19 @@ def parse_members(members: DataFrame) -> DataFrame:
     ).withColumn("valid", F.col("error").isNull() & F.col("elements").isNotNull())
 
 
-def with_usable(parsed: DataFrame) -> DataFrame:
-    """Adds ``usable``: the file is a readable ZIP whose ``.json`` members all parse.
+def usable_files(parsed: DataFrame) -> DataFrame:
+    """Paths of readable ZIPs whose ``.json`` members all parse (one row each).
 
-    The flag is a window over the file's member rows, which all come from
-    one unzip task, so no group is larger than one archive.
+    A tiny per-file aggregate; joined back with a left-semi join, which AQE
+    turns into a broadcast when the list of files is small, so member bodies
+    need not move.
     """
     bad = (F.col("member").isNotNull() & ~F.col("valid")) | F.col("error").eqNullSafe(BAD_ZIP)
-    return parsed.withColumn(
-        "usable", ~F.max(bad).over(Window.partitionBy("path"))
+    return (
+        parsed.groupBy("path")
+        .agg(F.max(bad).alias("bad"))
+        .where(~F.col("bad"))
+        .select("path")
     )
 
 
@@ -206,8 +210,13 @@ def parse_history_json(members: DataFrame) -> DataFrame:
 
 
 def usable_records(members: DataFrame) -> DataFrame:
-    """Records of usable files only, typed as ``parse_history_json`` types them."""
-    usable = with_usable(parse_members(members)).where(F.col("usable"))
+    """Records of usable files only, typed as ``parse_history_json`` types them.
+
+    ``members`` is read twice (per-file flags, then records), so pass
+    materialised members when the unzip should run once.
+    """
+    parsed = parse_members(members)
+    usable = parsed.join(usable_files(parsed), "path", "left_semi")
     return _typed_records(explode_records(usable))
 
 

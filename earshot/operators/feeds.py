@@ -4,6 +4,12 @@ Feed replies may be delivered twice. Exact repeats are removed on the columns
 that identify a reply row (``user_id, time_range, kind, rank`` for top items,
 ``user_id, play_seq`` for recent plays), which the feeds guarantee to be
 equal only for copies.
+
+A feed holds a bounded number of rows per listener (at most 50 items per
+range and kind, 50 recent plays), so no listener can skew a task. The feed
+operators therefore hash-partition by listener once; the dedupe, the genre
+aggregate and the per-listener window all reuse that partitioning, so each
+feed job shuffles once.
 """
 
 from __future__ import annotations
@@ -23,8 +29,13 @@ GENRES_K = 10
 RECENT_K = 10
 
 
+def by_listener(feed: DataFrame) -> DataFrame:
+    """Hash-partitions a bounded-per-listener feed by ``user_id``."""
+    return feed.repartition("user_id")
+
+
 def distinct_top_items(top_items: DataFrame) -> DataFrame:
-    return top_items.dropDuplicates(list(TOP_ITEMS_KEY))
+    return by_listener(top_items).dropDuplicates(list(TOP_ITEMS_KEY))
 
 
 def top_item_names(
@@ -93,7 +104,7 @@ def track_label(track: str = "track") -> Column:
 
 def recent_tracks(recent_plays: DataFrame, k: int = RECENT_K) -> DataFrame:
     """Each listener's ``k`` latest plays, latest first, labelled by title and artist."""
-    plays = recent_plays.dropDuplicates(list(RECENT_PLAYS_KEY))
+    plays = by_listener(recent_plays).dropDuplicates(list(RECENT_PLAYS_KEY))
     ranked = top_k(
         plays,
         ["user_id"],

@@ -405,3 +405,28 @@ p AS (
         upload_jobs.upload_plays(A.read_export_archives(df)), as_of, by=("path", "user_id")
     )
     assert_same_rows(got, _records_view(records), sql)
+
+
+def test_read_export_archives_members_and_markers(archives):
+    df, rows = archives
+    expected = []
+    for path, _mtime, content in rows:
+        if not path.endswith(".zip"):
+            continue
+        uid = _stem_id(path)
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as z:
+                members = [(i.filename, z.read(i)) for i in z.infolist() if not i.is_dir()]
+        except Exception:
+            expected.append((path, uid, None, None, "bad_zip"))
+            continue
+        found = [(n, b) for n, b in members if n.endswith(".json")]
+        if not found:
+            expected.append((path, uid, None, None, "no_json_member"))
+        for name, data in found:
+            try:
+                expected.append((path, uid, name, data.decode("utf-8"), None))
+            except UnicodeDecodeError:
+                expected.append((path, uid, name, None, "not_utf8"))
+    got = [tuple(r) for r in A.read_export_archives(df).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

@@ -232,6 +232,19 @@ def build_clean_plays_table(spark, base_dir):
     return spark.read.schema(CLEAN_PLAYS_SCHEMA).parquet(path)
 
 
+def read_clean_plays(spark, table: str, since: str | None = None) -> DataFrame:
+    """Reads the clean plays table, keeping plays at or after ``since`` if given.
+
+    The month bound lets Spark skip whole month partitions; the time bound
+    then keeps the exact rows, so a timeframe reads only its months.
+    """
+    plays = spark.read.schema(CLEAN_PLAYS_SCHEMA).parquet(table)
+    if since is None:
+        return plays
+    start = F.lit(since).cast("timestamp_ntz")
+    return plays.where((F.col("month") >= F.trunc(start.cast("date"), "month")) & (F.col("ts") >= start))
+
+
 def write_reports(spark, base_dir):
     """Writes one JSON document per lifetime report (nulls kept) and returns them."""
     path = output_path(spark, "listening_reports")

@@ -8,7 +8,9 @@ batch overwrites its own folder, so a restart never duplicates a change.
 given batch. The aggregate's state lives in the query's checkpoint, so a
 restart from the checkpoint resumes exactly where the last committed batch
 ended. The cost of a micro-batch is proportional to the keys it changed, not
-to all keys.
+to all keys. ``compact_changes`` writes the current rows as a snapshot beside
+the changelog, after which readers start from the snapshot and read only the
+newer batches.
 """
 
 from __future__ import annotations
@@ -86,6 +88,28 @@ def write_changes(
     return writer.start()
 
 
+def _read_changes(spark: SparkSession, path: str):
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def _latest_snapshot(spark: SparkSession, changes_path: str, up_to_batch: int | None):
+    """``(batch, rows)`` of the newest snapshot at or before ``up_to_batch``."""
+    snaps = _read_changes(spark, f"{changes_path}_snapshots")
+    if snaps is None:
+        return None, None
+    if up_to_batch is not None:
+        snaps = snaps.where(F.col("upto") <= up_to_batch)
+    newest = snaps.agg(F.max("upto")).first()[0]
+    if newest is None:
+        return None, None
+    return newest, snaps.where(F.col("upto") == newest).drop("upto")
+
+
 def current_rows(
     spark: SparkSession,
     changes_path: str,
@@ -93,23 +117,44 @@ def current_rows(
     schema,
     up_to_batch: int | None = None,
 ) -> DataFrame:
-    """The latest value of every key in the changelog (as of ``up_to_batch``)."""
+    """The latest value of every key in the changelog (as of ``up_to_batch``).
+
+    Starts from the newest compacted snapshot, if any, and reads only the
+    batches after it, so the cost does not grow with the stream's age.
+    """
     columns = [f.name for f in schema.fields]
     values = [c for c in columns if c not in keys]
-    try:
-        changes = spark.read.parquet(changes_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    changes = _read_changes(spark, changes_path)
+    if changes is None:
+        return spark.createDataFrame([], schema)
     if up_to_batch is not None:
         changes = changes.where(F.col("batch_id") <= up_to_batch)
+    since, snapshot = _latest_snapshot(spark, changes_path, up_to_batch)
+    if snapshot is not None:
+        changes = changes.where(F.col("batch_id") > since).unionByName(
+            snapshot.withColumn("batch_id", F.lit(since).cast(changes.schema["batch_id"].dataType))
+        )
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     )
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_changes(spark: SparkSession, changes_path: str, keys: Sequence[str], schema) -> int | None:
+    """Writes the current rows as a snapshot next to the changelog; returns its batch.
+
+    Readers then start from the snapshot. Nothing is deleted: the batch
+    folders stay as the history of changes.
+    """
+    changes = _read_changes(spark, changes_path)
+    if changes is None:
+        return None
+    upto = changes.agg(F.max("batch_id")).first()[0]
+    rows = current_rows(spark, changes_path, keys, schema, upto)
+    rows.write.mode("overwrite").parquet(f"{changes_path}_snapshots/upto={upto}")
+    return upto
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Waits for an ``availableNow`` query and re-raises its failure, if any."""
     query.awaitTermination()

@@ -106,3 +106,19 @@ def test_approx_top_within_stated_error(spark, label, job, tables_name):
             assert name not in got
     for name, est in got.items():
         assert abs(est - exact[name]) <= 0.01 * exact[name]
+
+
+def test_clean_table_reads_only_the_months_it_needs(spark):
+    from pyspark.sql import functions as F
+
+    base = table_set("odd")
+    jobs.build_clean_plays_table(spark, base)
+    from earshot.sources.tables import output_path
+
+    table = output_path(spark, "clean_plays")
+    since = "2025-06-15 00:00:00"
+    got = jobs.read_clean_plays(spark, table, since)
+    text = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in text
+    expected = jobs.kept_plays(spark, base).where(F.col("ts") >= F.lit(since).cast("timestamp_ntz"))
+    assert got.count() == expected.count()

@@ -105,3 +105,31 @@ def test_intermediate_results_follow_each_micro_batch(spark):
             seen = seen.unionByName(parts[batch_id])
         current = current_rows(spark, f"{run_dir}/changes", ["user_id"], agg.schema, batch_id)
         same(running.totals_result(current), summary.listening_totals(P.clean_plays(seen)))
+
+
+def test_compacted_snapshot_gives_the_same_rows(spark):
+    from earshot.streaming.changelog import compact_changes
+
+    raw = spark.read.parquet(os.path.join(table_set("odd"), "play_history.parquet"))
+    parts = _split(raw, 3)
+    work = tempfile.mkdtemp(prefix="stream-compact-")
+    landing, run_dir = os.path.join(work, "landing"), os.path.join(work, "run")
+    changes_path = f"{run_dir}/changes"
+
+    def run():
+        src = stream_folder(spark, landing, raw.schema, max_files_per_trigger=1)
+        agg = running.totals_changes(src)
+        run_to_end(write_changes(agg, changes_path, f"{run_dir}/checkpoint"))
+        return agg.schema
+
+    parts[0].write.parquet(landing)
+    schema = run()
+    assert compact_changes(spark, changes_path, ["user_id"], schema) is not None
+    parts[1].write.mode("append").parquet(landing)
+    parts[2].write.mode("append").parquet(landing)
+    run()
+    current = current_rows(spark, changes_path, ["user_id"], schema)
+    same(running.totals_result(current), summary.listening_totals(P.clean_plays(raw)))
+    compact_changes(spark, changes_path, ["user_id"], schema)
+    current = current_rows(spark, changes_path, ["user_id"], schema)
+    same(running.totals_result(current), summary.listening_totals(P.clean_plays(raw)))

@@ -1,6 +1,6 @@
 """Upload jobs against a plain-Python reading of the same archives.
 
-The reference reading below unzips with ``zipfile`` and parses with ``json``
+The plain-Python reading below unzips with ``zipfile`` and parses with ``json``
 on the test machine, one archive at a time, and applies the documented rules;
 the Spark jobs must agree with it on the landed archives and on a set of
 archives built here.
@@ -42,7 +42,7 @@ def _stem_id(path):
     return int(stem) if re.fullmatch(r"[+-]?\d+", stem) else None
 
 
-def reference_reading(rows):
+def python_reading(rows):
     """(statuses, records) for listing rows ``(path, modification_time, content)``."""
     statuses, records = {}, []
     for path, _mtime, content in rows:
@@ -174,14 +174,14 @@ def _norm(v):
 
 def test_export_status(archives):
     df, rows = archives
-    statuses, _ = reference_reading(rows)
+    statuses, _ = python_reading(rows)
     got = {r.path: (r.user_id, r.status) for r in A.export_status(A.read_export_archives(df), df).collect()}
     assert got == statuses
 
 
 def test_parse_history_json_valid_members(archives):
     df, rows = archives
-    statuses, records = reference_reading(rows)
+    statuses, records = python_reading(rows)
     got = A.parse_history_json(A.read_export_archives(df))
     usable = {p for p, (_, s) in statuses.items() if s in ("ok", "empty_timeframe")}
     got_usable = sorted(
@@ -209,7 +209,7 @@ p AS (SELECT path, user_id, {parse_ts_sql('ts')} AS ts,
 
 def test_upload_listening_report(spark, archives):
     df, rows = archives
-    _, records = reference_reading(rows)
+    _, records = python_reading(rows)
     sql = report_sql(UPLOAD_PLAYS, ["path", "user_id"],
                      "'lifetime' AS timeframe, CAST(NULL AS VARCHAR) AS artist_filter")
     from earshot.plans import reports
@@ -234,7 +234,7 @@ def test_ingest_rerun_and_restart_load_once(spark):
     once = load(os.path.join(work, "ck1"))
     # A second loader over the same table, with a fresh checkpoint, loads nothing again.
     again = load(os.path.join(work, "ck2"))
-    _, records = reference_reading(rows)
+    _, records = python_reading(rows)
     expected = sorted(((r[0], r[2], r[3]) for r in records))
     assert sorted((r.path, r.member, r.position) for r in once.collect()) == expected
     assert sorted((r.path, r.member, r.position) for r in again.collect()) == expected
@@ -273,7 +273,7 @@ def test_upsert_keeps_newest_usable_upload_in_any_order(spark):
         assert len(rows) == len(expected)
 
 
-def member_records_reference(rows, fields):
+def python_member_records(rows, fields):
     """Records of every valid member of every readable ZIP, with the given typed fields."""
     out = []
     for path, _mtime, content in rows:
@@ -318,13 +318,13 @@ def test_union_histories(spark, tables):
     flat = spark.read.parquet(os.path.join(base, "play_history.parquet"))
     assert got.where("path IS NULL").count() == flat.count()
     uploaded = sorted((tuple(_norm(v) for v in r) for r in got.where("path IS NOT NULL").collect()), key=repr)
-    expected = member_records_reference(landed_rows(tables), fields)
+    expected = python_member_records(landed_rows(tables), fields)
     assert uploaded == sorted((tuple(_norm(v) for v in r) for r in expected), key=repr)
 
 
 def test_upload_filtered_report(spark, archives):
     df, rows = archives
-    statuses, records = reference_reading(rows)
+    statuses, records = python_reading(rows)
     con = _records_view(records)
     con.execute("CREATE TABLE st (path VARCHAR, user_id BIGINT, status VARCHAR)")
     con.executemany("INSERT INTO st VALUES (?, ?, ?)", [(p, u, s) for p, (u, s) in statuses.items()])
@@ -362,7 +362,7 @@ def test_upload_trend_and_grid(spark, archives):
     from earshot.operators import habits
 
     df, rows = archives
-    _, records = reference_reading(rows)
+    _, records = python_reading(rows)
     con = _records_view(records)
     timed = f"""
 t AS (SELECT path, user_id, {parse_ts_sql('ts')} AS ts, CAST(coalesce(ms_played, 0) AS BIGINT) AS ms
@@ -387,7 +387,7 @@ LEFT JOIN c ON c.path = f.path AND c.d = days.d AND c.hour = hours.hour"""
 
 def test_upload_report_all_timeframes(spark, archives):
     df, rows = archives
-    _, records = reference_reading(rows)
+    _, records = python_reading(rows)
     as_of = upload_jobs.FORM_AS_OF
     plays = f"""
 t AS (SELECT path, user_id, {parse_ts_sql('ts')} AS ts,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions import matches_pattern, play_time
+from earshot.functions import play_time
 from earshot.operators import habits
 from earshot.operators import plays as P
 from earshot.plans import reports
@@ -111,10 +111,7 @@ def filtered_upload_report(
     artist: str | None,
 ) -> DataFrame:
     """Status and, for ``ok`` files, the filtered report: one row per upload."""
-    cutoff = P.timeframe_cutoff(timeframe, as_of)
-    keep = None if cutoff is None else A.record_time() >= cutoff
-    match = matches_pattern(A.record_artist(), artist) if artist else None
-    status = A.export_status(members_df, archives, keep=keep, artist_match=match)
+    status = A.export_status(members_df, archives, timeframe, as_of, artist)
     report = reports.filtered_report(
         upload_plays(members_df), timeframe, as_of, artist, by=UPLOAD_KEYS
     )

@@ -223,19 +223,26 @@ def usable_records(members: DataFrame) -> DataFrame:
 def export_status(
     members: DataFrame,
     archives: DataFrame,
+    timeframe: str = "lifetime",
+    as_of: str | None = None,
+    artist: str | None = None,
     min_ms: int = MIN_PLAY_MS,
-    keep: Column | None = None,
-    artist_match: Column | None = None,
 ) -> DataFrame:
-    """One status per upload: ``(path, user_id, status)``.
-
-    ``members`` is ``read_export_archives(archives)``. ``keep`` is an extra
-    condition on a kept record (a timeframe) and ``artist_match`` the artist
-    condition, both over a variant column ``record``; without them the
-    statuses are ``not_zip``, ``malformed``, ``no_json``,
-    ``empty_timeframe`` and ``ok``. No join is needed: uploads that are not
-    ZIPs come from the listing, and every ZIP yields at least one member row.
+    """One status per upload: ``(path, user_id, status)``, the first that holds.
+
+    ``members`` is ``read_export_archives(archives)``. Statuses, in order:
+    ``not_zip``, ``malformed``, ``no_json``, ``empty_timeframe`` (no record of
+    at least ``min_ms`` inside the timeframe), ``no_artist_match`` (none of
+    those has an artist matching ``artist``, a case-insensitive regex), ``ok``.
+    No join is needed: uploads that are not ZIPs come from the listing, and
+    every ZIP yields at least one member row.
     """
+    from earshot.functions import matches_pattern
+    from earshot.operators.plays import timeframe_cutoff
+
+    cutoff = timeframe_cutoff(timeframe, as_of or "")
+    keep = None if cutoff is None else record_time() >= cutoff
+    artist_match = matches_pattern(record_artist(), artist) if artist else None
     parsed = parse_members(members)
     recs = parsed.select(
         "path",

@@ -55,8 +55,11 @@ def duck_views(base_dir: str, names=TABLE_NAMES) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in names:
         path = table_path(base_dir, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -207,10 +207,11 @@ def top_leaderboard(
     )
 
 
-# Items the frequent-items sketch tracks. Estimates are exact while the
-# distinct labels fit; beyond that each count is off by at most about
-# 3.5 * plays / APPROX_ITEMS_TRACKED.
-APPROX_ITEMS_TRACKED = 200_000
+# Sketch size per label group and the number of groups. A label's estimate is
+# exact while its group's distinct labels fit in the sketch; beyond that it is
+# off by at most about 3.5 * (plays in its group) / APPROX_ITEMS_TRACKED.
+APPROX_ITEMS_TRACKED = 10_000
+APPROX_GROUPS = 256
 
 
 def approx_top_labels(
@@ -218,18 +219,24 @@ def approx_top_labels(
     label: str,
     k: int = DEFAULT_K,
     items_tracked: int = APPROX_ITEMS_TRACKED,
+    groups: int = APPROX_GROUPS,
 ) -> DataFrame:
     """Approximate top ``k`` labels over all plays, with estimated counts.
 
-    One pass with a mergeable frequent-items sketch (``approx_top_k``): each
-    task keeps a bounded summary and the summaries are merged, so memory is
-    bounded by ``items_tracked`` however many plays or labels there are, and
-    no per-label shuffle is needed.
+    Labels are split into ``groups`` by a hash, so groups never share a label;
+    each group keeps a mergeable frequent-items sketch (``approx_top_k``)
+    built partially in every task and merged in its own reduce task, and the
+    answer is the top ``k`` of the groups' top ``k``. Memory per sketch is
+    bounded by ``items_tracked``, the merge is spread over ``groups`` tasks
+    rather than one, and only ``groups * k`` candidates meet at the end.
     """
-    sketch = plays.where(F.col(label).isNotNull()).select(
-        F.expr(f"approx_top_k(`{label}`, {int(k)}, {int(items_tracked)})").alias("top")
+    group = F.pmod(F.xxhash64(F.col(label)), F.lit(groups))
+    sketches = (
+        plays.where(F.col(label).isNotNull())
+        .groupBy(group.alias("label_group"))
+        .agg(F.expr(f"approx_top_k(`{label}`, {int(k)}, {int(items_tracked)})").alias("top"))
     )
-    items = sketch.select(F.explode("top").alias("t")).select(
+    items = sketches.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias(label), F.col("t.count").cast("double").alias("est_count")
     )
     return top_k(items, (), [F.col("est_count").desc(), F.col(label).asc()], k).select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import feeds, playback
 from earshot.schemas import GENRE_ENTRY
-from earshot.sources.sinks import write_json_documents, write_table
+from earshot.sources.sinks import write_table, write_table_and_documents
 from earshot.sources.tables import output_path, read_table
 
 # The service time range the overview and the single-range jobs report.
@@ -74,8 +74,7 @@ def track_details_lookup(spark, base_dir):
     out = feeds.track_details_lookup(
         _t(spark, base_dir, "track_searches"), _t(spark, base_dir, "catalog_tracks")
     )
-    write_json_documents(out, output_path(spark, "track_details_lookup/documents"))
-    return out
+    return write_table_and_documents(out, output_path(spark, "track_details_lookup"))
 
 
 def catalog_title_index(spark, base_dir):
@@ -179,8 +178,7 @@ def account_overview(spark, base_dir):
         _t(spark, base_dir, "recent_plays"),
         _t(spark, base_dir, "playback_polls"),
     )
-    write_json_documents(out, output_path(spark, "account_overview/documents"))
-    return out
+    return write_table_and_documents(out, output_path(spark, "account_overview"))
 
 
 def population_genre_counts(spark, base_dir):

@@ -20,7 +20,7 @@ from earshot.plans.reports import REPORT_COLUMNS
 from earshot.schemas import HISTORY_RECORD
 from earshot.sources import archives as A
 from earshot.sources import tables as T
-from earshot.sources.sinks import write_json_documents, write_table
+from earshot.sources.sinks import write_table, write_table_and_documents
 
 UPLOAD_KEYS = ("path", "user_id")
 # Options of the filtered upload report, as the upload form would send them.
@@ -83,8 +83,7 @@ def upload_listening_report(spark, base_dir):
     mem = _materialised_members(spark, base_dir)
     _record_statuses(spark, A.export_status(mem, arch), "upload_listening_report")
     report = reports.listening_report(upload_plays(mem), by=UPLOAD_KEYS)
-    write_json_documents(report, T.output_path(spark, "upload_listening_report/documents"))
-    return report
+    return write_table_and_documents(report, T.output_path(spark, "upload_listening_report"))
 
 
 def upload_listening_trend(spark, base_dir):
@@ -126,10 +125,11 @@ def upload_filtered_report(spark, base_dir):
     arch = archives_table(spark, base_dir)
     mem = _materialised_members(spark, base_dir)
     out = filtered_upload_report(mem, arch, FORM_TIMEFRAME, FORM_AS_OF, FORM_ARTIST)
-    write_json_documents(
-        out.where(F.col("status") == "ok"), T.output_path(spark, "upload_filtered_report/documents")
+    return write_table_and_documents(
+        out,
+        T.output_path(spark, "upload_filtered_report"),
+        documents=lambda table: table.where(F.col("status") == "ok"),
     )
-    return out
 
 
 def ingest_plays(records: DataFrame) -> DataFrame:

@@ -47,3 +47,18 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_table_and_documents(df: DataFrame, path: str, documents=None) -> DataFrame:
+    """Computes ``df`` once into ``<path>/table`` and writes JSON documents from it.
+
+    ``documents`` picks the rows to document from the written table (all rows
+    by default). Returns the written table, so later reads reuse it rather
+    than recompute the job.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{path}/table")
+    table = spark.read.parquet(f"{path}/table")
+    chosen = table if documents is None else documents(table)
+    write_json_documents(chosen, f"{path}/documents")
+    return table

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions import WEEKDAY_NAMES, month_start
@@ -67,12 +67,8 @@ def _cell_maps(plays: DataFrame, by: Sequence[str]) -> DataFrame:
     return maps.where(F.size("cells") > 0) if by else maps
 
 
-def _grid_cells() -> list:
-    return [
-        F.struct(F.lit(d).alias("day_index"), F.lit(name).alias("day"), F.lit(h).alias("hour"))
-        for d, name in enumerate(WEEKDAY_NAMES)
-        for h in HOURS
-    ]
+def _day_name(day_index: Column) -> Column:
+    return F.get(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), day_index)
 
 
 def complete_week_grid(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -81,36 +77,23 @@ def complete_week_grid(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> Da
     With ``by=()`` the whole input is one group and the grid always exists.
     """
     maps = _cell_maps(plays, by)
-    grid = maps.select(*by, "cells", F.explode(F.array(*_grid_cells())).alias("g"))
+    cell = F.col("cell")
+    grid = maps.select(*by, "cells", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("cell"))
     return grid.select(
         *by,
-        F.col("g.day").alias("day"),
-        F.col("g.hour").alias("hour"),
-        F.coalesce(
-            F.try_element_at("cells", F.col("g.day_index") * 24 + F.col("g.hour")),
-            F.lit(0),
-        )
-        .cast("long")
-        .alias("plays"),
+        _day_name(F.floor(cell / 24).cast("int")).alias("day"),
+        (cell % 24).cast("int").alias("hour"),
+        F.coalesce(F.try_element_at("cells", cell), F.lit(0)).cast("long").alias("plays"),
     )
 
 
 def listening_heatmap(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Seven rows per group (Monday first) with play counts in ``h00``-``h23``."""
     maps = _cell_maps(plays, by)
-    days = F.array(
-        *[
-            F.struct(F.lit(d).alias("day_index"), F.lit(name).alias("day"))
-            for d, name in enumerate(WEEKDAY_NAMES)
-        ]
-    )
-    rows = maps.select(*by, "cells", F.explode(days).alias("d"))
+    rows = maps.select(*by, "cells", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("day_index"))
     hours = [
-        F.coalesce(F.try_element_at("cells", F.col("d.day_index") * 24 + F.lit(h)), F.lit(0))
-        .cast("long")
-        .alias(f"h{h:02d}")
+        f"CAST(coalesce(try_element_at(cells, day_index * 24 + {h}), 0) AS BIGINT) AS h{h:02d}"
         for h in HOURS
     ]
-    return rows.select(
-        *by, F.col("d.day").alias("day"), F.col("d.day_index").alias("day_index"), *hours
-    )
+    named = rows.withColumn("day", _day_name(F.col("day_index")))
+    return named.selectExpr(*by, "day", "CAST(day_index AS INT) AS day_index", *hours)

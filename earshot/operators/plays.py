@@ -98,17 +98,20 @@ def clean_plays(
 
     Only the columns the reports use are kept, so the scan reads only those.
     """
-    named = with_short_names(raw)
-    return (
-        named.where(keep_duration(min_ms))
-        .select(
-            *keys,
-            play_time("ts").alias("ts"),
-            duration_or_zero().cast("long").alias("ms_played"),
-            "track",
-            "artist",
-        )
-        .withColumn("minutes_played", F.col("ms_played") / 60000.0)
+    def source(short: str) -> str:
+        for long_name, name in _LONG_NAMES.items():
+            if name == short and short not in raw.columns and long_name in raw.columns:
+                return long_name
+        return short
+
+    duration = duration_or_zero().cast("long")
+    return raw.where(keep_duration(min_ms)).select(
+        *keys,
+        play_time("ts").alias("ts"),
+        duration.alias("ms_played"),
+        F.col(source("track")).alias("track"),
+        F.col(source("artist")).alias("artist"),
+        (duration / 60000.0).alias("minutes_played"),
     )
 
 

@@ -40,10 +40,11 @@ def listening_totals(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> Data
 
 def totals_from_aggregate(agg: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """The displayed totals from a ``totals_aggregate`` result."""
-    return with_rounded_totals(agg).select(
+    hours = listening_hours(F.col("total_ms"))
+    return agg.select(
         *by,
         "amount_of_tracks",
-        "total_listening_hours",
-        F.floor("total_listening_hours").cast("long").alias("whole_hours"),
-        "avg_track_duration",
+        hours.alias("total_listening_hours"),
+        F.floor(hours).cast("long").alias("whole_hours"),
+        mean_minutes(F.col("total_ms"), F.col("play_count")).alias("avg_track_duration"),
     )

@@ -20,7 +20,7 @@ from earshot.operators.plays import (
     filter_timeframe,
 )
 from earshot.operators.rankings import DEFAULT_K
-from earshot.operators.summary import with_rounded_totals
+from earshot.functions import listening_hours, mean_minutes
 from earshot.schemas import RANKED_LIST
 
 REPORT_LISTS = ("top_10_artists", "top_10_songs", "most_skipped", "least_skipped")
@@ -143,12 +143,12 @@ def _report_from_aggregate(agg, by, k, min_plays, timeframe, artist_filter) -> D
     if "timeframe" not in by:
         labels.append(F.lit(timeframe).alias("timeframe"))
     labels.append(F.lit(artist_filter).cast("string").alias("artist_filter"))
-    return with_rounded_totals(report).select(
+    return report.select(
         *by,
         *labels,
         "amount_of_tracks",
-        "total_listening_hours",
-        "avg_track_duration",
+        listening_hours(F.col("total_ms")).alias("total_listening_hours"),
+        mean_minutes(F.col("total_ms"), F.col("play_count")).alias("avg_track_duration"),
         *[F.col(n).cast(RANKED_LIST).alias(n) for n in REPORT_LISTS],
     )
 

@@ -56,38 +56,37 @@ def _report_aggregate(plays: DataFrame, by: Sequence[str], skip_below_ms: int) -
 
 
 def _entries(agg: DataFrame, by: Sequence[str], min_plays: int) -> DataFrame:
-    """Rows of every list and one ``totals`` row per group, with an ascending sort key."""
-    artist_row = (F.col("g_artist") == 0) & (F.col("g_track") == 1) & F.col("artist").isNotNull()
-    title_row = (F.col("g_artist") == 1) & (F.col("g_track") == 0) & F.col("track").isNotNull()
-    total_row = (F.col("g_artist") == 1) & (F.col("g_track") == 1)
-    regular_skipped = title_row & (F.col("n") >= min_plays) & (F.col("skips") > 0)
-    none_long = F.lit(None).cast("long")
-
-    def entry(cond, name, label, count, key, titled=none_long, total_ms=none_long):
-        return F.when(
-            cond,
-            F.struct(
-                F.lit(name).alias("list"),
-                label.cast("string").alias("label"),
-                count.alias("count"),
-                key.alias("sort_key"),
-                titled.alias("titled"),
-                total_ms.alias("total_ms"),
-            ),
+    """Rows of every list and one ``totals`` row per group, with an ascending sort key.
+
+    The candidates are one SQL expression: assembling the same tree from
+    Column objects costs a round trip to the JVM per node when the job is
+    built, which made building the report slower than running it on small
+    inputs.
+    """
+    artist_row = "g_artist = 0 AND g_track = 1 AND artist IS NOT NULL"
+    title_row = "g_artist = 1 AND g_track = 0 AND track IS NOT NULL"
+    total_row = "g_artist = 1 AND g_track = 1"
+    skipped = f"{title_row} AND n >= {int(min_plays)} AND skips > 0"
+
+    none = "CAST(NULL AS BIGINT)"
+
+    def entry(cond, name, label, count, key, titled=none, total_ms=none):
+        return (
+            f"CASE WHEN {cond} THEN named_struct('list', '{name}', 'label', CAST({label} AS STRING), "
+            f"'count', {count}, 'sort_key', {key}, 'titled', {titled}, 'total_ms', {total_ms}) END"
         )
 
-    n, skips = F.col("n"), F.col("skips")
-    candidates = F.array(
-        entry(artist_row, "top_10_artists", F.col("artist"), n, -n),
-        entry(title_row, "top_10_songs", F.col("track"), n, -n),
-        entry(regular_skipped, "most_skipped", F.col("track"), skips, -skips),
-        entry(regular_skipped, "least_skipped", F.col("track"), skips, skips),
-        entry(total_row, "totals", F.lit(None), n, F.lit(0).cast("long"),
-              F.col("titled"), F.col("total_ms")),
-    )
-    return agg.select(
-        *by, F.explode(F.filter(candidates, lambda e: e.isNotNull())).alias("e")
-    ).select(*by, "e.*")
+    candidates = ", ".join([
+        entry(artist_row, "top_10_artists", "artist", "n", "-n"),
+        entry(title_row, "top_10_songs", "track", "n", "-n"),
+        entry(skipped, "most_skipped", "track", "skips", "-skips"),
+        entry(skipped, "least_skipped", "track", "skips", "skips"),
+        entry(total_row, "totals", "NULL", "n", "CAST(0 AS BIGINT)", "titled", "total_ms"),
+    ])
+    keys = [f"`{c}`" for c in by]
+    return agg.selectExpr(
+        *keys, f"explode(filter(array({candidates}), e -> e IS NOT NULL)) AS e"
+    ).selectExpr(*keys, "e.*")
 
 
 def listening_report(
@@ -123,25 +122,23 @@ def _report_from_aggregate(agg, by, k, min_plays, timeframe, artist_filter) -> D
     ranked = entries.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
     def packed(name):
-        entry = F.struct(
-            F.col("rank").cast("int").alias("rank"),
-            F.col("label").alias("label"),
-            F.col("count").cast("long").alias("count"),
+        return (
+            f"sort_array(collect_list(CASE WHEN list = '{name}' THEN named_struct("
+            f"'rank', CAST(rank AS INT), 'label', label, 'count', CAST(count AS BIGINT)) END)) AS {name}"
         )
-        return F.sort_array(F.collect_list(F.when(F.col("list") == name, entry))).alias(name)
 
     def total(col, alias):
-        return F.max(F.when(F.col("list") == "totals", F.col(col))).alias(alias)
+        return f"max(CASE WHEN list = 'totals' THEN {col} END) AS {alias}"
 
     report = ranked.groupBy(*by).agg(
-        total("titled", "amount_of_tracks"),
-        total("total_ms", "total_ms"),
-        total("count", "play_count"),
-        *[packed(name) for name in REPORT_LISTS],
+        F.expr(total("titled", "amount_of_tracks")),
+        F.expr(total("total_ms", "total_ms")),
+        F.expr(total("count", "play_count")),
+        *[F.expr(packed(name)) for name in REPORT_LISTS],
     )
     labels = []
     if "timeframe" not in by:
-        labels.append(F.lit(timeframe).alias("timeframe"))
+        labels.append(F.lit(timeframe).cast("string").alias("timeframe"))
     labels.append(F.lit(artist_filter).cast("string").alias("artist_filter"))
     return report.select(
         *by,
@@ -149,7 +146,7 @@ def _report_from_aggregate(agg, by, k, min_plays, timeframe, artist_filter) -> D
         "amount_of_tracks",
         listening_hours(F.col("total_ms")).alias("total_listening_hours"),
         mean_minutes(F.col("total_ms"), F.col("play_count")).alias("avg_track_duration"),
-        *[F.col(n).cast(RANKED_LIST).alias(n) for n in REPORT_LISTS],
+        *[F.expr(f"CAST({n} AS {RANKED_LIST.simpleString()}) AS {n}") for n in REPORT_LISTS],
     )
 
 

@@ -71,3 +71,20 @@ def test_only_the_unzip_runs_python(spark, base):
     text = plan(upload_jobs.export_status(spark, base))
     assert "MapInPandas" in text
     assert not any(node in text for node in ("ArrowEvalPython", "BatchEvalPython"))
+
+
+@pytest.mark.parametrize("name", ["top_genres", "recent_tracks", "genre_profile_all_ranges"])
+def test_bounded_feeds_shuffle_once(spark, base, name):
+    text = plan(getattr(feed_jobs, name)(spark, base))
+    assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_population_ranking_merges_sketches_in_parallel(spark, base):
+    text = plan(history_jobs.approx_population_top_songs(spark, base))
+    assert "partial_approx_top_k" in text
+    assert "Exchange hashpartitioning" in text and "Exchange SinglePartition" not in text
+
+
+def test_blank_searches_skip_the_join(spark, base):
+    text = plan(feed_jobs.lookup_tracks(spark, base))
+    assert "Union" in text and "no_query" in text

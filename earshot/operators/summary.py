@@ -24,15 +24,6 @@ def totals_aggregate(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> Data
     )
 
 
-def with_rounded_totals(agg: DataFrame) -> DataFrame:
-    """Adds ``total_listening_hours`` and ``avg_track_duration`` as the report shows them."""
-    return agg.withColumn(
-        "total_listening_hours", listening_hours(F.col("total_ms"))
-    ).withColumn(
-        "avg_track_duration", mean_minutes(F.col("total_ms"), F.col("play_count"))
-    )
-
-
 def listening_totals(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Titled plays, total hours (and whole hours) and mean minutes per group."""
     return totals_from_aggregate(totals_aggregate(plays, by), by)

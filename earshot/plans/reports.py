@@ -180,11 +180,6 @@ def timeframes_containing(as_of: str, timeframes=ALL_TIMEFRAMES) -> F.Column:
     return F.filter(F.array(*choices), lambda t: t.isNotNull())
 
 
-def with_timeframes(plays: DataFrame, as_of: str, timeframes=ALL_TIMEFRAMES) -> DataFrame:
-    """Repeats each play once per timeframe that contains it, as ``timeframe``."""
-    return plays.withColumn("timeframe", F.explode(timeframes_containing(as_of, timeframes)))
-
-
 def listening_report_all_timeframes(
     plays: DataFrame,
     as_of: str,

@@ -167,3 +167,31 @@ def test_genre_ties_first_seen(spark):
     )
     got = [(r.genre, r["count"]) for r in feeds.top_genres(items).orderBy("rank").collect()]
     assert got == [("rock", 2), ("pop", 1), ("jazz", 1), ("ambient", 1)]
+
+
+def test_lookup_rules(spark):
+    # Made-up catalog and searches; request 12 spells the accent decomposed
+    # (e followed by U+0301), which must not match the composed title.
+    catalog = spark.createDataFrame(
+        [
+            (3, "Café", [("Nova",)], ("Alb", "2020", [("u3",)]), {"web": "w3"}, None),
+            (1, " café ", [], ("Alb", "2020-01", []), {}, "p1"),
+            (2, "Other", [("X",)], ("B", "2021", [("u2",)]), {"web": "w2"}, "p2"),
+        ],
+        "track_id long, name string, artists array<struct<name:string>>, "
+        "album struct<name:string, release_date:string, images:array<struct<url:string>>>, "
+        "external_urls map<string,string>, preview_url string",
+    )
+    searches = spark.createDataFrame(
+        [(10, "CAFÉ"), (11, "  café"), (12, "Café"), (13, ""), (14, "   "), (15, None),
+         (16, "Other X"), (17, "other")],
+        "request_id long, query string",
+    )
+    got = {r.request_id: (r.status, r.track_id) for r in feeds.lookup_tracks(searches, catalog).collect()}
+    assert got == {
+        10: ("ok", 1), 11: ("ok", 1), 12: ("not_found", None), 13: ("no_query", None),
+        14: ("no_query", None), 15: ("no_query", None), 16: ("not_found", None), 17: ("ok", 2),
+    }
+    cards = {r.request_id: r for r in feeds.track_details_lookup(searches, catalog).collect()}
+    assert (cards[10].artist, cards[10].image, cards[10].web_url) == (None, None, None)
+    assert (cards[17].artist, cards[17].image, cards[17].web_url) == ("X", "u2", "w2")

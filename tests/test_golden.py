@@ -195,3 +195,38 @@ def test_lookup_rules(spark):
     cards = {r.request_id: r for r in feeds.track_details_lookup(searches, catalog).collect()}
     assert (cards[10].artist, cards[10].image, cards[10].web_url) == (None, None, None)
     assert (cards[17].artist, cards[17].image, cards[17].web_url) == ("X", "u2", "w2")
+
+
+def test_playback_rules(spark):
+    from datetime import datetime as dt
+
+    from earshot.operators import playback
+
+    # Made-up polls of one listener: waits of 0, 2.5 s and a negative one,
+    # durations missing, zero and short, and failed polls after the last success.
+    item = lambda dur: ("Song", dur, [("A",), (None,), ("B",)], ("Alb", "2020", []), {}, None)
+    t = dt(2026, 1, 1, 10, 0, 0)
+    polls = spark.createDataFrame(
+        [
+            (1, 7, 1, t, dt(2026, 1, 1, 10, 0, 2, 500000), "ok", True, 1000, item(200000)),
+            (2, 7, 2, dt(2026, 1, 1, 10, 0, 5), dt(2026, 1, 1, 10, 0, 4), "ok", False, None, item(0)),
+            (3, 7, 3, dt(2026, 1, 1, 10, 0, 6), dt(2026, 1, 1, 10, 1, 6), "ok", True, 5000, item(30000)),
+            (4, 7, 4, dt(2026, 1, 1, 10, 0, 7), dt(2026, 1, 1, 10, 0, 7), "ok", True, 65000, item(None)),
+            (5, 7, 5, dt(2026, 1, 1, 10, 0, 8), dt(2026, 1, 1, 10, 0, 8), "error", False, None, None),
+            (5, 7, 5, dt(2026, 1, 1, 10, 0, 8), dt(2026, 1, 1, 10, 0, 8), "error", False, None, None),
+        ],
+        "poll_id long, user_id long, poll_seq long, polled_at timestamp_ntz, arrived_at timestamp_ntz, "
+        "status string, is_playing boolean, progress_ms long, item struct<name:string, duration_ms:long, "
+        "artists:array<struct<name:string>>, album:struct<name:string, release_date:string, "
+        "images:array<struct<url:string>>>, external_urls:map<string,string>, preview_url:string>",
+    )
+    got = {r.poll_id: (r.position_ms, round(r.percent, 4), r.label)
+           for r in playback.playback_progress(polls).collect()}
+    assert got == {1: (3000, 1.5, "0:03"), 2: (0, 50.0, "0:00"), 3: (30000, 100.0, "0:30"),
+                   4: (65000, 50.0, "1:05")}
+    shown = {r.poll_id: (r.artists, r.cover) for r in playback.now_playing(polls).collect()}
+    assert shown[1] == ("A, B", "")
+    board = playback.now_playing_board(polls).collect()[0]
+    assert (board.latest_status, board.poll_id, board.label) == ("error", 4, "1:05")
+    latest = playback.latest_playback(polls).collect()[0]
+    assert (latest.latest_status, latest.progress_ms, latest.is_playing) == ("error", 65000, True)

@@ -4,9 +4,12 @@ One hash value per shingle fills the bins of a sketch with their minima; an
 empty bin borrows from a full one picked by a fixed random order of its own.
 Groups of bins form bands, and equal bands bring documents into a bucket. In
 each bucket all members are compared with one centre, so candidates grow with
-the bucket and not with its square. Candidates are confirmed on whole shingle
-sets. A centre then leaves its bucket, and buckets whose other members are not
-yet all connected go on with further centres, so no pair is lost to the star shape.
+the bucket and not with its square. The centre is the member whose buckets are
+fullest, the one nearest to what its group has in common: two copies that resemble
+each other resemble it at least as much. Sets still without any link are then
+compared with the next fullest members too. Pairs that have more in common than
+their group does, such as copies of a copy, share bands that the group lacks and
+so meet in small buckets. Candidates are confirmed on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -15,19 +18,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import hash_spans, lower_ascii, mix, signed, split_words, text_blocks, word_runs
 from earshot.llm.components import connected_components
 from earshot.llm.storage import saved
-from earshot.sources.tables import cut_lineage
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
 # 32 bands of 5 bins: a pair at 85 % similarity shares no band once in 10^8.
 BANDS = 32
 BAND_BINS = 5
+# How many centres a bucket has after each round.
+CENTRES = (1, 6)
+# Size of the bit set that spares rows without a partner a shuffle.
+FILTER_BITS = 1 << 25
 
 
 @lru_cache(maxsize=2)
@@ -74,6 +80,23 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(signed(mix(mix(shingles + np.uint64(1)).sum(keepdims=True, dtype=np.uint64)))[0])
 
 
+def _bit(values: Column) -> Column:
+    return F.pmod(F.xxhash64(values), F.lit(FILTER_BITS)) + 1
+
+
+def _bit_set(rows: DataFrame, column: str) -> bytes:
+    """A bit set that holds every value of the column and, by chance, a few others."""
+    bits = rows.select(_bit(F.col(column)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    out = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for row in bits.collect():
+        out[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.tobytes()
+
+
+def _in_set(bits: bytes, at: np.ndarray) -> np.ndarray:
+    return (np.frombuffer(bits, np.uint8)[(at - 1) >> 3] >> ((at - 1) & 7) & 1).astype(bool)
+
+
 def near_duplicates(
     documents: DataFrame,
     doc_id: str = "doc_id",
@@ -105,8 +128,11 @@ def near_duplicates(
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     rows = saved(texts.mapInArrow(sketches, "doc_id long, n_shingles long, node long, buckets array<long>"), "document-sketches")
     known = rows.where("node is not null and doc_id is not null")
-    nodes = cut_lineage(known.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")))
-    links = _confirmed_links(texts, known, nodes, shingle_words, least_percent)
+    # One row per set, so that thousands of equal documents meet as one node.
+    nodes = known.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets"))
+    nodes = saved(nodes, "document-sets")
+    links = _confirmed_links(texts, nodes, shingle_words, least_percent)
+    nodes = nodes.select("node", "first_id")
     groups = connected_components(links).join(nodes, "node")
     groups = groups.join(groups.groupBy("root").agg(F.min("first_id").alias("least_id")), "root").select("node", "least_id")
     labels = nodes.join(groups, "node", "left").select("node", F.coalesce("least_id", "first_id").alias("component_id"))
@@ -118,59 +144,59 @@ def near_duplicates(
     )
 
 
-def _confirmed_links(texts: DataFrame, known: DataFrame, nodes: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """``(a, b)`` pairs of nodes that connect all similar sets sharing a bucket."""
-    # One row per set, so that thousands of equal documents meet as one node.
-    one_each = known.join(nodes.select("node", F.col("first_id").alias("doc_id")), ["node", "doc_id"], "left_semi")
-    members = one_each.select("node", F.col("n_shingles").alias("n"), F.explode("buckets").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = members.join(shared, "bucket")
-    # The member whose buckets are fullest is nearest to what a group has in common.
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``(bucket, node, n, weight)`` of every bucket with several sets; weight is the size of the set's buckets."""
+    shared = saved(nodes.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
+    bits = _bit_set(shared, "bucket")
+    positions = F.transform("buckets", _bit)
+
+    def unfold(batches):
+        for batch in batches:
+            sizes = np.diff(batch.column(2).offsets.to_numpy())
+            keep = _in_set(bits, batch.column(3).flatten().to_numpy())
+            owner = np.repeat(np.arange(len(batch)), sizes)[keep]
+            yield pa.record_batch([batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)), batch.column(2).flatten().filter(pa.array(keep))], ["node", "n", "bucket"])
+
+    members = nodes.select("node", "n", "buckets", positions).mapInArrow(unfold, "node long, n long, bucket long").join(shared, "bucket")
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = cut_lineage(members.drop("size").join(weight, "node"))
+    return saved(members.drop("size").join(weight, "node"), "bucket-members")
+
 
-    wanted = weight.join(nodes, "node").select(F.col("first_id").alias("doc_id")).distinct()
+def _whole_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
+    """``(node, shingles)`` of the sets that share a bucket, made anew from their first documents."""
+    bits = _bit_set(nodes.join(members.select("node").distinct(), "node", "left_semi"), "first_id")
 
-    def sets(batches):
+    def remake(batches):
         for batch in batches:
-            found = list(shingle_sets(batch.column(1), shingle_words))
-            ids = [_set_id(x) if len(x) else None for x in found]
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([signed(x) for x in found], pa.list_(pa.int64()))], ["node", "shingles"])
-
-    candidates = texts.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "node long, shingles array<long>")
-    whole = saved(candidates.where("node is not null").dropDuplicates(["node"]), "candidate-shingles")
-
-    links = tested = None
-    centres = 1
-    while not members.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
-        chosen = members.withColumn("rank", rank).where(F.col("rank") <= centres).select("bucket", F.col("node").alias("centre"), F.col("n").alias("centre_n"))
-        pairs = (
-            members.join(chosen, "bucket")
-            .where(F.col("node") != F.col("centre"))
-            .where(100 * F.least("n", "centre_n") >= least_percent * F.greatest("n", "centre_n"))
-            .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
-            .distinct()
-        )
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
+            batch = batch.filter(pa.array(_in_set(bits, batch.column(2).to_numpy())))
+            found = [x for x in shingle_sets(batch.column(1), shingle_words) if len(x)]
+            yield pa.record_batch([pa.array([_set_id(x) for x in found], pa.int64()), pa.array([signed(x) for x in found], pa.list_(pa.int64()))], ["node", "shingles"])
+
+    rows = texts.where("doc_id is not null").select("doc_id", "text", _bit(F.col("doc_id")))
+    return saved(rows.mapInArrow(remake, "node long, shingles array<long>"), "candidate-shingles")
+
+
+def _confirmed_links(texts: DataFrame, nodes: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """``(a, b)``: pairs of similar sets that connect all similar sets."""
+    members = _shared_buckets(nodes)
+    whole = _whole_sets(texts, nodes, members, shingle_words)
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
+    links, done = None, 0
+    for centres in CENTRES:
+        ranked = members.withColumn("rank", rank).where(F.col("rank") <= centres)
+        chosen = ranked.where(F.col("rank") > done).select("bucket", F.col("node").alias("centre"), F.col("n").alias("centre_n"))
+        open_members = members if links is None else members.join(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_anti")
+        near = open_members.join(chosen, "bucket").where("node <> centre").where(100 * F.least("n", "centre_n") >= least_percent * F.greatest("n", "centre_n"))
+        pairs = saved(near.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(), "candidate-pairs")
         common = F.size(F.array_intersect("x.shingles", "y.shingles"))
         total = F.size("x.shingles") + F.size("y.shingles")
-        confirmed = cut_lineage(
+        similar = (
             pairs.join(whole.alias("x"), F.col("a") == F.col("x.node"))
             .join(whole.alias("y"), F.col("b") == F.col("y.node"))
             .where(100 * common >= least_percent * (total - common))
             .select("a", "b")
         )
-        tested = pairs if tested is None else tested.union(pairs)
-        links = confirmed if links is None else links.union(confirmed)
-        roots = connected_components(links)
-        left = members.join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
-        left = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        open_buckets = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        members = cut_lineage(left.join(open_buckets, "bucket", "left_semi").select("node", "n", "bucket", "weight"))
-        centres *= 4
-    if links is None:
-        links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+        found = saved(similar, "confirmed-links")
+        links = found if links is None else links.union(found)
+        done = centres
     return links

@@ -26,7 +26,7 @@ SHARED_CLASSES = 64
 FIRST_SHARED = CLASSES - SHARED_CLASSES  # classes below it are single words
 CONTEXT = 4
 WIDTH = 16
-NOISE = 32
+NOISE = 64
 BATCH = 4096
 # Texts in the first fit on the driver, those with the smallest hashes.
 FIRST_TEXTS = 1_000
@@ -130,15 +130,15 @@ def _noise(vocabulary: Vocabulary) -> np.ndarray:
 class Trainer:
     """Noise-contrastive estimation with per-weight step sizes."""
 
-    def __init__(self, weights: Weights, vocabulary: Vocabulary, rate: float):
+    def __init__(self, weights: Weights, vocabulary: Vocabulary, rate: float, batch: int):
         self.weights = Weights(*(np.array(w) for w in weights))
         self.squares = [np.full(w.shape, 1e-2, np.float32) for w in weights]
-        self.noise, self.rate = _noise(vocabulary), rate
+        self.noise, self.rate, self.batch = _noise(vocabulary), rate, batch
         self.draw = np.random.default_rng(5)
 
     def learn(self, context: np.ndarray, target: np.ndarray) -> None:
-        for at in range(0, len(target), BATCH):
-            self._step(context[at : at + BATCH], target[at : at + BATCH])
+        for at in range(0, len(target), self.batch):
+            self._step(context[at : at + self.batch], target[at : at + self.batch])
 
     def _step(self, context: np.ndarray, target: np.ndarray) -> None:
         w = self.weights
@@ -172,7 +172,7 @@ def _summed(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 def fit(texts: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Weights:
     """Weights learned from all ``texts``; the first fit reads ``FIRST_TEXTS`` of them on the driver."""
-    first = Trainer(_new_weights(vocabulary), vocabulary, 0.02)
+    first = Trainer(_new_weights(vocabulary), vocabulary, 0.01, 512)
 
     def classify(batches):
         for batch in batches:
@@ -192,7 +192,7 @@ def fit(texts: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Weights
     start = first.weights
 
     def refine(batches):
-        trainer, seen = Trainer(start, vocabulary, 0.002), 0
+        trainer, seen = Trainer(start, vocabulary, 0.003, 1024), 0
         for batch in batches:
             for _, hashes, shared, index in _tokens(batch.column(0)):
                 classes = _lookup(vocabulary, hashes, shared)[1]

@@ -59,6 +59,7 @@ def play_time(text: str | Column) -> Column:
 
     laid_out = (
         (at(5) == "-") & (at(8) == "-") & (at(14) == ":") & (at(17) == ":")
+        & at(18).between("0", "9") & at(19).between("0", "9")
         & (
             ((n == 20) & (at(11) == "T") & (at(20) == "Z"))
             | ((n == 19) & at(11).isin("T", " "))

@@ -74,13 +74,13 @@ def track_details_lookup(spark, base_dir):
     out = feeds.track_details_lookup(
         _t(spark, base_dir, "track_searches"), _t(spark, base_dir, "catalog_tracks")
     )
-    return write_table_and_documents(out, output_path(spark, "track_details_lookup"))
+    return write_table_and_documents(out, output_path(spark, "track_details_lookup", source=base_dir))
 
 
 def catalog_title_index(spark, base_dir):
     """The title index, written as a Parquet table and read back."""
     index = feeds.catalog_title_index(_t(spark, base_dir, "catalog_tracks"))
-    path = output_path(spark, "catalog_title_index")
+    path = output_path(spark, "catalog_title_index", source=base_dir)
     write_table(index, path)
     return spark.read.parquet(path).select("title_key", "track_id", "tracks")
 
@@ -178,7 +178,7 @@ def account_overview(spark, base_dir):
         _t(spark, base_dir, "recent_plays"),
         _t(spark, base_dir, "playback_polls"),
     )
-    return write_table_and_documents(out, output_path(spark, "account_overview"))
+    return write_table_and_documents(out, output_path(spark, "account_overview", source=base_dir))
 
 
 def population_genre_counts(spark, base_dir):

@@ -20,6 +20,8 @@ from earshot.sources.tables import output_path, read_table
 
 # The instant the timeframe jobs measure back from.
 REPORT_AS_OF = "2026-07-01 00:00:00"
+# A skip in the report on short skips: plays under 30 seconds.
+SHORT_SKIP_MS = 30_000
 # Patterns of the artist-filter jobs.
 ARTIST_PATTERN = "^the "
 REPORT_ARTIST_PATTERN = "the"
@@ -203,6 +205,11 @@ def listening_report_all_timeframes(spark, base_dir):
     return reports.listening_report_all_timeframes(kept_plays(spark, base_dir), REPORT_AS_OF)
 
 
+def listening_report_short_skips(spark, base_dir):
+    """Lifetime report in which a skip is a play under 30 seconds, so skip lists differ from play lists."""
+    return reports.listening_report(kept_plays(spark, base_dir), skip_below_ms=SHORT_SKIP_MS)
+
+
 def artist_filtered_report(spark, base_dir):
     """Lifetime report restricted to artists matching 'the', any letter case."""
     return reports.filtered_report(kept_plays(spark, base_dir), artist=REPORT_ARTIST_PATTERN)
@@ -227,7 +234,7 @@ def build_clean_plays_table(spark, base_dir):
 
     Reports over a date range then read only the months they need.
     """
-    path = output_path(spark, "clean_plays")
+    path = output_path(spark, "clean_plays", source=base_dir)
     write_table(clean_plays_table(kept_plays(spark, base_dir)), path, partition_by=["month"])
     return spark.read.schema(CLEAN_PLAYS_SCHEMA).parquet(path)
 
@@ -245,9 +252,18 @@ def read_clean_plays(spark, table: str, since: str | None = None) -> DataFrame:
     return plays.where((F.col("month") >= F.trunc(start.cast("date"), "month")) & (F.col("ts") >= start))
 
 
+def timeframe_report_from_clean_plays(spark, base_dir):
+    """Six-month report per listener, read from the stored clean plays and not from the raw history."""
+    build_clean_plays_table(spark, base_dir)
+    cutoff = P.timeframe_cutoff("6_months", REPORT_AS_OF)
+    table = spark.read.schema(CLEAN_PLAYS_SCHEMA).parquet(output_path(spark, "clean_plays", source=base_dir))
+    recent = table.where((F.col("month") >= F.trunc(cutoff.cast("date"), "month")) & (F.col("ts") >= cutoff))
+    return reports.listening_report(recent, timeframe="6_months")
+
+
 def write_reports(spark, base_dir):
     """Writes one JSON document per lifetime report (nulls kept) and returns them."""
-    path = output_path(spark, "listening_reports")
+    path = output_path(spark, "listening_reports", source=base_dir)
     write_json_documents(reports.listening_report(kept_plays(spark, base_dir)), path)
     docs = read_json_documents(spark, path)
     return docs.select(

@@ -70,27 +70,28 @@ def union_histories(spark, base_dir):
 
 
 def _materialised_members(spark, base_dir):
-    return T.cut_lineage(members(spark, base_dir))
+    """Members unzipped and parsed once, without their texts."""
+    return T.cut_lineage(A.parse_members(members(spark, base_dir)).drop("body"))
 
 
-def _record_statuses(spark, status: DataFrame, name: str) -> None:
-    write_table(status, T.output_path(spark, f"{name}/status"))
+def _record_statuses(spark, base_dir: str, status: DataFrame, name: str) -> None:
+    write_table(status, T.output_path(spark, f"{name}/status", source=base_dir))
 
 
 def upload_listening_report(spark, base_dir):
     """Lifetime report per uploaded file; statuses and JSON documents are written."""
     arch = archives_table(spark, base_dir)
     mem = _materialised_members(spark, base_dir)
-    _record_statuses(spark, A.export_status(mem, arch), "upload_listening_report")
+    _record_statuses(spark, base_dir, A.export_status(mem, arch), "upload_listening_report")
     report = reports.listening_report(upload_plays(mem), by=UPLOAD_KEYS)
-    return write_table_and_documents(report, T.output_path(spark, "upload_listening_report"))
+    return write_table_and_documents(report, T.output_path(spark, "upload_listening_report", source=base_dir))
 
 
 def upload_listening_trend(spark, base_dir):
     """Minutes per month for each uploaded file; statuses are written."""
     arch = archives_table(spark, base_dir)
     mem = _materialised_members(spark, base_dir)
-    _record_statuses(spark, A.export_status(mem, arch), "upload_listening_trend")
+    _record_statuses(spark, base_dir, A.export_status(mem, arch), "upload_listening_trend")
     return habits.listening_trend(upload_plays(mem), by=UPLOAD_KEYS)
 
 
@@ -98,7 +99,7 @@ def upload_day_hour_heatmap(spark, base_dir):
     """Full weekday-by-hour grid for each uploaded file; statuses are written."""
     arch = archives_table(spark, base_dir)
     mem = _materialised_members(spark, base_dir)
-    _record_statuses(spark, A.export_status(mem, arch), "upload_day_hour_heatmap")
+    _record_statuses(spark, base_dir, A.export_status(mem, arch), "upload_day_hour_heatmap")
     return habits.complete_week_grid(upload_plays(mem), by=UPLOAD_KEYS)
 
 
@@ -127,7 +128,7 @@ def upload_filtered_report(spark, base_dir):
     out = filtered_upload_report(mem, arch, FORM_TIMEFRAME, FORM_AS_OF, FORM_ARTIST)
     return write_table_and_documents(
         out,
-        T.output_path(spark, "upload_filtered_report"),
+        T.output_path(spark, "upload_filtered_report", source=base_dir),
         documents=lambda table: table.where(F.col("status") == "ok"),
     )
 

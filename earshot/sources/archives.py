@@ -9,20 +9,24 @@ single record. The archives arrive as rows of a binary-file listing
   (``mapInPandas``; a ZIP cannot be split) and yields one row per ``.json``
   member, or one marker row for an archive that gives none. Members are
   read in memory, one archive at a time, never extracted to disk.
-- ``parse_history_json`` splits each member into records with ``from_json``
-  and types each field with the variant functions, all in the JVM.
+- ``parse_history_json`` parses each member strictly, as one JSON document, and
+  types each field of its records with the variant functions.
 - ``export_status`` gives every upload one status, the first that applies.
 """
 
 from __future__ import annotations
 
 import io
+import json
+import math
+import re
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,29 +115,58 @@ def read_export_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def _json_elements(body: Column) -> Column:
-    """Top-level records of a JSON text as raw JSON strings; null if invalid.
+_RECORD_FIELDS = tuple(f.name for f in HISTORY_RECORD.fields)
+
 
-    An array gives its elements, an object gives itself, any other valid JSON
-    value gives no records.
+def _record_text(record) -> str:
+    """A record as JSON text with its history fields only; other values become null.
+
+    Keeping few fields bounds what later steps carry, whatever else a record holds.
     """
-    first = F.regexp_extract(body, r"^\s*(.)", 1)
-    return (
-        F.when(first == "[", F.from_json(body, "array<string>"))
-        .when(
-            first == "{",
-            F.when(F.json_object_keys(body).isNotNull(), F.array(body)),
-        )
-        .when(F.try_parse_json(body).isNotNull(), F.array().cast("array<string>"))
-    )
+    if not isinstance(record, dict):
+        return "null"
+    kept = {k: record[k] for k in _RECORD_FIELDS if isinstance(record.get(k), (str, int, float))}
+    finite = {k: v for k, v in kept.items() if not isinstance(v, float) or math.isfinite(v)}
+    return json.dumps(finite)
+
+
+def _not_json(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def json_records(body: str | None) -> list[str] | None:
+    """Top-level records of a JSON text, each as text; null if the text is not one valid document.
+
+    An array gives its elements, an object itself, any other value no records.
+    Where a record repeats a key, the last value counts.
+    """
+    if body is None:
+        return None
+    try:
+        document = json.loads(body, parse_constant=_not_json)
+    except (ValueError, RecursionError):
+        return None
+    records = document if isinstance(document, list) else [document] if isinstance(document, dict) else []
+    return [_record_text(r) for r in records]
+
+
+def _json_elements(body: Column) -> Column:
+    @F.arrow_udf("array<string>")
+    def split(bodies: pa.Array) -> pa.Array:
+        return pa.array([json_records(b.as_py()) for b in bodies], pa.list_(pa.string()))
+
+    return split(body)
 
 
 def parse_members(members: DataFrame) -> DataFrame:
     """Adds ``elements`` (records as JSON text) and ``valid`` to member rows.
 
     ``valid`` is false for marker rows and for members that are not valid
-    UTF-8 JSON.
+    UTF-8 JSON. Rows that have both columns already are returned as they are,
+    so members that several steps read can be parsed once and materialised.
     """
+    if "elements" in members.columns:
+        return members
     return members.withColumn(
         "elements", F.when(F.col("body").isNotNull(), _json_elements(F.col("body")))
     ).withColumn("valid", F.col("error").isNull() & F.col("elements").isNotNull())
@@ -294,6 +327,42 @@ def _without_file_scheme(path: str | Column) -> Column:
     return F.regexp_replace(col, r"^file:/+", "/")
 
 
+def _open_tree(root: str):
+    """The file system that holds ``root``, and the path in it."""
+    from pyarrow import fs
+
+    local = re.sub(r"^file:/+", "/", root)
+    if local.startswith("/"):
+        return fs.LocalFileSystem(), local.rstrip("/")
+    system, path = fs.FileSystem.from_uri(root)
+    return system, path.rstrip("/")
+
+
+def _entries(root: str) -> list[str]:
+    """Names right below ``root``."""
+    from pyarrow import fs
+
+    system, path = _open_tree(root)
+    return [f.base_name for f in system.get_file_info(fs.FileSelector(path, allow_not_found=True))]
+
+
+def _json_files(root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        system, path = _open_tree(root)
+        for pdf in batches:
+            for entry in pdf["entry"]:
+                top = system.get_file_info(f"{path}/{entry}")
+                below = [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path, recursive=True))
+                for info in below:
+                    if info.is_file and info.path.endswith(".json"):
+                        with system.open_input_stream(info.path) as f:
+                            yield pd.DataFrame({"path": [root.rstrip("/") + info.path[len(path) :]], "content": [f.read()]})
+
+    return run
+
+
 def read_export_dir(spark, root: str, export_depth: int = 1) -> DataFrame:
     """Records of every ``.json`` file under an unpacked tree of exports.
 
@@ -301,17 +370,13 @@ def read_export_dir(spark, root: str, export_depth: int = 1) -> DataFrame:
     its export; the last of them is the listener id. Returns ``(file,
     user_id, position, ts, ms_played, track, artist)`` where ``file`` is the
     path below ``root``; files that are not valid UTF-8 JSON give no rows.
-    Files are read as binary, so an invalid encoding is detected rather than
-    replaced. Spark's file listing skips names starting with ``_`` or ``.``.
+    Executors list and open the files themselves, since Spark's own listing
+    skips names that start with ``_`` or ``.``.
     """
     root_n = F.regexp_replace(_without_file_scheme(root.rstrip("/")), r"/+$", "")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-        .load(root)
-        .select("path", "content")
-    )
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    files = spark.createDataFrame([(x,) for x in _entries(root)], "entry string")
+    files = files.repartition(max(1, min(1000, files.count())), "entry").mapInPandas(_json_files(root), "path string, content binary")
     full = _without_file_scheme(F.col("path"))
     rel = F.substring(full, F.length(root_n) + 2, 1 << 30)
     parts = F.split(rel, "/")

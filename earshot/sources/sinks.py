@@ -40,9 +40,12 @@ def write_reports(df: DataFrame, path: str, fmt: str = "json") -> None:
 def write_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> None:
-    """Writes a Parquet table; with ``partition_by``, rows are grouped per value
-    inside each task so every task keeps one file open at a time."""
-    writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+    """Writes a Parquet table; with ``partition_by``, about one file per value.
+
+    Rows are first dealt to tasks by value. Adaptive execution splits large values
+    and merges small ones, and each task keeps one file open at a time.
+    """
+    writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by) if partition_by else df
     writer = writer_df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -56,9 +57,15 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/") if root else checkpoint_root(spark) + "/earshot-output"
 
 
-def output_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
-    """Location of a named job output; ``fresh`` adds a folder unique to this run."""
+def output_path(spark: SparkSession, name: str, fresh: bool = False, source: str | None = None) -> str:
+    """Location of a named job output.
+
+    ``source``, the folder of the input tables, gives each input an output of
+    its own; ``fresh`` adds a folder unique to this run.
+    """
     path = f"{output_root(spark)}/{name}"
+    if source is not None:
+        path += "/input-" + hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
     return f"{path}/run-{uuid.uuid4().hex}" if fresh else path
 
 

@@ -23,11 +23,15 @@ def test_tree_records(spark):
         {"ms_played": "20000"},
     ]))
     _write(f"{root}/up/7/sub/b.json", json.dumps({"ts": "2024-02-01", "ms_played": 1.5}))
+    _write(f"{root}/up/7/_more/.c.json", '{"ts": "x", "ts": "2024-03-01"}')
+    _write(f"{root}/up/8/two.json", '[{"ts": "a"}][{"ts": "b"}]')
+    _write(f"{root}/up/8/quotes.json", "[{'ts': 'a'}]")
     _write(f"{root}/up/8/bad.json", '[{"ts": ')
     _write(f"{root}/up/8/x.JSON", "[]")
     _write(f"{root}/up/9/latin.json", b'[{"ts": "caf\xe9"}]')
     rows = sorted(tuple(r) for r in read_export_dir(spark, root, export_depth=2).collect())
     assert rows == [
+        ("up/7/_more/.c.json", 7, 0, "2024-03-01", None, None, None),
         ("up/7/a.json", 7, 0, "2024-01-01T10:00:00Z", 20000.0, "T", "A"),
         ("up/7/a.json", 7, 1, None, None, None, None),
         ("up/7/sub/b.json", 7, 0, "2024-02-01", 1.5, None, None),

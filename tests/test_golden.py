@@ -138,6 +138,9 @@ def test_time_text_shapes(spark):
         "2023-02-30T10:00:00Z": None,
         "03/04/2024 10:00": None,
         "2024-03-01T24:00:00Z": None,
+        "2024-03-01T10:00:5Z": None,
+        "2024-03-01 10:00:5 ": None,
+        "2024-03-01T10:00:5.Z": None,
         "2024": None,
         "2024-3-1": None,
         "2024-+3-01T10:00:00Z": None,

@@ -115,10 +115,36 @@ def test_clean_table_reads_only_the_months_it_needs(spark):
     jobs.build_clean_plays_table(spark, base)
     from earshot.sources.tables import output_path
 
-    table = output_path(spark, "clean_plays")
+    table = output_path(spark, "clean_plays", source=base)
     since = "2025-06-15 00:00:00"
     got = jobs.read_clean_plays(spark, table, since)
     text = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in text
     expected = jobs.kept_plays(spark, base).where(F.col("ts") >= F.lit(since).cast("timestamp_ntz"))
     assert got.count() == expected.count()
+
+
+def test_report_from_stored_plays_equals_report_from_history(spark):
+    base = table_set("sf0.01")
+    got = jobs.timeframe_report_from_clean_plays(spark, base)
+    whole = jobs.listening_report_all_timeframes(spark, base).where("timeframe = '6_months'")
+    columns = [c for c in got.columns if c not in ("timeframe", "artist_filter")]
+    rows = lambda df: sorted((tuple(r) for r in df.select(columns).collect()), key=repr)
+    assert rows(got) == rows(whole)
+
+
+def test_short_skips_rank_apart_from_plays(spark, tmp_path):
+    """Made-up plays: the title played most is never skipped within 30 seconds."""
+    plays = [(1, "2024-01-01", 200_000, "Often", "A")] * 6 + [(1, "2024-01-01", ms, "Skipped", "A") for ms in (29_999, 20_000, 30_000)]
+    names = "user_id long, ts string, ms_played long, master_metadata_track_name string, master_metadata_album_artist_name string"
+    spark.createDataFrame(plays, names).write.parquet(str(tmp_path / "play_history.parquet"))
+    row = jobs.listening_report_short_skips(spark, str(tmp_path)).first()
+    assert [(x.label, x["count"]) for x in row.most_skipped] == [("Skipped", 2)]
+    assert row.top_10_songs[0].label == "Often"
+
+
+def test_stored_months_are_few_files_and_inputs_stay_apart(spark):
+    small, odd = (jobs.build_clean_plays_table(spark, table_set(s)) for s in ("sf0.01", "odd"))
+    assert small.count() == jobs.kept_plays(spark, table_set("sf0.01")).count()
+    for table in (small, odd):
+        assert len(table.inputFiles()) <= 2 * table.select("month").distinct().count()

@@ -19,7 +19,9 @@ import pyarrow as pa
 REMEMBERED_PIECES = 1_000_000
 BATCH_CHARACTERS = 1 << 21
 _CUT = re.compile(r"(?= \S)")
-_ODD_SPACE = re.compile(r" (?!\S)")
+# Runs of spaces or of punctuation, which are tokens together. Elsewhere texts are
+# also cut around line ends and before commas and full stops, so fewer pieces differ.
+_RUNS = re.compile(r"[\s_][\s.,]|[^\w\s][.,]|[.,](?:[^\w\s]|_)|\0")
 
 
 class PieceEncoder:
@@ -53,15 +55,13 @@ class PieceEncoder:
         pieces: list[str] = []
         ends = [0]
         for text in texts:
-            if _ODD_SPACE.search(text):
+            if _RUNS.search(text):
                 pieces += _CUT.split(text)
             else:
-                first, *rest = text.split(" ")
-                pieces.append(first)
-                pieces += [" " + x for x in rest]
+                pieces += text.replace(" ", "\0 ").replace("\n", "\0\n\0").replace(",", "\0,").replace(".", "\0.").split("\0")
             ends.append(len(pieces))
         distinct = set(pieces)
-        new = [x for x in distinct if x not in self.known]
+        new = list(distinct.difference(self.known))
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self._forget()
             new = list(distinct)

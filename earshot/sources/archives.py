@@ -41,6 +41,8 @@ NO_JSON_MEMBER = "no_json_member"
 NOT_UTF8 = "not_utf8"
 
 _CHUNK = 1 << 20
+# Most tasks that list and read the folders of an unpacked tree.
+MAX_LISTING_TASKS = 1000
 ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError)
 
 
@@ -322,12 +324,7 @@ def record_artist(record: str = "record") -> Column:
     return field(record, "master_metadata_album_artist_name", "string")
 
 
-def _without_file_scheme(path: str | Column) -> Column:
-    col = F.lit(path) if isinstance(path, str) else path
-    return F.regexp_replace(col, r"^file:/+", "/")
-
-
-def _open_tree(root: str):
+def open_tree(root: str):
     """The file system that holds ``root``, and the path in it."""
     from pyarrow import fs
 
@@ -338,54 +335,67 @@ def _open_tree(root: str):
     return system, path.rstrip("/")
 
 
-def _entries(root: str) -> list[str]:
-    """Names right below ``root``."""
+def _entries(root: str, folder: str) -> list[str]:
+    """What lies right below a folder of the tree, or the file itself, as paths below ``root``."""
     from pyarrow import fs
 
-    system, path = _open_tree(root)
-    return [f.base_name for f in system.get_file_info(fs.FileSelector(path, allow_not_found=True))]
+    system, base = open_tree(root)
+    path = f"{base}/{folder}".rstrip("/")
+    if system.get_file_info(path).is_file:
+        return [folder]
+    return [f.path[len(base) + 1 :] for f in system.get_file_info(fs.FileSelector(path, allow_not_found=True))]
+
+
+def export_folders(spark, root: str, depth: int = 1) -> DataFrame:
+    """``(export)``: the folders ``depth`` levels below ``root``, and files that lie higher."""
+
+    def below(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for folder in pdf["export"]:
+                yield pd.DataFrame({"export": pd.Series(_entries(root, folder), dtype=object)})
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    found = spark.createDataFrame([(x,) for x in _entries(root, "")], "export string")
+    for _ in range(depth - 1):
+        found = found.mapInPandas(below, "export string")
+    return found
 
 
 def _json_files(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        system, path = _open_tree(root)
+        system, base = open_tree(root)
         for pdf in batches:
-            for entry in pdf["entry"]:
-                top = system.get_file_info(f"{path}/{entry}")
-                below = [top] if top.is_file else system.get_file_info(fs.FileSelector(top.path, recursive=True))
-                for info in below:
+            for export in pdf["export"]:
+                top = system.get_file_info(f"{base}/{export}")
+                selector = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
+                for info in [top] if top.is_file else system.get_file_info(selector):
                     if info.is_file and info.path.endswith(".json"):
                         with system.open_input_stream(info.path) as f:
-                            yield pd.DataFrame({"path": [root.rstrip("/") + info.path[len(path) :]], "content": [f.read()]})
+                            yield pd.DataFrame({"export": [export], "path": [info.path[len(base) + 1 :]], "content": [f.read()]})
 
     return run
 
 
-def read_export_dir(spark, root: str, export_depth: int = 1) -> DataFrame:
+def read_export_dir(spark, root: str, exports: DataFrame | None = None) -> DataFrame:
     """Records of every ``.json`` file under an unpacked tree of exports.
 
-    The first ``export_depth`` folders of a file's path below ``root`` name
-    its export; the last of them is the listener id. Returns ``(file,
-    user_id, position, ts, ms_played, track, artist)`` where ``file`` is the
-    path below ``root``; files that are not valid UTF-8 JSON give no rows.
-    Executors list and open the files themselves, since Spark's own listing
-    skips names that start with ``_`` or ``.``.
+    ``exports(export)`` names the folders, at any depth below ``root``, that hold
+    one export each; by default those right below it. A folder's own name is the
+    listener id. Returns ``(file, user_id, position, ts, ms_played, track,
+    artist)`` where ``file`` is the path below ``root``; files that are not valid
+    UTF-8 JSON give no rows. Executors list and open the files themselves, since
+    Spark's own listing skips names that start with ``_`` or ``.``.
     """
-    root_n = F.regexp_replace(_without_file_scheme(root.rstrip("/")), r"/+$", "")
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.createDataFrame([(x,) for x in _entries(root)], "entry string")
-    files = files.repartition(max(1, min(1000, files.count())), "entry").mapInPandas(_json_files(root), "path string, content binary")
-    full = _without_file_scheme(F.col("path"))
-    rel = F.substring(full, F.length(root_n) + 2, 1 << 30)
-    parts = F.split(rel, "/")
-    folder = F.array_join(F.slice(parts, 1, export_depth), "/")
+    folders = export_folders(spark, root) if exports is None else exports.select("export").distinct()
+    tasks = max(1, min(MAX_LISTING_TASKS, folders.count()))
+    files = folders.repartition(tasks, "export").mapInPandas(_json_files(root), "export string, path string, content binary")
     text = F.col("content").cast("string")
     members = files.select(
-        rel.alias("path"),
-        stem_id(F.element_at(F.slice(parts, 1, export_depth), -1)).alias("user_id"),
-        folder.alias("export"),
+        "path",
+        stem_id("export").alias("user_id"),
         F.when(F.is_valid_utf8(text), text).alias("body"),
         F.when(~F.is_valid_utf8(text), F.lit(NOT_UTF8)).alias("error"),
     ).withColumn("member", F.col("path"))

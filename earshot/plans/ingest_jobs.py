@@ -15,12 +15,12 @@ that already have one.
 
 ``upsert_latest_exports`` keeps one history table in which each listener's
 rows are those of their newest usable upload (latest ``modification_time``,
-ties to the larger path). The table is stored in ``user_bucket`` partitions;
-a batch rewrites only the buckets of listeners whose newest upload changed.
-The winners are kept as a log of improvements; since a listener's winner only
-ever moves forward, the current winner is the maximum in the log, excluding
-the batch being replayed. The result does not depend on the order or batching
-in which files arrive.
+ties to the larger path). A batch only appends: first the records of uploads
+that are newer than what their listener had, then one log row for each such
+listener. Readers take each listener's newest log row and the records it names,
+so they never see half a batch, and the result does not depend on the order
+or batching in which files arrive. ``compact_latest_history`` copies the current
+records to a table without the replaced ones.
 """
 
 from __future__ import annotations
@@ -51,7 +51,6 @@ PLAYS_SCHEMA = T.StructType(
     ]
 )
 PLAY_COLUMNS = [f.name for f in PLAYS_SCHEMA.fields]
-DEFAULT_BUCKETS = 64
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -128,27 +127,21 @@ def ingest_exports(
     return writer.start()
 
 
-def ingest_exports_to_table(spark, base_dir):
-    """Lands every record of every usable upload once; returns the plays table."""
-    run = output_path(spark, "ingest_exports_to_table", fresh=True)
+def ingest_exports_to_table(spark, base_dir, run_dir=None):
+    """Lands every record of every usable upload once; returns the plays table.
+
+    A later call with the same ``run_dir`` loads only uploads that arrived since.
+    """
+    run = run_dir or output_path(spark, "ingest_exports_to_table", fresh=True)
     uploads = stream_table(spark, base_dir, "export_archives")
     run_to_end(ingest_exports(spark, uploads, f"{run}/table", f"{run}/checkpoint"))
     return read_ingested(spark, f"{run}/table")
 
 
-def user_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-
-
 def upsert_batch(
-    spark: SparkSession,
-    uploads: DataFrame,
-    table_dir: str,
-    loader: str,
-    batch_id: int,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, uploads: DataFrame, table_dir: str, loader: str, batch_id: int
 ) -> None:
-    """Merges one batch of uploads into the latest-upload history table."""
+    """Appends one batch of uploads to the latest-upload history table."""
     members = cut_lineage(A.read_export_archives(uploads))
     A.export_status(members, uploads).write.mode("overwrite").parquet(
         _batch_folder("status", table_dir, loader, batch_id)
@@ -158,45 +151,42 @@ def upsert_batch(
         records.select("user_id", "path").distinct()
         .join(uploads.select("path", "modification_time"), "path")
     )
-    best_new = files.groupBy("user_id").agg(
-        F.max(F.struct("modification_time", "path")).alias("best")
-    )
+    newest = files.groupBy("user_id").agg(F.max(F.struct("modification_time", "path")).alias("best"))
     log = _other_batches(_read_or_none(spark, f"{table_dir}/winners"), loader, batch_id)
     if log is not None:
-        current = log.groupBy("user_id").agg(F.max("best").alias("held"))
-        best_new = best_new.join(current, "user_id", "left")
-        changed = best_new.where(F.col("held").isNull() | (F.col("best") > F.col("held")))
-    else:
-        changed = best_new
-    changed = cut_lineage(changed.select("user_id", "best"))
-    # Bucket ids are bounded by the bucket count, so collecting them is safe.
-    touched = [r[0] for r in changed.select(user_bucket(buckets)).distinct().collect()]
-    if touched:
-        new_rows = records.join(
-            changed.select("user_id", F.col("best.path").alias("path")), ["user_id", "path"], "left_semi"
-        ).withColumn("user_bucket", user_bucket(buckets))
-        kept = new_rows
-        existing = _read_or_none(spark, f"{table_dir}/data")
-        if existing is not None:
-            old = existing.where(F.col("user_bucket").isin(touched)).join(
-                changed.select("user_id"), "user_id", "left_anti"
-            )
-            kept = new_rows.unionByName(old.select(*new_rows.columns))
-        rewritten = cut_lineage(kept)
-        (
-            rewritten.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("user_bucket")
-            .parquet(f"{table_dir}/data")
-        )
+        held = log.groupBy("user_id").agg(F.max("best").alias("held"))
+        newest = newest.join(held, "user_id", "left").where("held is null or best > held")
+    changed = cut_lineage(newest.select("user_id", "best"))
+    chosen = changed.select("user_id", F.col("best.path").alias("path"))
+    records.join(chosen, ["user_id", "path"], "left_semi").write.mode("overwrite").parquet(
+        _batch_folder("data", table_dir, loader, batch_id)
+    )
     changed.write.mode("overwrite").parquet(_batch_folder("winners", table_dir, loader, batch_id))
 
 
 def read_latest_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each listener's records from their newest usable upload."""
     data = _read_or_none(spark, f"{table_dir}/data")
-    if data is None:
+    log = _read_or_none(spark, f"{table_dir}/winners")
+    if data is None or log is None:
         return spark.createDataFrame([], PLAYS_SCHEMA)
-    return data.select(*PLAY_COLUMNS)
+    newest = log.groupBy("user_id").agg(F.max(F.struct("best", "loader", "batch_id")).alias("newest"))
+    keys = ["user_id", "path", "loader", "batch_id"]
+    current = newest.select("user_id", "newest.best.path", "newest.loader", "newest.batch_id")
+    return data.join(current, keys, "left_semi").select(*PLAY_COLUMNS)
+
+
+def compact_latest_history(spark: SparkSession, table_dir: str, new_table_dir: str) -> None:
+    """Copies the current records and their log to a new table folder, without replaced ones.
+
+    A loader with a checkpoint of its own then goes on in the new folder.
+    """
+    log = _read_or_none(spark, f"{table_dir}/winners")
+    if log is None:
+        return
+    read_latest_history(spark, table_dir).write.parquet(_batch_folder("data", new_table_dir, "compacted", 0))
+    newest = log.groupBy("user_id").agg(F.max("best").alias("best"))
+    newest.write.parquet(_batch_folder("winners", new_table_dir, "compacted", 0))
 
 
 def upsert_latest_exports(
@@ -204,13 +194,12 @@ def upsert_latest_exports(
     uploads_stream: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    buckets: int = DEFAULT_BUCKETS,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Starts the merging loader; ``availableNow`` unless a processing time is given."""
     loader = loader_id(checkpoint_dir)
     writer = uploads_stream.writeStream.foreachBatch(
-        lambda df, batch_id: upsert_batch(spark, df, table_dir, loader, batch_id, buckets)
+        lambda df, batch_id: upsert_batch(spark, df, table_dir, loader, batch_id)
     ).option("checkpointLocation", checkpoint_dir)
     writer = (
         writer.trigger(processingTime=processing_time)
@@ -220,9 +209,12 @@ def upsert_latest_exports(
     return writer.start()
 
 
-def history_upsert_latest_export(spark, base_dir):
-    """Keeps each listener's newest usable upload as their history; returns the table."""
-    run = output_path(spark, "history_upsert_latest_export", fresh=True)
+def history_upsert_latest_export(spark, base_dir, run_dir=None):
+    """Keeps each listener's newest usable upload as their history; returns the table.
+
+    A later call with the same ``run_dir`` merges only uploads that arrived since.
+    """
+    run = run_dir or output_path(spark, "history_upsert_latest_export", fresh=True)
     uploads = stream_table(spark, base_dir, "export_archives")
     run_to_end(upsert_latest_exports(spark, uploads, f"{run}/table", f"{run}/checkpoint"))
     return read_latest_history(spark, f"{run}/table")

@@ -10,7 +10,8 @@ restart from the checkpoint resumes exactly where the last committed batch
 ended. The cost of a micro-batch is proportional to the keys it changed, not
 to all keys. ``compact_changes`` writes the current rows as a snapshot beside
 the changelog, after which readers start from the snapshot and read only the
-newer batches.
+newer batches; a stream given its keys does so by itself every
+``COMPACT_EVERY`` batches.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.sources.tables import table_path
 
+# Micro-batches between two snapshots of a running stream.
+COMPACT_EVERY = 100
+
 
 def stream_table(
     spark: SparkSession,
@@ -70,11 +74,20 @@ def write_changes(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_keys: Sequence[str] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Starts the aggregate in update mode, appending each batch's changes."""
+    """Starts the aggregate in update mode, appending each batch's changes.
+
+    With ``compact_keys``, the aggregate's keys, every ``compact_every``-th
+    batch also writes a snapshot.
+    """
+    schema = aggregate.schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
+        if compact_keys and (batch_id + 1) % compact_every == 0:
+            compact_changes(batch.sparkSession, changes_path, compact_keys, schema)
 
     writer = (
         aggregate.writeStream.outputMode("update")

@@ -133,3 +133,15 @@ def test_compacted_snapshot_gives_the_same_rows(spark):
     compact_changes(spark, changes_path, ["user_id"], schema)
     current = current_rows(spark, changes_path, ["user_id"], schema)
     same(running.totals_result(current), summary.listening_totals(P.clean_plays(raw)))
+
+
+def test_stream_writes_snapshots_by_itself(spark, tmp_path):
+    raw = spark.read.parquet(os.path.join(table_set("odd"), "play_history.parquet"))
+    landing, changes_path = str(tmp_path / "landing"), str(tmp_path / "changes")
+    for part in _split(raw, 3):
+        part.write.mode("append").parquet(landing)
+    agg = running.totals_changes(stream_folder(spark, landing, raw.schema, max_files_per_trigger=1))
+    run_to_end(write_changes(agg, changes_path, str(tmp_path / "checkpoint"), compact_keys=["user_id"], compact_every=2))
+    assert "upto=1" in os.listdir(changes_path + "_snapshots")
+    current = current_rows(spark, changes_path, ["user_id"], agg.schema)
+    same(running.totals_result(current), summary.listening_totals(P.clean_plays(raw)))

@@ -12,6 +12,7 @@ import io
 import json
 import math
 import os
+import pathlib
 import re
 import tempfile
 import zipfile
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 from earshot.plans import ingest_jobs, upload_jobs
 from earshot.plans.history_sql import parse_ts_sql, report_sql
 from earshot.sources import archives as A
+from earshot.sources.sinks import read_json_documents
+from earshot.sources.tables import output_path
 from tests.conftest import assert_same_rows, spark_rows, table_set
 
 LISTING = T.StructType(
@@ -217,6 +220,24 @@ def test_upload_listening_report(spark, archives):
     assert_same_rows(got, _records_view(records), sql)
 
 
+@pytest.mark.parametrize("name", ["upload_listening_report", "upload_listening_trend", "upload_day_hour_heatmap"])
+def test_upload_jobs_write_a_status_for_every_file(spark, tmp_path, name):
+    rows = built_archives()
+    listing_df(spark, rows).write.parquet(str(tmp_path / "export_archives.parquet"))
+    result = getattr(upload_jobs, name)(spark, str(tmp_path))
+    statuses, _ = python_reading(rows)
+    status = spark.read.parquet(output_path(spark, f"{name}/status", source=str(tmp_path)))
+    written = {r.path: (r.user_id, r.status) for r in status.collect()}
+    assert written == statuses
+    paths = {r.path for r in result.select("path").distinct().collect()}
+    assert paths == {p for p, (_, status) in statuses.items() if status == "ok"}
+    if name == "upload_listening_report":
+        path = output_path(spark, name, source=str(tmp_path))
+        documents = [json.loads(r.document) for r in read_json_documents(spark, f"{path}/documents").collect()]
+        assert {d["path"] for d in documents} == paths and len(documents) == len(paths)
+        assert all(set(d) == set(result.columns) for d in documents)
+
+
 def test_ingest_rerun_and_restart_load_once(spark):
     rows = built_archives()
     work = tempfile.mkdtemp(prefix="ingest-")
@@ -259,20 +280,56 @@ def test_upsert_keeps_newest_usable_upload_in_any_order(spark):
             if i % 2:
                 src = spark.readStream.schema(LISTING).option("maxFilesPerTrigger", 1).parquet(landing)
                 ingest_jobs.run_to_end(
-                    ingest_jobs.upsert_latest_exports(spark, src, table, os.path.join(work, "ck"), buckets=4)
+                    ingest_jobs.upsert_latest_exports(spark, src, table, os.path.join(work, "ck"))
                 )
         got = ingest_jobs.read_latest_history(spark, table)
         assert {(r.path, r.position) for r in got.collect()} == expected
         # Re-running the same files changes nothing.
         src = spark.readStream.schema(LISTING).parquet(landing)
         ingest_jobs.run_to_end(
-            ingest_jobs.upsert_latest_exports(spark, src, table, os.path.join(work, "ck-again"), buckets=4)
+            ingest_jobs.upsert_latest_exports(spark, src, table, os.path.join(work, "ck-again"))
         )
         _, rows = spark_rows(ingest_jobs.read_latest_history(spark, table))
         assert {(r[0], r[3]) for r in rows} == expected
         assert len(rows) == len(expected)
 
 
+def test_a_batch_leaves_earlier_files_alone(spark):
+    # Made-up uploads: the second replaces the first listener's history.
+    made_up = [("a/7.zip", datetime(2026, 1, 1), _zip([("x.json", "[{}, {}]")])), ("b/7.zip", datetime(2026, 2, 1), _zip([("x.json", "{}")]))]
+    table = tempfile.mkdtemp(prefix="upsert-")
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in pathlib.Path(table).rglob("*.parquet")}
+
+    ingest_jobs.upsert_batch(spark, listing_df(spark, made_up[:1]), table, "x", 0)
+    before = files()
+    ingest_jobs.upsert_batch(spark, listing_df(spark, made_up[1:]), table, "x", 1)
+    assert before.items() <= files().items()
+    compacted = tempfile.mkdtemp(prefix="upsert-")
+    ingest_jobs.compact_latest_history(spark, table, compacted)
+    ingest_jobs.upsert_batch(spark, listing_df(spark, made_up), compacted, "y", 0)
+    for folder in (table, compacted):
+        assert [r.path for r in ingest_jobs.read_latest_history(spark, folder).collect()] == ["b/7.zip"]
+
+
+@pytest.mark.parametrize("job", ["ingest_exports_to_table", "history_upsert_latest_export"])
+def test_loader_jobs_go_on_in_their_folder(spark, job, tmp_path):
+    rows = built_archives()
+    tables = tmp_path / "tables"
+    landing = str(tables / "export_archives.parquet")
+    run = getattr(ingest_jobs, job)
+    listing_df(spark, rows[:5]).write.parquet(landing)
+    run(spark, str(tables), str(tmp_path / "run"))
+    listing_df(spark, rows[5:]).write.mode("append").parquet(landing)
+    run(spark, str(tables), str(tmp_path / "run"))
+    again = spark_rows(run(spark, str(tables), str(tmp_path / "run")))
+    at_once = spark_rows(run(spark, str(tables)))
+    assert sorted(again[1], key=repr) == sorted(at_once[1], key=repr) != []
+    batches = spark.read.parquet(str(tmp_path / "run" / "table" / "status"))
+    assert batches.count() == len(rows)
+
+
 def python_member_records(rows, fields):
     """Records of every valid member of every readable ZIP, with the given typed fields."""
     out = []

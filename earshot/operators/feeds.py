@@ -96,6 +96,44 @@ def top_genres(
     return ranked.select(*by, "rank", "genre", "count")
 
 
+def top_item_profile(
+    top_items: DataFrame, time_range: str = "medium_term", items: int = TOP_ITEMS_LIMIT, genres: int = GENRES_K
+) -> DataFrame:
+    """``(user_id, top_tracks, top_artists, top_genres)`` of every listener, in one pass.
+
+    The lists are those of ``top_item_names`` and ``top_genres``. A listener
+    without items in the range has empty ones.
+    """
+    shown = (F.col("time_range") == time_range) & F.col("rank").between(1, items)
+    # Rows that no list shows only tell that the listener exists.
+    rows = top_items.select("user_id", *[F.when(shown, F.col(c)).alias(c) for c in ("kind", "rank", "name", "genres")])
+    rows = by_listener(rows).dropDuplicates(["user_id", "kind", "rank"])
+
+    def ranked(kind):
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("rank", "name", "genres"))))
+
+    lists = rows.groupBy("user_id").agg(ranked("track").alias("tracks"), ranked("artist").alias("artists"))
+    lists = lists.withColumn(
+        "named", F.filter(F.flatten(F.filter(F.col("artists")["genres"], lambda g: g.isNotNull())), lambda g: g.isNotNull())
+    )
+    # array_distinct keeps the order of first sight, which settles ties.
+    counted = F.transform(
+        F.array_distinct("named"),
+        lambda genre, seen: F.struct(
+            (-F.size(F.filter("named", lambda g: g == genre))).alias("order"), seen.alias("seen"), genre.alias("genre")
+        ),
+    )
+    return lists.select(
+        "user_id",
+        F.col("tracks")["name"].alias("top_tracks"),
+        F.col("artists")["name"].alias("top_artists"),
+        F.transform(
+            F.slice(F.sort_array(counted), 1, genres),
+            lambda g: F.struct(g["genre"].alias("genre"), (-g["order"]).cast("long").alias("count")),
+        ).alias("top_genres"),
+    )
+
+
 def track_label(track: str = "track") -> Column:
     """``"<title> by <first artist>"``; null when either part is missing."""
     first = F.get(F.col(f"{track}.artists"), 0)

@@ -3,7 +3,7 @@
 A listener's polls are ordered by ``(polled_at, poll_seq, poll_id)``. The
 latest-per-listener operators are one ``max_by`` aggregate each: repeated
 deliveries and late rows cannot change a maximum, so the same expression is
-exact in batch and as a streaming aggregate, with no sort and no dedupe.
+exact in batch and as a streaming aggregate, with no dedupe.
 A failed poll gets a null ordering key in the "last successful" maximum, so
 it never replaces a successful snapshot.
 """

@@ -207,11 +207,12 @@ def top_leaderboard(
     )
 
 
-# Sketch size per label group and the number of groups. A label's estimate is
-# exact while its group's distinct labels fit in the sketch; beyond that it is
-# off by at most about 3.5 * (plays in its group) / APPROX_ITEMS_TRACKED.
+# Sketch size per label group, and the number of groups; more than 128 groups
+# would make map tasks fall back to sorting raw plays.
 APPROX_ITEMS_TRACKED = 10_000
-APPROX_GROUPS = 256
+APPROX_GROUPS = 64
+# Labels that each group proposes for every place in the ranking.
+CANDIDATES_PER_PLACE = 5
 
 
 def approx_top_labels(
@@ -221,24 +222,24 @@ def approx_top_labels(
     items_tracked: int = APPROX_ITEMS_TRACKED,
     groups: int = APPROX_GROUPS,
 ) -> DataFrame:
-    """Approximate top ``k`` labels over all plays, with estimated counts.
+    """Top ``k`` labels over all plays: candidates from sketches, then their counts.
 
     Labels are split into ``groups`` by a hash, so groups never share a label;
     each group keeps a mergeable frequent-items sketch (``approx_top_k``)
-    built partially in every task and merged in its own reduce task, and the
-    answer is the top ``k`` of the groups' top ``k``. Memory per sketch is
-    bounded by ``items_tracked``, the merge is spread over ``groups`` tasks
-    rather than one, and only ``groups * k`` candidates meet at the end.
+    built partially in every task and merged in its own reduce task. The
+    sketches propose candidates, at most ``5 * k`` for each group, and a second
+    narrow scan counts those alone, so ``est_count`` is exact however many labels
+    there are. Only the choice is approximate: a label may be missed if its plays
+    are below about ``3.5 / items_tracked`` of its group's.
     """
+    known = plays.where(F.col(label).isNotNull()).select(label)
     group = F.pmod(F.xxhash64(F.col(label)), F.lit(groups))
-    sketches = (
-        plays.where(F.col(label).isNotNull())
-        .groupBy(group.alias("label_group"))
-        .agg(F.expr(f"approx_top_k(`{label}`, {int(k)}, {int(items_tracked)})").alias("top"))
-    )
-    items = sketches.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias(label), F.col("t.count").cast("double").alias("est_count")
+    proposed = min(k * CANDIDATES_PER_PLACE, items_tracked)
+    sketches = known.groupBy(group.alias("label_group")).agg(
+        F.expr(f"approx_top_k(`{label}`, {int(proposed)}, {int(items_tracked)})").alias("top")
     )
-    return top_k(items, (), [F.col("est_count").desc(), F.col(label).asc()], k).select(
+    candidates = sketches.select(F.explode("top.item").alias(label))
+    counts = known.join(candidates, label, "left_semi").groupBy(label).agg(F.count("*").cast("double").alias("est_count"))
+    return top_k(counts, (), [F.col("est_count").desc(), F.col(label).asc()], k).select(
         F.col("rank").cast("int").alias("rank"), label, "est_count"
     )

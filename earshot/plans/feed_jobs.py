@@ -111,63 +111,28 @@ def overview(
     polls: DataFrame,
     time_range: str = OVERVIEW_TIME_RANGE,
 ) -> DataFrame:
-    """One overview row per listener present in any feed."""
-    def part(df, name, ord_col, label_col, count_col=None):
-        # Every piece takes the same shape: (user_id, part, ord, label, count).
-        def pick(c):
-            return F.col(c) if c else F.lit(None)
-
-        return df.select(
-            "user_id",
-            F.lit(name).alias("part"),
-            pick(ord_col).cast("int").alias("ord"),
-            pick(label_col).cast("string").alias("label"),
-            pick(count_col).cast("long").alias("count"),
-        )
-
-    names = feeds.top_item_names(top_items, time_range)
-    now = polls.groupBy("user_id").agg(
-        F.max_by(
-            F.when((F.col("status") == "ok") & F.col("item").isNotNull(), F.col("item.name")),
-            playback.poll_order(),
-        ).alias("name")
-    )
-    pieces = [
-        part(feeds.recent_tracks(recent_plays), "recent", "position", "label"),
-        part(names.where(F.col("kind") == "track"), "track", "rank", "name"),
-        part(names.where(F.col("kind") == "artist"), "artist", "rank", "name"),
-        part(feeds.top_genres(top_items, time_range), "genre", "rank", "genre", "count"),
-        part(now, "now", None, "name"),
-        part(top_items, "seen", None, None),
+    """One overview row per listener present in any feed; each feed is read once."""
+    playing = F.when((F.col("status") == "ok") & F.col("item").isNotNull(), F.col("item.name"))
+    feeds_by_listener = [
+        feeds.top_item_profile(top_items, time_range),
+        feeds.recent_tracks(recent_plays).groupBy("user_id").agg(
+            F.sort_array(F.collect_list(F.struct("position", "label")))["label"].alias("recent_tracks")
+        ),
+        polls.groupBy("user_id").agg(F.max_by(playing, playback.poll_order()).alias("now_playing")),
     ]
-    rows = pieces[0]
-    for piece in pieces[1:]:
-        rows = rows.unionByName(piece)
-
-    def ordered(name):
-        return F.sort_array(
-            F.collect_list(F.when(F.col("part") == name, F.struct("ord", "label", "count")))
-        )
-
-    packed = rows.groupBy("user_id").agg(
-        ordered("recent").alias("recent"),
-        F.max(F.when(F.col("part") == "now", F.col("label"))).alias("now_playing"),
-        ordered("track").alias("tracks"),
-        ordered("artist").alias("artists"),
-        ordered("genre").alias("genres"),
-    )
-    return packed.select(
-        "user_id",
-        F.transform("recent", lambda e: e.getField("label")).alias("recent_tracks"),
-        "now_playing",
-        F.transform("tracks", lambda e: e.getField("label")).alias("top_tracks"),
-        F.transform("artists", lambda e: e.getField("label")).alias("top_artists"),
-        F.transform(
-            "genres",
-            lambda e: F.struct(e.getField("label").alias("genre"), e.getField("count").alias("count")),
-        )
-        .cast(f"array<{GENRE_ENTRY.simpleString()}>")
-        .alias("top_genres"),
+    rows = feeds_by_listener[0]
+    for feed in feeds_by_listener[1:]:
+        rows = rows.unionByName(feed, allowMissingColumns=True)
+
+    def held(name, kind):
+        return F.coalesce(F.first(name, ignorenulls=True), F.array().cast(f"array<{kind}>")).alias(name)
+
+    return rows.groupBy("user_id").agg(
+        held("recent_tracks", "string"),
+        F.first("now_playing", ignorenulls=True).alias("now_playing"),
+        held("top_tracks", "string"),
+        held("top_artists", "string"),
+        held("top_genres", GENRE_ENTRY.simpleString()),
     )
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.plans import feed_jobs as jobs
 from earshot.plans import feed_sql as sql
+from earshot.sources.sinks import read_json_documents
+from earshot.sources.tables import output_path
 from tests.conftest import assert_same_rows, duck_views, table_set
 
 CASES = {
@@ -39,3 +42,21 @@ def test_job_matches_statement(spark, tables, name):
     base, con = tables
     df = getattr(jobs, name)(spark, base)
     assert_same_rows(df, con, CASES[name])
+
+
+@pytest.mark.parametrize("name", ["account_overview", "track_details_lookup"])
+def test_written_documents_are_the_rows(spark, tables, name):
+    base, con = tables
+    getattr(jobs, name)(spark, base)
+    path = output_path(spark, name, source=base)
+    schema = spark.read.parquet(f"{path}/table").schema
+    documents = read_json_documents(spark, f"{path}/documents")
+    rows = documents.select(F.from_json("document", schema).alias("row")).select("row.*")
+    assert_same_rows(rows, con, CASES[name])
+
+
+@pytest.mark.parametrize("name", ["account_overview", "track_details_lookup", "catalog_title_index"])
+def test_results_of_two_inputs_stay_apart(spark, name):
+    results = [getattr(jobs, name)(spark, table_set(tables)) for tables in ("odd", "sf0.01")]
+    for result, tables in zip(results, ("odd", "sf0.01")):
+        assert_same_rows(result, duck_views(table_set(tables)), CASES[name])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from earshot.operators import rankings
 from earshot.plans import history_jobs as jobs
 from earshot.plans import history_sql as sql
 from tests.conftest import assert_same_rows, duck_views, table_set
@@ -148,3 +149,10 @@ def test_stored_months_are_few_files_and_inputs_stay_apart(spark):
     assert small.count() == jobs.kept_plays(spark, table_set("sf0.01")).count()
     for table in (small, odd):
         assert len(table.inputFiles()) <= 2 * table.select("month").distinct().count()
+
+
+def test_approximate_ranking_with_more_labels_than_the_sketch_tracks(spark):
+    rare = spark.range(60_000).selectExpr("concat('rare ', id) AS artist")
+    hits = spark.range(12).selectExpr("explode(array_repeat(concat('hit ', id), cast(3000 + 200 * id AS int))) AS artist")
+    rows = rankings.approx_top_labels(rare.union(hits).repartition(6), "artist", items_tracked=512, groups=4).collect()
+    assert [tuple(r) for r in rows] == [(i + 1, f"hit {11 - i}", 5200.0 - 200 * i) for i in range(10)]

@@ -88,3 +88,11 @@ def test_population_ranking_merges_sketches_in_parallel(spark, base):
 def test_blank_searches_skip_the_join(spark, base):
     text = plan(feed_jobs.lookup_tracks(spark, base))
     assert "Union" in text and "no_query" in text
+
+
+def test_overview_reads_each_feed_once(spark, base):
+    from earshot.sources.tables import read_table
+
+    feeds = [read_table(spark, base, name) for name in ("top_items", "recent_plays", "playback_polls")]
+    text = plan(feed_jobs.overview(*feeds))
+    assert text.count("FileScan parquet") == 3

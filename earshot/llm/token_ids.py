@@ -18,10 +18,13 @@ import pyarrow as pa
 # Pieces remembered by one process, about 200 MB; beyond that it starts afresh.
 REMEMBERED_PIECES = 1_000_000
 BATCH_CHARACTERS = 1 << 21
+# New words encoded in one call; a call for each costs more than the encoding.
+JOINED_WORDS = 16_384
 _CUT = re.compile(r"(?= \S)")
 # Runs of spaces or of punctuation, which are tokens together. Elsewhere texts are
 # also cut around line ends and before commas and full stops, so fewer pieces differ.
-_RUNS = re.compile(r"[\s_][\s.,]|[^\w\s][.,]|[.,](?:[^\w\s]|_)|\0")
+# One set of characters at the start lets the search skip over letters.
+_RUNS = re.compile(r"[\W_](?:[.,]|(?<=[\s_])\s|(?<=[.,])[^\w\s]|(?<=[.,])_|(?<=\0))")
 
 
 class PieceEncoder:
@@ -33,6 +36,11 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Tokens at one edge of a word: the last with its end mark, or else the first with its space.
+        self.end_mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.at_edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.at_edge[[i for token, i in vocabulary.items() if (token.endswith(self.end_mark) if self.end_mark else token[0] == "\u0120")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -40,14 +48,34 @@ class PieceEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.start = np.zeros(1, np.int64)
 
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids and id counts of words with a space before each, or None where the ids do not show each word's edge."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        edges = np.flatnonzero(self.at_edge[ids])
+        if len(edges) != len(words):
+            return None
+        return ids, np.diff(edges, prepend=-1) if self.end_mark else np.diff(edges, append=len(ids))
+
     def _learn(self, pieces: list[str]) -> None:
-        ids, sizes = [self.ids], []
-        for at in range(0, len(pieces), 4096):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[at : at + 4096], add_special_tokens=False)]
-            sizes += map(len, found)
+        words, others = [], []
+        for piece in pieces:
+            (words if piece[:1] == " " and piece[1:].isalpha() else others).append(piece)
+        learned, ids, sizes = [], [self.ids], []
+        for at in range(0, len(words), JOINED_WORDS):
+            group = words[at : at + JOINED_WORDS]
+            if found := self._word_ids(group):
+                learned += group
+                ids.append(found[0])
+                sizes.append(found[1])
+            else:
+                others += group
+        for at in range(0, len(others), 4096):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(others[at : at + 4096], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64))
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes, dtype=np.int64)])
+        learned += others
+        self.known.update(zip(learned, range(len(self.known), len(self.known) + len(learned))))
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes), dtype=np.int64)])
         self.ids = np.concatenate(ids)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

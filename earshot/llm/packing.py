@@ -18,6 +18,8 @@ from earshot.llm.storage import saved, task_number, task_starts
 from earshot.llm.token_ids import token_ids
 
 SEQUENCE_TOKENS = 4096
+# Documents that are cut at a time, so that few are in memory twice.
+CUT_DOCUMENTS = 512
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -27,13 +29,14 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int, doc_id:
     def encode(batches):
         task, before = task_number(), 0
         for batch in batches:
-            ids = list(token_ids(batch.column(1), tokenizer, end_id))
-            sizes = np.array([len(x) for x in ids], np.int64)
+            sizes, small = np.zeros(len(batch), np.int64), []
+            for ids in token_ids(batch.column(1), tokenizer, end_id):
+                sizes[len(small)] = len(ids)
+                small.append(_narrow(ids))
             starts = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())
-            small = [_narrow(x) for x in ids]
             yield pa.record_batch(
-                [batch.column(0), pa.array(np.full(len(ids), task)), pa.array(starts), pa.array(sizes), pa.array(small, pa.binary())],
+                [batch.column(0), pa.array(np.full(len(sizes), task)), pa.array(starts), pa.array(sizes), pa.array(small, pa.binary())],
                 ["doc_id", "task", "before", "n_tokens", "ids"],
             )
 
@@ -61,9 +64,9 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, sequence_tokens: int
     task_start = task_starts(encoded, "task", "n_tokens")
 
     def cut(batches):
-        for batch in batches:
+        for part in (batch.slice(at, CUT_DOCUMENTS) for batch in batches for at in range(0, len(batch), CUT_DOCUMENTS)):
             rows: list[tuple] = []
-            for row in batch.to_pylist():
+            for row in part.to_pylist():
                 ids, total = _widen(row["ids"], row["n_tokens"]), row["n_tokens"]
                 place, start = task_start[row["task"]] + row["before"], 0
                 while start < total:

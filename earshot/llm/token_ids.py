@@ -15,9 +15,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-# Pieces remembered by one process, about 200 MB; beyond that it starts afresh.
-REMEMBERED_PIECES = 1_000_000
-BATCH_CHARACTERS = 1 << 21
+# Pieces remembered by one process, about 130 MB; beyond that it starts afresh.
+REMEMBERED_PIECES = 700_000
+BATCH_CHARACTERS = 1 << 20
 # New words encoded in one call; a call for each costs more than the encoding.
 JOINED_WORDS = 16_384
 _CUT = re.compile(r"(?= \S)")

@@ -6,10 +6,10 @@ Groups of bins form bands, and equal bands bring documents into a bucket. In
 each bucket all members are compared with one centre, so candidates grow with
 the bucket and not with its square. The centre is the member whose buckets are
 fullest, the one nearest to what its group has in common: two copies that resemble
-each other resemble it at least as much. Sets still without any link are then
-compared with the next fullest members too. Pairs that have more in common than
-their group does, such as copies of a copy, share bands that the group lacks and
-so meet in small buckets. Candidates are confirmed on whole shingle sets.
+each other resemble it at least as much. A centre then leaves its bucket. Buckets
+whose other members are not yet all connected go on with further centres until they
+are, or until every pair across groups was compared, so no link is lost to the star
+shape. Candidates are confirmed on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ LEAST_PERCENT = 85
 # 32 bands of 5 bins: a pair at 85 % similarity shares no band once in 10^8.
 BANDS = 32
 BAND_BINS = 5
-# How many centres a bucket has after each round.
-CENTRES = (1, 6)
+# A bucket has one centre in the first round, and in each later one so many times as many as before.
+CENTRES_GROWTH = 4
 # Size of the bit set that spares rows without a partner a shuffle.
 FILTER_BITS = 1 << 25
 
@@ -131,9 +131,9 @@ def near_duplicates(
     # One row per set, so that thousands of equal documents meet as one node.
     nodes = known.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets"))
     nodes = saved(nodes, "document-sets")
-    links = _confirmed_links(texts, nodes, shingle_words, least_percent)
+    groups = _similar_groups(texts, nodes, shingle_words, least_percent)
     nodes = nodes.select("node", "first_id")
-    groups = connected_components(links).join(nodes, "node")
+    groups = groups.join(nodes, "node")
     groups = groups.join(groups.groupBy("root").agg(F.min("first_id").alias("least_id")), "root").select("node", "least_id")
     labels = nodes.join(groups, "node", "left").select("node", F.coalesce("least_id", "first_id").alias("component_id"))
     return rows.join(labels, "node", "left").select(
@@ -176,17 +176,19 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, shingle_
     return saved(rows.mapInArrow(remake, "node long, shingles array<long>"), "candidate-shingles")
 
 
-def _confirmed_links(texts: DataFrame, nodes: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """``(a, b)``: pairs of similar sets that connect all similar sets."""
+def _similar_groups(texts: DataFrame, nodes: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """``(node, root)`` of all sets with a similar one; links between similar sets lead from each to its root."""
     members = _shared_buckets(nodes)
     whole = _whole_sets(texts, nodes, members, shingle_words)
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
-    links, done = None, 0
-    for centres in CENTRES:
-        ranked = members.withColumn("rank", rank).where(F.col("rank") <= centres)
-        chosen = ranked.where(F.col("rank") > done).select("bucket", F.col("node").alias("centre"), F.col("n").alias("centre_n"))
-        open_members = members if links is None else members.join(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_anti")
-        near = open_members.join(chosen, "bucket").where("node <> centre").where(100 * F.least("n", "centre_n") >= least_percent * F.greatest("n", "centre_n"))
+    # Until links are known, every set is a group of its own.
+    members = members.withColumns({"root": F.col("node"), "group_size": F.lit(1)})
+    groups = nodes.select("node", F.col("node").alias("root")).limit(0)
+    # Members of small groups come first: once they are done, the largest group is all that is left.
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("group_size", F.desc("weight"), "node"))
+    centres = 1
+    while not members.isEmpty():
+        chosen = saved(members.withColumn("rank", rank).where(F.col("rank") <= centres).select("bucket", F.col("node").alias("centre"), F.col("n").alias("centre_n"), F.col("root").alias("centre_root")), "bucket-centres")
+        near = members.join(chosen, "bucket").where("root <> centre_root").where(100 * F.least("n", "centre_n") >= least_percent * F.greatest("n", "centre_n"))
         pairs = saved(near.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(), "candidate-pairs")
         common = F.size(F.array_intersect("x.shingles", "y.shingles"))
         total = F.size("x.shingles") + F.size("y.shingles")
@@ -197,6 +199,13 @@ def _confirmed_links(texts: DataFrame, nodes: DataFrame, shingle_words: int, lea
             .select("a", "b")
         )
         found = saved(similar, "confirmed-links")
-        links = found if links is None else links.union(found)
-        done = centres
-    return links
+        if not found.isEmpty():
+            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found))
+        left = members.select("bucket", "node", "n", "weight").join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
+        left = left.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        sizes = left.groupBy("bucket", "root").agg(F.count("*").alias("group_size"))
+        open_buckets = sizes.groupBy("bucket").agg(F.count("*").alias("groups")).where("groups > 1").select("bucket")
+        sizes = sizes.join(open_buckets, "bucket", "left_semi")
+        members = saved(left.join(sizes, ["bucket", "root"]), "open-buckets")
+        centres *= CENTRES_GROWTH
+    return groups

@@ -86,6 +86,27 @@ def test_near_duplicates_of_one_large_group(spark):
     assert sorted(r.doc_id for r in found) == [0, *range(1000, 1050)]
 
 
+def test_near_duplicates_along_revisions(spark):
+    """Made-up revision chains: each text changes one more word of the one before, so distant ones differ."""
+    rows = []
+    for chain in range(40):
+        words = prose(100, 2_000 + chain)
+        order = np.random.default_rng(chain).permutation(100)
+        for step in range(60):
+            words[order[step]] = f"new{chain}x{step}"
+            rows.append((1000 * chain + step, " ".join(words)))
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(96)} for i, t in rows}
+    least = {i: i for i in sets}
+    for i in sets:
+        for j in range(i - i % 1000, i):
+            common = len(sets[i] & sets[j])
+            if 100 * common >= 85 * (len(sets[i]) + len(sets[j]) - common):
+                low, high = sorted((least[i], least[j]))
+                least = {k: low if v == high else v for k, v in least.items()} if low != high else least
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), least_percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == least
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 70), (70, 50), (80, 80)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

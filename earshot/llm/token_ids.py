@@ -2,7 +2,8 @@
 
 Byte-pair encoding is the costly part, and words repeat. Texts are cut before
 every space that begins a word; both tokenizer families used here never merge
-across such a cut, so joining the pieces' ids gives the ids of the text.
+across such a cut, so joining the pieces' ids gives the ids of the text. A text
+that names one of the tokenizer's added tokens, such as an end mark, is encoded whole.
 """
 
 from __future__ import annotations
@@ -28,14 +29,14 @@ _RUNS = re.compile(r"[\W_](?:[.,]|(?<=[\s_])\s|(?<=[.,])[^\w\s]|(?<=[.,])_|(?<=\
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer file; texts never contain special tokens, only ordinary text."""
+    """Encodes texts with a tokenizer file, to the ids that the tokenizer gives for each whole text."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Tokens at one edge of a word: the last with its end mark, or else the first with its space.
         self.end_mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
@@ -80,6 +81,20 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's ids begin (and the last end)."""
+        whole = [i for i, text in enumerate(texts) if any(token in text for token in self.added)]
+        if not whole:
+            return self._encode_pieces(texts)
+        rest = texts.copy()
+        for i in whole:
+            rest[i] = ""
+        ids, bounds = self._encode_pieces(rest)
+        sizes = np.diff(bounds)
+        parts = np.split(ids, bounds[whole])
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)]
+        sizes[whole] = [len(x) for x in found]
+        return np.concatenate([parts[0], *chain.from_iterable(zip(found, parts[1:]))]), np.concatenate([[0], np.cumsum(sizes)])
+
+    def _encode_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces: list[str] = []
         ends = [0]
         for text in texts:

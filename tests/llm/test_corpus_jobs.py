@@ -11,6 +11,7 @@ from collections import Counter
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from earshot.llm import decontamination, language_id, link_trust, neural_lm, packing, quality, sharding, token_files
@@ -18,6 +19,7 @@ from earshot.llm.components import connected_components
 from earshot.llm.html_template import extract_main_text, main_text
 from earshot.llm.jobs import tokenizer_file
 from earshot.llm.near_duplicates import near_duplicates
+from earshot.llm.token_ids import token_ids
 
 DRAW = np.random.default_rng(1)
 VOCABULARY = ["".join(DRAW.choice(list("abcdeimnorstu"), DRAW.integers(2, 8))) for _ in range(600)]
@@ -145,6 +147,14 @@ def test_token_files_read_back(spark, documents):
     assert token_files.read_token_files(empty).count() == 0
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_texts_that_name_added_tokens(file):
+    """Made-up texts with the tokenizers' own marks between ordinary words."""
+    texts = ["one two", "one <|endoftext|> two", "<|startoftext|>", "", "a <|endoftext|><|endoftext|>\nb, c.", "one two", " <|endoftext|> "]
+    found = list(token_ids(pa.array(texts), tokenizer_file(file), 7))
+    assert [x.tolist() for x in found] == [ids_of(file, t, 7).tolist() for t in texts]
+
+
 def test_blocks_of_wide_ids():
     ids = np.random.default_rng(2).integers(0, 2**32, 70_001, dtype=np.uint64).astype("<u4")
     assert (token_files.decode_block(*token_files.encode_block(ids), len(ids)) == ids).all()

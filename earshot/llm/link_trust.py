@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from earshot.sources.tables import cut_lineage
 
 DAMPING = 0.85
-STEPS = 10
-# A host's distrust counts when it holds this share of what a blocked seed starts with.
+# A host's distrust counts from this score on; a seed is given 1 - DAMPING, 0.15.
 LEAST_DISTRUST = 0.05
+# Scores are settled when all hosts together would gain no more than this.
+TOLERANCE = 1e-4
 
 
 class Rule(NamedTuple):
@@ -68,19 +69,23 @@ def host_links(pages: DataFrame, host: str = "host", html: str = "html") -> Data
     return edges.join(total, "source").select("source", "target", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def personalised_pagerank(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """``(host, score)`` of every host that rank from ``seeds(host)`` reaches over ``edges``.
 
-    Each seed starts with 1 and is given back ``1 - damping`` at every step.
+    Each seed starts with ``1 - damping`` and is given it anew at every step, so
+    scores only grow, and what they gain shrinks at least by ``damping`` a step. Steps
+    go on until all further gains together are at most ``tolerance``.
     Only hosts with a score are joined, so the work follows the reached part of the graph.
     """
     start = seeds.select("host", F.lit(1 - damping).alias("score"))
-    scores = seeds.select("host", F.lit(1.0).alias("score"))
     if edges.isEmpty():
-        return scores
-    for _ in range(steps):
+        return start
+    scores, before, gain = start, 0.0, float("inf")
+    while gain * damping > tolerance * (1 - damping):
         passed = scores.join(edges, scores["host"] == edges["source"]).select(F.col("target").alias("host"), (damping * F.col("score") * F.col("weight")).alias("score"))
         scores = cut_lineage(start.union(passed).groupBy("host").agg(F.sum("score").alias("score")))
+        total = scores.agg(F.sum("score")).first()[0] or 0.0
+        before, gain = total, total - before
     return scores
 
 

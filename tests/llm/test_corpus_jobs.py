@@ -264,6 +264,21 @@ def test_url_rules_and_link_trust(spark):
     }
 
 
+def test_distrust_settles_along_a_chain(spark):
+    """A made-up chain of hosts, each linking to the one before; the first is blocked and 0.15 * 0.85 ** 7 < 0.05."""
+    rows = [(i, f"http://h{i}.com/", f'<a href="http://h{i - 1}.com/">x</a>' if i else "") for i in range(14)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = link_trust.judge_pages(table, [link_trust.Rule("block", "h0.com", "/")])
+    assert sorted(r.page_id for r in found.where("verdict = 'block'").collect()) == list(range(7))
+
+
+def test_settled_scores_of_a_ring(spark):
+    """Two hosts that pass all of their rank to each other."""
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "source string, target string, weight double")
+    scores = dict(link_trust.personalised_pagerank(edges, spark.createDataFrame([("a",)], "host string")).collect())
+    assert scores == pytest.approx({"a": 0.15 / (1 - 0.85**2), "b": 0.15 * 0.85 / (1 - 0.85**2)}, abs=1e-4)
+
+
 def test_quality_counts_and_classifier(spark, documents):
     """Made-up labels: texts full of symbols are bad."""
     good = [(100 + i, " ".join(prose(80, 500 + i)), 1) for i in range(60)]

@@ -45,8 +45,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The group of near-duplicates of every document, and whether it is the one to keep."""
-    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
+    """The group of near-duplicates, from 85 % similarity on, of every document, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"), least_percent=85)
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

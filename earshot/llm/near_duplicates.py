@@ -26,8 +26,8 @@ from earshot.llm.components import connected_components
 from earshot.llm.storage import saved
 
 SHINGLE_WORDS = 5
-LEAST_PERCENT = 85
-# 32 bands of 5 bins: a pair at 85 % similarity shares no band once in 10^8.
+LEAST_PERCENT = 80
+# 32 bands of 5 bins: a pair at 80 % similarity shares no band three times in 10^6, one at 85 % once in 10^8.
 BANDS = 32
 BAND_BINS = 5
 # A bucket has one centre in the first round, and in each later one so many times as many as before.

@@ -17,7 +17,7 @@ import pytest
 from earshot.llm import decontamination, language_id, link_trust, neural_lm, packing, quality, sharding, token_files
 from earshot.llm.components import connected_components
 from earshot.llm.html_template import extract_main_text, main_text
-from earshot.llm.jobs import tokenizer_file
+from earshot.llm.jobs import document_duplicates, tokenizer_file
 from earshot.llm.near_duplicates import near_duplicates
 from earshot.llm.token_ids import token_ids
 
@@ -88,6 +88,18 @@ def test_near_duplicates_of_one_large_group(spark):
     assert sorted(r.doc_id for r in found) == [0, *range(1000, 1050)]
 
 
+def test_training_data_keeps_one_of_two_copies_at_80_percent(spark, tmp_path):
+    """Made-up copies with four changed words, 176 of 216 shingles in common; the job that lists groups starts at 85 %."""
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(200)]
+    copy = [f"new{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.without_duplicates(spark, table, "").collect()] == [1]
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    assert document_duplicates(spark, str(tmp_path)).where("kept").count() == 2
+
+
 def test_near_duplicates_along_revisions(spark):
     """Made-up revision chains: each text changes one more word of the one before, so distant ones differ."""
     rows = []

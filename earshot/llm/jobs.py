@@ -1,8 +1,8 @@
 """Named jobs over a folder of corpus tables; each takes ``(spark, base_dir)``.
 
 ``documents(doc_id, text, lang, ...)``, ``labels(doc_id, quality)``,
-``benchmark(item_id, text)`` and ``pages(page_id, url, html)`` are read as
-``<name>.parquet``. Tokenizer files come from the folder in ``TOKENIZER_DIR``.
+``benchmark(item_id, text)``, ``pages(page_id, url, html)`` and
+``embeddings(vec_id, embedding)`` are read as ``<name>.parquet``. Tokenizer files come from the folder in ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, language_id, link_trust, near_duplicates, neural_lm, packing, quality, sharding, token_files
+from earshot.llm import (
+    decontamination,
+    language_id,
+    lexical_search,
+    link_trust,
+    merkle,
+    near_duplicates,
+    neural_lm,
+    packing,
+    quality,
+    sharding,
+    token_files,
+    vector_search,
+)
 from earshot.llm.html_template import extract_main_text
 from earshot.sources.tables import read_table
 
@@ -103,3 +116,26 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of every document in sequences of 4096 tokens."""
     pieces = packing.pack(read_table(spark, base_dir, "documents"), tokenizer_file(WORD_TOKENIZER), WORD_END)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_manifest(spark: SparkSession, base_dir: str, run_levels: int = merkle.RUN_LEVELS) -> DataFrame:
+    """Merkle proof of every document, checked against a copy without line ends for half of them."""
+    documents = read_table(spark, base_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    stripped = F.replace("text", F.lit("\n"), F.lit(""))
+    changed = F.when((fold(2) == 0) & (stripped != F.col("text")), merkle.row_digest(*fields, stripped))
+    manifest = merkle.build_manifest(documents, F.col("doc_id"), F.col("source"), merkle.row_digest(*fields, F.col("text")), changed, run_levels)
+    root = F.lit(manifest.root).cast("string")
+    return manifest.proofs.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", root.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == root).alias("verified")
+    )
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return lexical_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return vector_search.nearest_vectors(read_table(spark, base_dir, "embeddings"), "vec_id % 100 = 0")

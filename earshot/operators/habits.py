@@ -30,7 +30,7 @@ def _timed_groups(agg: DataFrame) -> DataFrame:
 def listening_trend(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Minutes per calendar month that has plays, unrounded."""
     agg = plays.groupBy(*by, month_start("ts").alias("date")).agg(
-        (F.sum("ms_played") / 60000.0).alias("minutes_played"),
+        F.sum("minutes_played").alias("minutes_played"),
         F.count("ts").alias("timed"),
     )
     return _timed_groups(agg)
@@ -39,7 +39,7 @@ def listening_trend(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> DataF
 def population_listening_trend(plays: DataFrame) -> DataFrame:
     """Minutes per month over everyone, with the number of distinct listeners."""
     agg = plays.groupBy(month_start("ts").alias("date")).agg(
-        (F.sum("ms_played") / 60000.0).alias("minutes_played"),
+        F.sum("minutes_played").alias("minutes_played"),
         F.count_distinct("user_id").alias("listeners"),
         F.count("ts").alias("timed"),
     )

@@ -37,6 +37,9 @@ MIN_PLAYS_FOR_SKIPS = 3
 # Days covered by each timeframe; any other value means no time filter.
 TIMEFRAME_DAYS = {"30_days": 30, "6_months": 180, "1_year": 365}
 
+# Durations beyond this, 31 years, are faulty; a lower whole number keeps sums in range.
+LONGEST_MS = 10**12
+
 _LONG_NAMES = {
     "master_metadata_track_name": "track",
     "master_metadata_album_artist_name": "artist",
@@ -47,6 +50,11 @@ def duration_or_zero(col: str = "ms_played") -> Column:
     return F.coalesce(F.col(col), F.lit(0))
 
 
+def whole_duration(col: str = "ms_played") -> Column:
+    """Whole milliseconds, missing as 0; any greater number counts as ``LONGEST_MS``."""
+    return F.least(duration_or_zero(col), F.lit(LONGEST_MS)).cast("long")
+
+
 def keep_duration(min_ms: int = MIN_PLAY_MS, col: str = "ms_played") -> Column:
     """Predicate for ``coalesce(ms_played, 0) >= min_ms`` that pushes down."""
     if min_ms > 0:
@@ -65,7 +73,7 @@ def with_short_names(raw: DataFrame) -> DataFrame:
 
 def with_play_minutes(raw: DataFrame) -> DataFrame:
     """Missing duration becomes 0; adds ``minutes_played = ms_played / 60000``."""
-    return raw.withColumn("ms_played", duration_or_zero().cast("long")).withColumn(
+    return raw.withColumn("ms_played", whole_duration()).withColumn(
         "minutes_played", F.col("ms_played") / 60000.0
     )
 
@@ -97,6 +105,7 @@ def clean_plays(
     """Raw history to the canonical plays table: duration filter, typed columns.
 
     Only the columns the reports use are kept, so the scan reads only those.
+    ``minutes_played`` keeps fractions of a millisecond, ``ms_played`` does not.
     """
     def source(short: str) -> str:
         for long_name, name in _LONG_NAMES.items():
@@ -104,14 +113,13 @@ def clean_plays(
                 return long_name
         return short
 
-    duration = duration_or_zero().cast("long")
     return raw.where(keep_duration(min_ms)).select(
         *keys,
         play_time("ts").alias("ts"),
-        duration.alias("ms_played"),
+        whole_duration().alias("ms_played"),
         F.col(source("track")).alias("track"),
         F.col(source("artist")).alias("artist"),
-        (duration / 60000.0).alias("minutes_played"),
+        (duration_or_zero() / 60000.0).alias("minutes_played"),
     )
 
 

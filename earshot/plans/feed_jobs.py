@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators import feeds, playback
+from earshot.operators import feeds, playback, poll_plays, title_search
 from earshot.schemas import GENRE_ENTRY
 from earshot.sources.sinks import write_table, write_table_and_documents
 from earshot.sources.tables import output_path, read_table
@@ -150,3 +150,18 @@ def population_genre_counts(spark, base_dir):
     """Genres over every listener's medium-term top artists together, counting artists."""
     counts = feeds.genre_counts(_t(spark, base_dir, "top_items"), OVERVIEW_TIME_RANGE, by=())
     return counts.select("genre", "count")
+
+
+def plays_from_polls(spark, base_dir):
+    """History-style play records read from the playback polls."""
+    return poll_plays.plays_from_polls(_t(spark, base_dir, "playback_polls"))
+
+
+def recent_play_context(spark, base_dir):
+    """What each listener's player last showed when their recent plays were recorded."""
+    return poll_plays.recent_play_context(_t(spark, base_dir, "recent_plays"), _t(spark, base_dir, "playback_polls"))
+
+
+def forgiving_track_lookup(spark, base_dir):
+    """The track that each search comes nearest to, typing errors and artist names allowed."""
+    return title_search.forgiving_track_lookup(_t(spark, base_dir, "track_searches"), _t(spark, base_dir, "catalog_tracks"))

@@ -142,3 +142,35 @@ LEFT JOIN nm USING (user_id) LEFT JOIN tg USING (user_id)"""
 POPULATION_GENRE_COUNTS_SQL = f"""
 WITH {_ARTIST_GENRES.format(where="AND time_range = 'medium_term'")}
 SELECT genre, count(*) AS count FROM g WHERE genre IS NOT NULL GROUP BY ALL"""
+
+PLAYS_FROM_POLLS_SQL = """
+WITH d AS (SELECT DISTINCT ON (poll_id) * FROM playback_polls WHERE status <> 'error'),
+o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY polled_at, poll_seq, poll_id) AS n,
+             CASE WHEN status = 'ok' AND item IS NOT NULL
+                  THEN {'track': item.name, 'artist': item.artists[1].name} END AS title FROM d),
+c AS (SELECT *, sum(changed) OVER (PARTITION BY user_id ORDER BY n) AS titles FROM (
+          SELECT *, CASE WHEN title IS NOT DISTINCT FROM lag(title) OVER (PARTITION BY user_id ORDER BY n)
+                          AND n > 1 THEN 0 ELSE 1 END AS changed FROM o)),
+p AS (SELECT *, last_value(progress_ms IGNORE NULLS) OVER (PARTITION BY user_id, titles ORDER BY n
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS position FROM c WHERE title IS NOT NULL),
+r AS (SELECT *, sum(CASE WHEN progress_ms < position THEN 1 ELSE 0 END)
+          OVER (PARTITION BY user_id, titles ORDER BY n) AS replay FROM p)
+SELECT arg_min(poll_id, n) AS first_poll_id, user_id, min(polled_at) AS started_at, max(polled_at) AS ts,
+       CAST(1000 * count(*) FILTER (WHERE is_playing) AS BIGINT) AS ms_played,
+       any_value(title.track) AS track, any_value(title.artist) AS artist
+FROM r GROUP BY user_id, titles, replay"""
+
+RECENT_PLAY_CONTEXT_SQL = """
+WITH r AS (SELECT DISTINCT ON (play_seq) play_seq, user_id, played_at, track.name AS title FROM recent_plays),
+p AS (SELECT * FROM playback_polls
+      QUALIFY row_number() OVER (PARTITION BY user_id, polled_at ORDER BY poll_seq DESC, poll_id DESC) = 1)
+SELECT r.play_seq, r.user_id, r.played_at, r.title, p.poll_id, p.polled_at, p.status, p.item.name AS shown_title
+FROM r ASOF LEFT JOIN p ON r.user_id = p.user_id AND r.played_at >= p.polled_at"""
+
+PLAYBACK_STOPS_SQL = """
+WITH d AS (SELECT DISTINCT ON (poll_id) * FROM playback_polls),
+n AS (SELECT poll_id, user_id, polled_at AS stopped_at, item.name AS track,
+             coalesce(lead(polled_at) OVER (PARTITION BY user_id ORDER BY polled_at, poll_seq, poll_id),
+                      (SELECT max(polled_at) FROM d)) AS following
+      FROM d WHERE status = 'ok' AND is_playing)
+SELECT poll_id, user_id, stopped_at, track FROM n WHERE following > stopped_at + INTERVAL 120 SECONDS"""

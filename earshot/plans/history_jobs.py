@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import month_start, play_time
-from earshot.operators import habits, rankings, summary
+from earshot.operators import audience, daily, habits, rankings, recommendations, summary
 from earshot.operators import plays as P
 from earshot.plans import reports
 from earshot.sources.sinks import read_json_documents, write_json_documents, write_table
@@ -65,7 +65,7 @@ def drop_short_plays(spark, base_dir):
     return P.drop_short_plays(named).select(
         "user_id",
         "ts",
-        P.duration_or_zero().cast("long").alias("ms_played"),
+        P.whole_duration().alias("ms_played"),
         "track",
         "artist",
     )
@@ -281,3 +281,35 @@ def approx_population_top_songs(spark, base_dir):
     """Approximate ten most-played titles over everyone, from a frequent-items sketch."""
     plays = kept_plays(spark, base_dir)
     return rankings.approx_top_labels(plays, "track").withColumnRenamed("track", "title")
+
+
+def daily_listening(spark, base_dir):
+    """Each listener's log by day: minutes, minutes over the last 30 days, days in a row with plays."""
+    return daily.daily_listening(kept_plays(spark, base_dir))
+
+
+def listening_sessions(spark, base_dir):
+    """Each listener's sittings: plays at most half an hour apart."""
+    return daily.listening_sessions(kept_plays(spark, base_dir))
+
+
+def monthly_highlights(spark, base_dir):
+    """Each listener's plays, top artist and top genre per month, with the change from the month before."""
+    return audience.monthly_highlights(kept_plays(spark, base_dir), read_table(spark, base_dir, "top_items"))
+
+
+def track_heard_share(spark, base_dir):
+    """How much of each catalog track its plays hear on average."""
+    return audience.track_heard_share(history(spark, base_dir), read_table(spark, base_dir, "catalog_tracks"))
+
+
+def artist_audience(spark, base_dir):
+    """Each artist's yearly audience month by month, from stored monthly summaries."""
+    path = output_path(spark, "artist_summaries", source=base_dir)
+    write_table(audience.artist_summaries(kept_plays(spark, base_dir)), path)
+    return audience.artist_audience(spark.read.parquet(path))
+
+
+def new_artist_recommendations(spark, base_dir):
+    """Up to ten artists that each listener never played but whose listeners share their taste."""
+    return recommendations.new_artist_recommendations(read_table(spark, base_dir, "top_items"), history(spark, base_dir))

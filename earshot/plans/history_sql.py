@@ -271,3 +271,69 @@ WITH {KEPT_PLAYS_CTE}
 SELECT user_id, ts, ms_played, ms_played / 60000.0 AS minutes_played, track, artist,
        CAST(date_trunc('month', ts) AS DATE) AS month
 FROM kept"""
+
+DAILY_LISTENING_SQL = f"""
+WITH {KEPT_PLAYS_CTE},
+d AS (SELECT user_id, CAST(ts AS DATE) AS date, sum(ms_played) / 60000.0 AS minutes_played
+      FROM kept WHERE ts IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY date) AS INT) AS streak FROM d)
+SELECT user_id, date, minutes_played,
+       sum(minutes_played) OVER (PARTITION BY user_id ORDER BY date
+           RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW) AS minutes_30_days,
+       CAST(row_number() OVER (PARTITION BY user_id, streak ORDER BY date) AS INT) AS streak_days
+FROM r"""
+
+LISTENING_SESSIONS_SQL = f"""
+WITH {KEPT_PLAYS_CTE},
+s AS (SELECT user_id, ts - to_milliseconds(ms_played) AS started_at, ts AS ended_at, ms_played
+      FROM kept WHERE ts IS NOT NULL AND ms_played <= 86400000),
+r AS (SELECT *, max(ended_at) OVER (PARTITION BY user_id ORDER BY started_at, ended_at
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM s),
+n AS (SELECT *, sum(CASE WHEN started_at <= reached + INTERVAL 30 MINUTES THEN 0 ELSE 1 END)
+          OVER (PARTITION BY user_id ORDER BY started_at, ended_at ROWS UNBOUNDED PRECEDING) AS session FROM r)
+SELECT user_id, min(started_at) AS started_at, max(ended_at) AS ended_at, count(*) AS plays,
+       sum(ms_played) / 60000.0 AS minutes_played
+FROM n GROUP BY user_id, session"""
+
+MONTHLY_HIGHLIGHTS_SQL = f"""
+WITH {KEPT_PLAYS_CTE},
+p AS (SELECT user_id, CAST(date_trunc('month', ts) AS DATE) AS date, artist FROM kept WHERE ts IS NOT NULL),
+ag AS (SELECT DISTINCT name AS artist, genre FROM (SELECT name, unnest(genres) AS genre FROM top_items WHERE kind = 'artist')
+       WHERE genre IS NOT NULL),
+c AS (SELECT user_id, date, 'plays' AS kind, '' AS label, count(*) AS n FROM p GROUP BY ALL
+      UNION ALL SELECT user_id, date, 'artist', artist, count(*) FROM p WHERE artist IS NOT NULL GROUP BY ALL
+      UNION ALL SELECT user_id, date, 'genre', genre, count(*) FROM p JOIN ag USING (artist) GROUP BY ALL),
+w AS (SELECT c.*, 100.0 * (c.n - b.n) / b.n AS change,
+             row_number() OVER (PARTITION BY c.user_id, c.date, c.kind ORDER BY c.n DESC, c.label) AS place
+      FROM c LEFT JOIN c b ON b.user_id = c.user_id AND b.kind = c.kind AND b.label = c.label
+                          AND b.date = c.date - INTERVAL 1 MONTH),
+t AS (SELECT * FROM w WHERE place = 1)
+SELECT t.user_id, t.date, t.n AS plays, t.change AS plays_change,
+       a.label AS top_artist, a.n AS top_artist_plays, a.change AS top_artist_change,
+       g.label AS top_genre, g.n AS top_genre_plays, g.change AS top_genre_change
+FROM t LEFT JOIN t a ON a.user_id = t.user_id AND a.date = t.date AND a.kind = 'artist'
+       LEFT JOIN t g ON g.user_id = t.user_id AND g.date = t.date AND g.kind = 'genre'
+WHERE t.kind = 'plays'"""
+
+TRACK_HEARD_SHARE_SQL = """
+SELECT c.track_id, c.name, c.artists[1].name AS artist, count(*) AS plays, count(DISTINCT h.user_id) AS listeners,
+       avg(least(h.ms_played / c.duration_ms, 1.0)) AS heard_share
+FROM play_history h JOIN catalog_tracks c USING (track_uri)
+WHERE h.ms_played >= 15000 AND c.duration_ms > 0 GROUP BY ALL"""
+
+NEW_ARTIST_RECOMMENDATIONS_SQL = """
+WITH l AS (SELECT DISTINCT user_id, name FROM top_items
+           WHERE time_range = 'medium_term' AND kind = 'artist' AND rank BETWEEN 1 AND 50),
+s AS (SELECT name, count(*) AS lists FROM l GROUP BY ALL),
+b AS (SELECT x.name AS artist, y.name AS neighbour, count(*) AS both_lists
+      FROM l x JOIN l y ON x.user_id = y.user_id AND x.name <> y.name GROUP BY ALL),
+n AS (SELECT artist, neighbour, row_number() OVER (PARTITION BY artist
+          ORDER BY both_lists / (a.lists + c.lists - both_lists) DESC, neighbour) AS place
+      FROM b JOIN s a ON a.name = artist JOIN s c ON c.name = neighbour),
+k AS (SELECT l.user_id, n.neighbour AS artist, count(*) AS score FROM l JOIN n ON n.artist = l.name
+      WHERE n.place <= 10 GROUP BY ALL),
+f AS (SELECT k.* FROM k ANTI JOIN l ON l.user_id = k.user_id AND l.name = k.artist),
+g AS (SELECT f.* FROM f ANTI JOIN play_history h
+      ON h.user_id = f.user_id AND h.master_metadata_album_artist_name = f.artist),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, artist) AS INT) AS rank FROM g)
+SELECT user_id, rank, artist, score FROM r WHERE rank <= 10"""

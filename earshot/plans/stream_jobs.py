@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.streaming import running
+from earshot.streaming import running, stops
 from earshot.streaming.changelog import current_rows, run_to_end, stream_table, write_changes
 from earshot.sources.tables import output_path
 
@@ -84,3 +84,12 @@ def streaming_listening_trend(spark, base_dir, run_dir=None):
         spark, base_dir, run_dir, "play_history", "streaming_listening_trend",
         running.trend_changes, ["user_id", "date"],
     )
+
+
+def streaming_playback_stops(spark, base_dir, run_dir=None):
+    """Where listeners stopped playing for more than two minutes, late polls taken into account."""
+    current = _run(
+        spark, base_dir, run_dir, "playback_polls", "streaming_playback_stops",
+        stops.playing_runs, stops.STOP_KEYS,
+    )
+    return stops.playback_stops(current)

@@ -28,6 +28,8 @@ CASES = {
     "now_playing_board": sql.NOW_PLAYING_BOARD_SQL,
     "account_overview": sql.ACCOUNT_OVERVIEW_SQL,
     "population_genre_counts": sql.POPULATION_GENRE_COUNTS_SQL,
+    "plays_from_polls": sql.PLAYS_FROM_POLLS_SQL,
+    "recent_play_context": sql.RECENT_PLAY_CONTEXT_SQL,
 }
 
 

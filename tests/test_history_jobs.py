@@ -42,6 +42,11 @@ CASES = {
     "artist_filtered_report": sql.ARTIST_FILTERED_REPORT_SQL,
     "listening_report_all_timeframes": sql.LISTENING_REPORT_ALL_TIMEFRAMES_SQL,
     "build_clean_plays_table": sql.BUILD_CLEAN_PLAYS_TABLE_SQL,
+    "daily_listening": sql.DAILY_LISTENING_SQL,
+    "listening_sessions": sql.LISTENING_SESSIONS_SQL,
+    "monthly_highlights": sql.MONTHLY_HIGHLIGHTS_SQL,
+    "track_heard_share": sql.TRACK_HEARD_SHARE_SQL,
+    "new_artist_recommendations": sql.NEW_ARTIST_RECOMMENDATIONS_SQL,
 }
 
 

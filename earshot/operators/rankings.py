@@ -211,6 +211,8 @@ def top_leaderboard(
 # would make map tasks fall back to sorting raw plays.
 APPROX_ITEMS_TRACKED = 10_000
 APPROX_GROUPS = 64
+# A sketch is off by at most this share of a group's plays, divided by the labels it tracks.
+SKETCH_ERROR = 3.5
 # Labels that each group proposes for every place in the ranking.
 CANDIDATES_PER_PLACE = 5
 
@@ -229,17 +231,29 @@ def approx_top_labels(
     built partially in every task and merged in its own reduce task. The
     sketches propose candidates, at most ``5 * k`` for each group, and a second
     narrow scan counts those alone, so ``est_count`` is exact however many labels
-    there are. Only the choice is approximate: a label may be missed if its plays
-    are below about ``3.5 / items_tracked`` of its group's.
+    there are. A sketch cannot miss a label with more than ``3.5 / items_tracked``
+    of its group's plays. Where the ``k``-th candidate has fewer, as with very
+    many labels of few plays each, the group's labels are all counted.
     """
     known = plays.where(F.col(label).isNotNull()).select(label)
     group = F.pmod(F.xxhash64(F.col(label)), F.lit(groups))
     proposed = min(k * CANDIDATES_PER_PLACE, items_tracked)
     sketches = known.groupBy(group.alias("label_group")).agg(
-        F.expr(f"approx_top_k(`{label}`, {int(proposed)}, {int(items_tracked)})").alias("top")
+        F.expr(f"approx_top_k(`{label}`, {int(proposed)}, {int(items_tracked)})").alias("top"),
+        F.count("*").alias("group_plays"),
     )
     candidates = sketches.select(F.explode("top.item").alias(label))
-    counts = known.join(candidates, label, "left_semi").groupBy(label).agg(F.count("*").cast("double").alias("est_count"))
-    return top_k(counts, (), [F.col("est_count").desc(), F.col(label).asc()], k).select(
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(label).agg(F.count("*").cast("double").alias("est_count"))
+
+    counts = counted(known.join(candidates, label, "left_semi"))
+    # The least count in the ranking so far, or 0 while it is not full.
+    last = counts.orderBy(F.col("est_count").desc()).limit(k).agg(F.when(F.count("*") == k, F.min("est_count")).otherwise(0.0).alias("last"))
+    unsafe = sketches.where(F.col("group_plays") * SKETCH_ERROR / items_tracked >= last.scalar()).select("label_group")
+    # At most one row per group, and none in the usual case: the scan behind the join is then skipped.
+    missed = counted(known.withColumn("label_group", group).join(F.broadcast(unsafe), "label_group", "left_semi"))
+    every = counts.union(missed).groupBy(label).agg(F.max("est_count").alias("est_count"))
+    return top_k(every, (), [F.col("est_count").desc(), F.col(label).asc()], k).select(
         F.col("rank").cast("int").alias("rank"), label, "est_count"
     )

@@ -68,7 +68,7 @@ def loader_id(checkpoint_dir: str) -> str:
     return uuid.uuid5(uuid.NAMESPACE_URL, checkpoint_dir).hex[:16]
 
 
-def _batch_folder(kind: str, table_dir: str, loader: str, batch_id: int) -> str:
+def batch_folder(kind: str, table_dir: str, loader: str, batch_id: int) -> str:
     return f"{table_dir}/{kind}/loader={loader}/batch_id={batch_id}"
 
 
@@ -89,11 +89,11 @@ def ingest_batch(
     """Loads the uploads of one batch that no other batch has loaded."""
     done = _other_batches(loaded_statuses(spark, table_dir), loader, batch_id)
     fresh = uploads if done is None else uploads.join(done.select("path"), "path", "left_anti")
-    members = cut_lineage(A.read_export_archives(fresh))
+    members = cut_lineage(A.read_parsed_archives(fresh))
     records = ingest_plays(A.usable_records(members))
-    records.write.mode("overwrite").parquet(_batch_folder("plays", table_dir, loader, batch_id))
+    records.write.mode("overwrite").parquet(batch_folder("plays", table_dir, loader, batch_id))
     status = A.export_status(members, fresh)
-    status.write.mode("overwrite").parquet(_batch_folder("status", table_dir, loader, batch_id))
+    status.write.mode("overwrite").parquet(batch_folder("status", table_dir, loader, batch_id))
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -140,11 +140,15 @@ def ingest_exports_to_table(spark, base_dir, run_dir=None):
 
 def upsert_batch(
     spark: SparkSession, uploads: DataFrame, table_dir: str, loader: str, batch_id: int
-) -> None:
-    """Appends one batch of uploads to the latest-upload history table."""
-    members = cut_lineage(A.read_export_archives(uploads))
+) -> tuple[DataFrame, DataFrame]:
+    """Appends one batch of uploads to the latest-upload history table.
+
+    Returns the batch's parsed members, and the path of each listener's upload that
+    now counts where it changed.
+    """
+    members = cut_lineage(A.read_parsed_archives(uploads))
     A.export_status(members, uploads).write.mode("overwrite").parquet(
-        _batch_folder("status", table_dir, loader, batch_id)
+        batch_folder("status", table_dir, loader, batch_id)
     )
     records = ingest_plays(A.usable_records(members)).where(F.col("user_id").isNotNull())
     files = (
@@ -159,21 +163,28 @@ def upsert_batch(
     changed = cut_lineage(newest.select("user_id", "best"))
     chosen = changed.select("user_id", F.col("best.path").alias("path"))
     records.join(chosen, ["user_id", "path"], "left_semi").write.mode("overwrite").parquet(
-        _batch_folder("data", table_dir, loader, batch_id)
+        batch_folder("data", table_dir, loader, batch_id)
     )
-    changed.write.mode("overwrite").parquet(_batch_folder("winners", table_dir, loader, batch_id))
+    changed.write.mode("overwrite").parquet(batch_folder("winners", table_dir, loader, batch_id))
+    return members, chosen
 
 
-def read_latest_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each listener's records from their newest usable upload."""
-    data = _read_or_none(spark, f"{table_dir}/data")
+def read_latest_rows(spark: SparkSession, table_dir: str, kind: str) -> DataFrame | None:
+    """What the folder ``kind`` holds for each listener's newest usable upload, if anything was written."""
+    data = _read_or_none(spark, f"{table_dir}/{kind}")
     log = _read_or_none(spark, f"{table_dir}/winners")
     if data is None or log is None:
-        return spark.createDataFrame([], PLAYS_SCHEMA)
+        return None
     newest = log.groupBy("user_id").agg(F.max(F.struct("best", "loader", "batch_id")).alias("newest"))
     keys = ["user_id", "path", "loader", "batch_id"]
     current = newest.select("user_id", "newest.best.path", "newest.loader", "newest.batch_id")
-    return data.join(current, keys, "left_semi").select(*PLAY_COLUMNS)
+    return data.join(current, keys, "left_semi").drop("loader", "batch_id")
+
+
+def read_latest_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each listener's records from their newest usable upload."""
+    rows = read_latest_rows(spark, table_dir, "data")
+    return spark.createDataFrame([], PLAYS_SCHEMA) if rows is None else rows.select(*PLAY_COLUMNS)
 
 
 def compact_latest_history(spark: SparkSession, table_dir: str, new_table_dir: str) -> None:
@@ -184,9 +195,9 @@ def compact_latest_history(spark: SparkSession, table_dir: str, new_table_dir: s
     log = _read_or_none(spark, f"{table_dir}/winners")
     if log is None:
         return
-    read_latest_history(spark, table_dir).write.parquet(_batch_folder("data", new_table_dir, "compacted", 0))
+    read_latest_history(spark, table_dir).write.parquet(batch_folder("data", new_table_dir, "compacted", 0))
     newest = log.groupBy("user_id").agg(F.max("best").alias("best"))
-    newest.write.parquet(_batch_folder("winners", new_table_dir, "compacted", 0))
+    newest.write.parquet(batch_folder("winners", new_table_dir, "compacted", 0))
 
 
 def upsert_latest_exports(

@@ -33,8 +33,8 @@ def archives_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.read_table(spark, base_dir, "export_archives")
 
 
-def members(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.read_export_archives(archives_table(spark, base_dir))
+def parsed_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.read_parsed_archives(archives_table(spark, base_dir))
 
 
 def upload_plays(members_df: DataFrame) -> DataFrame:
@@ -44,18 +44,18 @@ def upload_plays(members_df: DataFrame) -> DataFrame:
 
 def read_export_archives(spark, base_dir):
     """JSON members of every ZIP upload as text, with marker rows."""
-    return members(spark, base_dir)
+    return A.read_export_archives(archives_table(spark, base_dir))
 
 
 def parse_history_json(spark, base_dir):
     """One row per record of every valid JSON member of the ZIP uploads."""
-    return A.parse_history_json(members(spark, base_dir))
+    return A.parse_history_json(parsed_members(spark, base_dir))
 
 
 def export_status(spark, base_dir):
     """One status per uploaded file: not_zip, malformed, no_json, empty_timeframe or ok."""
     arch = archives_table(spark, base_dir)
-    return A.export_status(A.read_export_archives(arch), arch)
+    return A.export_status(A.read_parsed_archives(arch), arch)
 
 
 def union_histories(spark, base_dir):
@@ -63,7 +63,7 @@ def union_histories(spark, base_dir):
     flat = T.read_table(spark, base_dir, "play_history").withColumn(
         "path", F.lit(None).cast("string")
     )
-    recs = A.explode_records(A.parse_members(members(spark, base_dir)))
+    recs = A.explode_records(parsed_members(spark, base_dir))
     uploaded = recs.select("user_id", *A.record_columns("record", HISTORY_RECORD), "path")
     columns = ["user_id", *[f.name for f in HISTORY_RECORD.fields], "path"]
     return T.union_histories(flat, uploaded).select(*columns)
@@ -71,7 +71,7 @@ def union_histories(spark, base_dir):
 
 def _materialised_members(spark, base_dir):
     """Members unzipped and parsed once, without their texts."""
-    return T.cut_lineage(A.parse_members(members(spark, base_dir)).drop("body"))
+    return T.cut_lineage(parsed_members(spark, base_dir))
 
 
 def _record_statuses(spark, base_dir: str, status: DataFrame, name: str) -> None:
@@ -148,7 +148,6 @@ def ingest_plays(records: DataFrame) -> DataFrame:
     )
 
 
-
 def upload_listening_report_all_timeframes(spark, base_dir):
     """Per uploaded file, the report for lifetime, 1 year, 6 months and 30 days at once."""
     mem = _materialised_members(spark, base_dir)

@@ -47,3 +47,14 @@ ARCHIVE_MEMBER = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
+
+# The same, parsed: records as JSON text, null unless the member is one valid document.
+PARSED_MEMBER = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("elements", T.ArrayType(T.StringType())),
+        T.StructField("valid", T.BooleanType()),
+    ]
+)

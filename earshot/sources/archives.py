@@ -9,6 +9,8 @@ single record. The archives arrive as rows of a binary-file listing
   (``mapInPandas``; a ZIP cannot be split) and yields one row per ``.json``
   member, or one marker row for an archive that gives none. Members are
   read in memory, one archive at a time, never extracted to disk.
+- ``read_parsed_archives`` also parses the members in that task, so that their
+  texts never leave it.
 - ``parse_history_json`` parses each member strictly, as one JSON document, and
   types each field of its records with the variant functions.
 - ``export_status`` gives every upload one status, the first that applies.
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions import play_time, stem_id
 from earshot.operators.plays import MIN_PLAY_MS
-from earshot.schemas import ARCHIVE_MEMBER, HISTORY_RECORD
+from earshot.schemas import ARCHIVE_MEMBER, HISTORY_RECORD, PARSED_MEMBER
 
 # Marker and error values of ``read_export_archives``.
 BAD_ZIP = "bad_zip"
@@ -117,6 +119,21 @@ def read_export_archives(archives: DataFrame) -> DataFrame:
     )
 
 
+def _unzip_and_parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in _unzip_batches(batches):
+        pdf["elements"] = pd.Series([json_records(body) for body in pdf.pop("body")], dtype=object)
+        pdf["valid"] = pdf["error"].isna() & pdf["elements"].notna()
+        yield pdf
+
+
+def read_parsed_archives(archives: DataFrame) -> DataFrame:
+    """The members of ``read_export_archives``, parsed as by ``parse_members``, without their texts."""
+    zips = archives.where(is_zip_path("path")).select("path", "content")
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    members = zips.mapInPandas(_unzip_and_parse, schema=PARSED_MEMBER)
+    return members.select("path", stem_id("path").alias("user_id"), "member", "error", "elements", "valid")
+
+
 _RECORD_FIELDS = tuple(f.name for f in HISTORY_RECORD.fields)
 
 

@@ -161,3 +161,11 @@ def test_approximate_ranking_with_more_labels_than_the_sketch_tracks(spark):
     hits = spark.range(12).selectExpr("explode(array_repeat(concat('hit ', id), cast(3000 + 200 * id AS int))) AS artist")
     rows = rankings.approx_top_labels(rare.union(hits).repartition(6), "artist", items_tracked=512, groups=4).collect()
     assert [tuple(r) for r in rows] == [(i + 1, f"hit {11 - i}", 5200.0 - 200 * i) for i in range(10)]
+
+
+def test_approximate_ranking_of_many_rare_labels(spark):
+    """Made-up plays: ten artists with four plays each among very many with one."""
+    rare = spark.range(300_000).selectExpr("concat('artist ', id) as artist")
+    often = spark.range(40).selectExpr("concat('known ', id % 10) as artist")
+    found = rankings.approx_top_labels(rare.union(often), "artist", items_tracked=1000).collect()
+    assert [(r.artist, r.est_count) for r in found] == [(f"known {i}", 4.0) for i in range(10)]

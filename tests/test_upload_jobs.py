@@ -22,7 +22,7 @@ import duckdb
 import pytest
 from pyspark.sql import types as T
 
-from earshot.plans import ingest_jobs, upload_jobs
+from earshot.plans import ingest_jobs, page_jobs, upload_jobs
 from earshot.plans.history_sql import parse_ts_sql, report_sql
 from earshot.sources import archives as A
 from earshot.sources.sinks import read_json_documents
@@ -487,3 +487,65 @@ def test_read_export_archives_members_and_markers(archives):
                 expected.append((path, uid, name, None, "not_utf8"))
     got = [tuple(r) for r in A.read_export_archives(df).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def expected_pages(spark, base):
+    """Pages put together from the whole upload jobs and the latest-upload table."""
+    latest = {(r.user_id, r.path) for r in ingest_jobs.history_upsert_latest_export(spark, base).select("user_id", "path").distinct().collect()}
+    rows = {}
+    for r in upload_jobs.upload_listening_report(spark, base).drop("timeframe", "artist_filter").collect():
+        if (r.user_id, r.path) in latest:
+            rows[r.path] = (r.user_id, r.path, *r[2:], [], [])
+    for r in upload_jobs.upload_listening_trend(spark, base).orderBy("date").collect():
+        if r.path in rows:
+            rows[r.path][-2].append((r.date, r.minutes_played))
+    days = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+    for r in sorted(upload_jobs.upload_day_hour_heatmap(spark, base).collect(), key=lambda r: (days.index(r.day), r.hour)):
+        if r.path in rows:
+            rows[r.path][-1].append((r.day, r.hour, r.plays))
+    return sorted(map(repr, map(plain, rows.values())))
+
+
+def plain(value):
+    if isinstance(value, (list, tuple)):
+        return [plain(v) for v in value]
+    return round(value, 6) if isinstance(value, float) else value
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_listener_pages(spark, tables):
+    base = table_set(tables)
+    assert sorted(repr(plain(r)) for r in page_jobs.listener_pages(spark, base).collect()) == expected_pages(spark, base)
+
+
+def test_new_uploads_renew_only_their_listeners_pages(spark, tmp_path):
+    def upload(path, hour, ms):
+        record = {"ts": "2024-03-01T08:00:00Z", "ms_played": ms, "master_metadata_track_name": "T", "master_metadata_album_artist_name": "A"}
+        content = _zip([("a.json", json.dumps([record]))])
+        return (path, datetime(2024, 5, 1, hour), len(content), content)
+
+    def pages(*uploads):
+        spark.createDataFrame(list(uploads), LISTING).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/export_archives.parquet")
+        found = page_jobs.listener_pages(spark, f"{tmp_path}/in", f"{tmp_path}/run").collect()
+        written = spark.read.parquet(f"{tmp_path}/run/table/pages").groupBy("batch_id").count().collect()
+        return {r.user_id: r.path for r in found}, sum(r["count"] for r in written)
+
+    assert pages(upload("d/1.zip", 1, 60000), upload("d/2.zip", 1, 60000)) == ({1: "d/1.zip", 2: "d/2.zip"}, 2)
+    assert pages(upload("e/1.zip", 2, 60000), upload("c/2.zip", 0, 60000)) == ({1: "e/1.zip", 2: "d/2.zip"}, 3)
+    # A newer upload without a kept play takes the listener's page away.
+    assert pages(upload("f/2.zip", 3, 100)) == ({1: "e/1.zip"}, 3)
+
+
+def test_a_huge_duration_leaves_other_files_alone(spark, tmp_path):
+    """Made-up uploads: one record's duration fits in no whole number."""
+    def listing(path, durations):
+        records = [{"ts": "2024-03-01T08:00:00Z", "ms_played": d, "master_metadata_track_name": "T", "master_metadata_album_artist_name": "A the"} for d in durations]
+        content = _zip([("a.json", json.dumps(records))])
+        return (path, datetime(2024, 5, 1), len(content), content)
+
+    rows = [listing("d/1.zip", [1e300, 20000]), listing("d/2.zip", [20000, 20000.75])]
+    spark.createDataFrame(rows, LISTING).write.parquet(f"{tmp_path}/export_archives.parquet")
+    for job in (upload_jobs.upload_listening_report, upload_jobs.upload_filtered_report, upload_jobs.upload_listening_report_all_timeframes):
+        assert {r.path for r in job(spark, str(tmp_path)).collect()} == {"d/1.zip", "d/2.zip"}
+    trend = {r.path: r.minutes_played for r in upload_jobs.upload_listening_trend(spark, str(tmp_path)).collect()}
+    assert trend == pytest.approx({"d/1.zip": 1e300 / 60000, "d/2.zip": 40000.75 / 60000}, rel=1e-12)

@@ -21,23 +21,27 @@ from earshot.llm.storage import saved, task_number, task_starts
 from earshot.llm.token_ids import token_ids
 
 BLOCK_TOKENS = 1 << 20
+LARGEST_COUNTED = 1 << 22
 BLOCKS = "task long, before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, vocabulary binary, control binary, data binary"
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.int64) + 1
 
 
 def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``(vocabulary, control, data)`` of a run of ids."""
-    kinds, where, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(kinds), "<u4")
-    rank[order] = np.arange(len(kinds))
-    ranks = rank[where]
+    # Ids of a vocabulary are counted in place; far larger ones are numbered first.
+    numbers, places = (None, ids) if ids.max(initial=0) < LARGEST_COUNTED else np.unique(ids, return_inverse=True)
+    counts = np.bincount(places)
+    kinds = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), "<u4")
+    rank[kinds] = np.arange(len(kinds))
+    ranks = rank[places]
+    kinds = kinds if numbers is None else numbers[kinds]
     lengths = 1 + (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[: len(ids)] = lengths - 1
     control = codes.reshape(-1, 4) << np.arange(0, 8, 2, dtype=np.uint8)
     used = np.arange(4) < lengths[:, None]
-    return kinds[order].astype("<u4").tobytes(), control.sum(axis=1, dtype=np.uint8).tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    return kinds.astype("<u4").tobytes(), control.sum(axis=1, dtype=np.uint8).tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
 
 
 def decode_block(vocabulary: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:

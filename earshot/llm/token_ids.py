@@ -1,31 +1,100 @@
-"""Token ids of whole texts, with each distinct word encoded once per process.
-
-Byte-pair encoding is the costly part, and words repeat. Texts are cut before
-every space that begins a word; both tokenizer families used here never merge
-across such a cut, so joining the pieces' ids gives the ids of the text. A text
-that names one of the tokenizer's added tokens, such as an end mark, is encoded whole.
+"""Token ids of whole texts, with each distinct piece of text encoded once.
+
+Byte-pair encoding is the costly part, and words repeat. Texts are cut in their
+bytes where both tokenizer families used here always begin a new word: before a
+space that starts one, between an ASCII letter or digit and an ASCII sign, and
+around a lone line end. Pieces are looked up by hash, a whole block of texts at
+once; only new ones become strings for the tokenizer. A text that names one of the
+tokenizer's added tokens, such as an end mark, is encoded whole.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-# Pieces remembered by one process, about 130 MB; beyond that it starts afresh.
-REMEMBERED_PIECES = 700_000
-BATCH_CHARACTERS = 1 << 20
+from earshot.llm.arrays import NOT_SPACE, hash_spans, text_blocks
+
+BLOCK_BYTES = 1 << 20
+# Slots for pieces, 12 bytes each; once half are taken, the process starts afresh.
+PIECE_SLOTS = 1 << 21
 # New words encoded in one call; a call for each costs more than the encoding.
 JOINED_WORDS = 16_384
-_CUT = re.compile(r"(?= \S)")
-# Runs of spaces or of punctuation, which are tokens together. Elsewhere texts are
-# also cut around line ends and before commas and full stops, so fewer pieces differ.
-# One set of characters at the start lets the search skip over letters.
-_RUNS = re.compile(r"[\W_](?:[.,]|(?<=[\s_])\s|(?<=[.,])[^\w\s]|(?<=[.,])_|(?<=\0))")
+
+_SPACE, _LINE_END = 32, 10
+_ASCII = np.arange(256) < 128
+_WORD_END = np.zeros(256, bool)
+_WORD_END[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_SIGN = np.zeros(256, bool)
+_SIGN[33:127] = ~_WORD_END[33:127]
+# First bytes of the white space characters outside ASCII; no piece begins before such a character.
+_MAYBE_SPACE = np.zeros(256, bool)
+_MAYBE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+
+
+def _begins_space(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a white space character outside ASCII begins at these bytes."""
+    first, second, third = (raw[np.minimum(at + i, len(raw) - 1)] for i in range(3))
+    return (
+        (first == 0xC2) & ((second == 0xA0) | (second == 0x85))
+        | (first == 0xE1) & (second == 0x9A) & (third == 0x80)
+        | (first == 0xE2) & (second == 0x80) & ((third <= 0x8A) | (third == 0xA8) | (third == 0xA9) | (third == 0xAF))
+        | (first == 0xE2) & (second == 0x81) & (third == 0x9F)
+        | (first == 0xE3) & (second == 0x80) & (third == 0x80)
+    )
+
+
+def piece_starts(raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where pieces begin in the joined bytes of texts; every text that is not empty begins one."""
+    before, after = raw[:-1], raw[1:]
+    # By place between two bytes.
+    cut = (before == _SPACE) & NOT_SPACE[after]
+    odd = np.flatnonzero(cut & _MAYBE_SPACE[after])
+    cut[odd[_begins_space(raw, odd + 1)]] = False
+    signs = np.flatnonzero(_WORD_END[before] & _SIGN[after]) + 1
+    ends = np.flatnonzero(raw[1:-1] == _LINE_END) + 1
+    alone = _ASCII & NOT_SPACE
+    ends = ends[alone[raw[ends - 1]] & alone[raw[ends + 1]]]
+    begins = np.append(cut, False)
+    for at in (signs, ends, ends + 1, bounds[:-1][np.diff(bounds) > 0]):
+        begins[at] = True
+    return np.flatnonzero(begins)
+
+
+class PieceTable:
+    """Numbers of known hashes, in open addressing; 0 marks a free slot."""
+
+    def __init__(self, slots: int = PIECE_SLOTS):
+        self.keys = np.zeros(slots, np.uint64)
+        self.numbers = np.zeros(slots, np.int32)
+        self.last = np.uint64(slots - 1)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or -1."""
+        out = np.full(len(hashes), -1, np.int64)
+        left, slot = np.arange(len(hashes)), hashes & self.last
+        while len(left):
+            held = self.keys[slot]
+            same = held == hashes[left]
+            out[left[same]] = self.numbers[slot[same]]
+            on = ~same & (held != 0)
+            left, slot = left[on], (slot[on] + np.uint64(1)) & self.last
+        return out
+
+    def add(self, hashes: np.ndarray, first: int) -> None:
+        """Numbers new distinct hashes from ``first`` on."""
+        left, slot = np.arange(len(hashes)), hashes & self.last
+        while len(left):
+            free = self.keys[slot] == 0
+            self.keys[slot[free]] = hashes[left[free]]
+            # Of several hashes that took one slot, the last one has it.
+            placed = free & (self.keys[slot] == hashes[left])
+            self.numbers[slot[placed]] = first + left[placed]
+            left, slot = left[~placed], (slot[~placed] + np.uint64(1)) & self.last
 
 
 class PieceEncoder:
@@ -36,88 +105,79 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Tokens at one edge of a word: the last with its end mark, or else the first with its space.
         self.end_mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
         self.at_edge = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.at_edge[[i for token, i in vocabulary.items() if (token.endswith(self.end_mark) if self.end_mark else token[0] == "\u0120")]] = True
+        self.at_edge[[i for token, i in vocabulary.items() if (token.endswith(self.end_mark) if self.end_mark else token[0] == "Ġ")]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
+        self.known = PieceTable()
+        self.ids = np.zeros(0, np.int32)
         self.start = np.zeros(1, np.int64)
 
-    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids and id counts of words with a space before each, or None where the ids do not show each word's edge."""
-        ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after another, and how many each text has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encoded``, for words with a space before each, joined where the ids show each word's edge."""
+        ids, _ = self._encoded(["".join(words)])
         edges = np.flatnonzero(self.at_edge[ids])
         if len(edges) != len(words):
-            return None
+            return self._encoded(words)
         return ids, np.diff(edges, prepend=-1) if self.end_mark else np.diff(edges, append=len(ids))
 
-    def _learn(self, pieces: list[str]) -> None:
-        words, others = [], []
-        for piece in pieces:
-            (words if piece[:1] == " " and piece[1:].isalpha() else others).append(piece)
-        learned, ids, sizes = [], [self.ids], []
-        for at in range(0, len(words), JOINED_WORDS):
-            group = words[at : at + JOINED_WORDS]
-            if found := self._word_ids(group):
-                learned += group
-                ids.append(found[0])
-                sizes.append(found[1])
-            else:
-                others += group
-        for at in range(0, len(others), 4096):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(others[at : at + 4096], add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        learned += others
-        self.known.update(zip(learned, range(len(self.known), len(self.known) + len(learned))))
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes), dtype=np.int64)])
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        is_word = np.fromiter((p[:1] == " " and p[1:].isalpha() for p in pieces), bool, len(pieces))
+        ids, sizes, order = [self.ids], [], []
+        for kind, encode in ((is_word, self._word_ids), (~is_word, self._encoded)):
+            at = np.flatnonzero(kind)
+            for begin in range(0, len(at), JOINED_WORDS):
+                group = at[begin : begin + JOINED_WORDS]
+                found, counts = encode([pieces[i] for i in group.tolist()])
+                ids.append(found)
+                sizes.append(counts)
+                order.append(group)
+        self.known.add(hashes[np.concatenate(order)], len(self.start) - 1)
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes))])
         self.ids = np.concatenate(ids)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids one after another, and where each text's ids begin (and the last end)."""
-        whole = [i for i, text in enumerate(texts) if any(token in text for token in self.added)]
-        if not whole:
-            return self._encode_pieces(texts)
-        rest = texts.copy()
-        for i in whole:
-            rest[i] = ""
-        ids, bounds = self._encode_pieces(rest)
-        sizes = np.diff(bounds)
-        parts = np.split(ids, bounds[whole])
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast([texts[i] for i in whole], add_special_tokens=False)]
-        sizes[whole] = [len(x) for x in found]
-        return np.concatenate([parts[0], *chain.from_iterable(zip(found, parts[1:]))]), np.concatenate([[0], np.cumsum(sizes)])
-
-    def _encode_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        pieces: list[str] = []
-        ends = [0]
-        for text in texts:
-            if _RUNS.search(text):
-                pieces += _CUT.split(text)
-            else:
-                pieces += text.replace(" ", "\0 ").replace("\n", "\0\n\0").replace(",", "\0,").replace(".", "\0.").split("\0")
-            ends.append(len(pieces))
-        distinct = set(pieces)
-        new = list(distinct.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self._forget()
-            new = list(distinct)
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        sizes = self.start[at + 1] - self.start[at]
+    def encode(self, raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts ``raw[bounds[i]:bounds[i + 1]]`` one after another, and where each text's ids begin (and the last end)."""
+        if not len(raw):
+            return np.zeros(0, np.int32), np.zeros(len(bounds), np.int64)
+        joined = raw.tobytes()
+        starts = piece_starts(raw, bounds)
+        if any(token in joined for token in self.added):
+            # Texts that name an added token are one piece each.
+            whole = [any(joined.find(token, a, b) >= 0 for token in self.added) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            inside = np.array(whole)[np.searchsorted(bounds, starts, "right") - 1] & ~np.isin(starts, bounds)
+            starts = starts[~inside]
+        ends = np.append(starts[1:], len(raw))
+        hashes = np.maximum(hash_spans(raw, starts, ends), np.uint64(1))
+        numbers = self.known.find(hashes)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            kinds, first = np.unique(hashes[new], return_index=True)
+            if 2 * (len(self.start) + len(kinds)) > PIECE_SLOTS:
+                self._forget()
+                kinds, first = np.unique(hashes, return_index=True)
+                new = np.arange(len(hashes))
+            cuts = zip(starts[new[first]].tolist(), ends[new[first]].tolist())
+            self._learn(kinds, [joined[a:b].decode() for a, b in cuts])
+            numbers[new] = self.known.find(hashes[new])
+        begin = self.start[numbers]
+        sizes = self.start[numbers + 1] - begin
         before = np.concatenate([[0], np.cumsum(sizes)])
-        where = np.arange(before[-1]) + np.repeat(self.start[at] - before[:-1], sizes)
-        return self.ids[where], before[ends]
+        ids = self.ids[np.arange(before[-1]) + np.repeat(begin - before[:-1], sizes)]
+        return ids, before[np.searchsorted(starts, bounds)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(path: str) -> PieceEncoder:
     """The process's encoder for a tokenizer file, kept between tasks."""
     return PieceEncoder(path)
@@ -126,14 +186,9 @@ def encoder(path: str) -> PieceEncoder:
 def token_ids(texts: pa.Array, path: str, end_id: int):
     """The ids of each text in turn, ``end_id`` after them. A null is an empty text."""
     encode = encoder(path).encode
-    group: list[str] = []
-    size = 0
-    for text in chain(texts, [None]):
-        if text is None or size >= BATCH_CHARACTERS:
-            ids, bounds = encode(group)
-            for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                yield np.append(ids[begin:end], np.uint32(end_id))
-            group, size = [], 0
-        if text is not None:
-            group.append(text.as_py() or "")
-            size += len(group[-1])
+    for block in text_blocks(texts, BLOCK_BYTES):
+        ids, bounds = encode(block.raw, block.bounds)
+        ids = np.insert(ids.astype(np.uint32), bounds[1:], end_id)
+        bounds = bounds + np.arange(len(bounds))
+        for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            yield ids[begin:end]

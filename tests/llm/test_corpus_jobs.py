@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import random
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -167,6 +168,18 @@ def test_ids_of_texts_that_name_added_tokens(file):
     assert [x.tolist() for x in found] == [ids_of(file, t, 7).tolist() for t in texts]
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_random_texts(file):
+    """Made-up texts of letters, marks, signs and all kinds of white space."""
+    from tokenizers import Tokenizer
+
+    parts = list("abAZéİıß09.,'-_$“…") + [" "] * 6 + ["  ", "\n", "\n\n", "\r\n", "\t", "'s", "\u00a0", "\u2003", "\u3000", "\u0085", "\u0301", "日", "İ.", "\u200b", "<|endoftext|>"]
+    draw = random.Random(8)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(20_000)]
+    expected = [e.ids + [7] for e in Tokenizer.from_file(tokenizer_file(file)).encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in token_ids(pa.array(texts), tokenizer_file(file), 7)] == expected
+
+
 def test_blocks_of_wide_ids():
     ids = np.random.default_rng(2).integers(0, 2**32, 70_001, dtype=np.uint64).astype("<u4")
     assert (token_files.decode_block(*token_files.encode_block(ids), len(ids)) == ids).all()

@@ -6,10 +6,13 @@ Groups of bins form bands, and equal bands bring documents into a bucket. In
 each bucket all members are compared with one centre, so candidates grow with
 the bucket and not with its square. The centre is the member whose buckets are
 fullest, the one nearest to what its group has in common: two copies that resemble
-each other resemble it at least as much. A centre then leaves its bucket. Buckets
-whose other members are not yet all connected go on with further centres until they
-are, or until every pair across groups was compared, so no link is lost to the star
-shape. Candidates are confirmed on whole shingle sets.
+each other resemble it at least as much.
+
+A link between two members that both differ from the centre would be lost that way.
+Members of buckets that stay unconnected are therefore dealt anew, by longer keys
+from fresh hashes: only closer texts meet then, each new bucket has a centre of its
+own, and small buckets compare all their members. Every round adds a fixed number of
+pairs to a document. Candidates are confirmed on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import hash_spans, lower_ascii, mix, signed, split_words, text_blocks, word_runs
@@ -30,8 +33,11 @@ LEAST_PERCENT = 80
 # 32 bands of 5 bins: a pair at 80 % similarity shares no band three times in 10^6, one at 85 % once in 10^8.
 BANDS = 32
 BAND_BINS = 5
-# A bucket has one centre in the first round, and in each later one so many times as many as before.
-CENTRES_GROWTH = 4
+# Later rounds: bins in a key, and keys for each document. A pair at 90 % similarity that lost its link
+# shares no key of the second round once in 10^6.
+ROUNDS = ((10, 32), (20, 96))
+# Buckets of later rounds in which all members are compared.
+SMALL_BUCKET = 8
 # Size of the bit set that spares rows without a partner a shuffle.
 FILTER_BITS = 1 << 25
 
@@ -64,6 +70,16 @@ def band_keys(shingles: np.ndarray, bands: int, band_bins: int) -> np.ndarray:
     return mix((values * odd).sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
 
 
+def fresh_keys(shingles: np.ndarray, keys: int, key_bins: int) -> np.ndarray:
+    """``keys`` bucket keys of ``key_bins`` bins each, from as many new hash functions as they need."""
+    at_once = BANDS * BAND_BINS // key_bins
+    out = []
+    for draw in range(-(-keys // at_once)):
+        seed = np.uint64(key_bins << 32 | draw + 1)
+        out.append(mix(band_keys(np.sort(mix(shingles ^ mix(np.array([seed])))), at_once, key_bins) + seed))
+    return np.concatenate(out)[:keys]
+
+
 def shingle_sets(texts: pa.Array, words: int):
     """The sorted distinct shingle hashes of each text, in order; empty without words."""
     for block in text_blocks(texts):
@@ -167,45 +183,69 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, shingle_
     bits = _bit_set(nodes.join(members.select("node").distinct(), "node", "left_semi"), "first_id")
 
     def remake(batches):
+        seen = set()  # repeated rows give one set
         for batch in batches:
             batch = batch.filter(pa.array(_in_set(bits, batch.column(2).to_numpy())))
-            found = [x for x in shingle_sets(batch.column(1), shingle_words) if len(x)]
+            sets = {_set_id(x): x for x in shingle_sets(batch.column(1), shingle_words) if len(x)}
+            found = [x for node, x in sets.items() if node not in seen]
+            seen.update(sets)
             yield pa.record_batch([pa.array([_set_id(x) for x in found], pa.int64()), pa.array([signed(x) for x in found], pa.list_(pa.int64()))], ["node", "shingles"])
 
     rows = texts.where("doc_id is not null").select("doc_id", "text", _bit(F.col("doc_id")))
     return saved(rows.mapInArrow(remake, "node long, shingles array<long>"), "candidate-shingles")
 
 
+def _fresh_buckets(whole: DataFrame, nodes: DataFrame, key_bins: int, keys: int) -> DataFrame:
+    """``(bucket, node, n, weight)`` of ``nodes(node, n, weight)`` by new keys, where several share one."""
+
+    def deal(batches):
+        for batch in batches:
+            for part in (batch.slice(at, 1000) for at in range(0, len(batch), 1000)):
+                values, ends = part.column(3).flatten().to_numpy().view(np.uint64), part.column(3).offsets.to_numpy()
+                found = [fresh_keys(values[a:b], keys, key_bins) for a, b in zip(ends[:-1] - ends[0], ends[1:] - ends[0])]
+                owner = pa.array(np.repeat(np.arange(len(part)), keys))
+                yield pa.record_batch([*(part.column(i).take(owner) for i in range(3)), pa.array(signed(np.concatenate(found)))], ["node", "n", "weight", "bucket"])
+
+    rows = nodes.join(whole, "node").select("node", "n", "weight", "shingles")
+    dealt = saved(rows.mapInArrow(deal, "node long, n long, weight long, bucket long"), "fresh-buckets")
+    return dealt.join(dealt.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket"), "bucket", "left_semi")
+
+
 def _similar_groups(texts: DataFrame, nodes: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
     """``(node, root)`` of all sets with a similar one; links between similar sets lead from each to its root."""
     members = _shared_buckets(nodes)
     whole = _whole_sets(texts, nodes, members, shingle_words)
-    # Until links are known, every set is a group of its own.
-    members = members.withColumns({"root": F.col("node"), "group_size": F.lit(1)})
     groups = nodes.select("node", F.col("node").alias("root")).limit(0)
-    # Members of small groups come first: once they are done, the largest group is all that is left.
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("group_size", F.desc("weight"), "node"))
-    centres = 1
-    while not members.isEmpty():
-        chosen = saved(members.withColumn("rank", rank).where(F.col("rank") <= centres).select("bucket", F.col("node").alias("centre"), F.col("n").alias("centre_n"), F.col("root").alias("centre_root")), "bucket-centres")
-        near = members.join(chosen, "bucket").where("root <> centre_root").where(100 * F.least("n", "centre_n") >= least_percent * F.greatest("n", "centre_n"))
-        pairs = saved(near.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(), "candidate-pairs")
-        common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-        total = F.size("x.shingles") + F.size("y.shingles")
-        similar = (
-            pairs.join(whole.alias("x"), F.col("a") == F.col("x.node"))
-            .join(whole.alias("y"), F.col("b") == F.col("y.node"))
-            .where(100 * common >= least_percent * (total - common))
-            .select("a", "b")
-        )
-        found = saved(similar, "confirmed-links")
-        if not found.isEmpty():
-            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found))
-        left = members.select("bucket", "node", "n", "weight").join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
-        left = left.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        sizes = left.groupBy("bucket", "root").agg(F.count("*").alias("group_size"))
-        open_buckets = sizes.groupBy("bucket").agg(F.count("*").alias("groups")).where("groups > 1").select("bucket")
-        sizes = sizes.join(open_buckets, "bucket", "left_semi")
-        members = saved(left.join(sizes, ["bucket", "root"]), "open-buckets")
-        centres *= CENTRES_GROWTH
+    for all_up_to, following in zip((2, SMALL_BUCKET, SMALL_BUCKET), (*ROUNDS, None)):
+        grouped = saved(members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "bucket-groups")
+        links = _links(grouped, whole, least_percent, all_up_to)
+        if not links.isEmpty():
+            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+        if following:
+            left = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            unconnected = left.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where(f"low < high and size > {all_up_to}")
+            nodes_left = saved(members.join(unconnected.select("bucket"), "bucket", "left_semi").select("node", "n", "weight").distinct(), "unconnected-sets")
+            if nodes_left.isEmpty():
+                break
+            members = _fresh_buckets(whole, nodes_left, *following)
     return groups
+
+
+def _links(members: DataFrame, whole: DataFrame, least_percent: int, all_up_to: int) -> DataFrame:
+    """``(a, b)``: similar sets, from comparing every member of a bucket with its centre, or with all others in small buckets."""
+    centre = F.max(F.struct("weight", "node", "n", "root")).alias("centre")
+    buckets = saved(members.groupBy("bucket").agg(centre, F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"), "bucket-centres")
+    small = members.join(buckets.where(F.col("size").between(3, all_up_to)), "bucket").where("node <> centre.node")
+    kinds = [F.col(c).alias(f"centre_{c}") for c in ("node", "n", "root")]
+    chosen = buckets.select("bucket", *[F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("node", "n", "root")]).union(small.select("bucket", *kinds))
+    near = members.join(chosen, "bucket").where("root <> centre_root").where(100 * F.least("n", "centre_n") >= least_percent * F.greatest("n", "centre_n"))
+    pairs = saved(near.select(F.greatest("node", "centre_node").alias("a"), F.least("node", "centre_node").alias("b")).distinct(), "candidate-pairs")
+    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    total = F.size("x.shingles") + F.size("y.shingles")
+    similar = (
+        pairs.join(whole.alias("x"), F.col("a") == F.col("x.node"))
+        .join(whole.alias("y"), F.col("b") == F.col("y.node"))
+        .where(100 * common >= least_percent * (total - common))
+        .select("a", "b")
+    )
+    return saved(similar, "confirmed-links")

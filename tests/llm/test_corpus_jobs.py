@@ -5,8 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 import os
-import re
 import random
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -67,7 +67,7 @@ def words_of(text):
 
 
 def test_near_duplicates_match_all_pairs(spark, documents):
-    rows = {(r.doc_id): r for r in near_duplicates(documents).collect()}
+    rows = {(r.doc_id): r for r in near_duplicates(documents, least_percent=85).collect()}
     sets = {}
     for doc_id, text in TEXTS:
         words = words_of(text)

@@ -38,6 +38,8 @@ BAND_BINS = 5
 ROUNDS = ((10, 32), (20, 96))
 # Buckets of later rounds in which all members are compared.
 SMALL_BUCKET = 8
+# Rows that a task turns into shingles at a time.
+PART_ROWS = 500
 # Size of the bit set that spares rows without a partner a shuffle.
 FILTER_BITS = 1 << 25
 
@@ -91,6 +93,11 @@ def shingle_sets(texts: pa.Array, words: int):
             yield np.unique(runs[begin:end])
 
 
+def _parts(batches):
+    """Batches of few rows, so that little besides the input is in memory at once."""
+    return (batch.slice(at, PART_ROWS) for batch in batches for at in range(0, max(len(batch), 1), PART_ROWS))
+
+
 def _set_id(shingles: np.ndarray) -> int:
     """One number for the whole set: equal sets are one node of the link graph."""
     return int(signed(mix(mix(shingles + np.uint64(1)).sum(keepdims=True, dtype=np.uint64)))[0])
@@ -132,7 +139,7 @@ def near_duplicates(
     """
 
     def sketches(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, nodes, keys = [], [], []
             for found in shingle_sets(batch.column(1), shingle_words):
                 sizes.append(len(found))
@@ -184,7 +191,7 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, shingle_
 
     def remake(batches):
         seen = set()  # repeated rows give one set
-        for batch in batches:
+        for batch in _parts(batches):
             batch = batch.filter(pa.array(_in_set(bits, batch.column(2).to_numpy())))
             sets = {_set_id(x): x for x in shingle_sets(batch.column(1), shingle_words) if len(x)}
             found = [x for node, x in sets.items() if node not in seen]
@@ -199,12 +206,11 @@ def _fresh_buckets(whole: DataFrame, nodes: DataFrame, key_bins: int, keys: int)
     """``(bucket, node, n, weight)`` of ``nodes(node, n, weight)`` by new keys, where several share one."""
 
     def deal(batches):
-        for batch in batches:
-            for part in (batch.slice(at, 1000) for at in range(0, len(batch), 1000)):
-                values, ends = part.column(3).flatten().to_numpy().view(np.uint64), part.column(3).offsets.to_numpy()
-                found = [fresh_keys(values[a:b], keys, key_bins) for a, b in zip(ends[:-1] - ends[0], ends[1:] - ends[0])]
-                owner = pa.array(np.repeat(np.arange(len(part)), keys))
-                yield pa.record_batch([*(part.column(i).take(owner) for i in range(3)), pa.array(signed(np.concatenate(found)))], ["node", "n", "weight", "bucket"])
+        for part in _parts(batches):
+            values, ends = part.column(3).flatten().to_numpy().view(np.uint64), part.column(3).offsets.to_numpy()
+            found = [fresh_keys(values[a:b], keys, key_bins) for a, b in zip(ends[:-1] - ends[0], ends[1:] - ends[0])]
+            owner = pa.array(np.repeat(np.arange(len(part)), keys))
+            yield pa.record_batch([*(part.column(i).take(owner) for i in range(3)), pa.array(signed(np.concatenate(found)))], ["node", "n", "weight", "bucket"])
 
     rows = nodes.join(whole, "node").select("node", "n", "weight", "shingles")
     dealt = saved(rows.mapInArrow(deal, "node long, n long, weight long, bucket long"), "fresh-buckets")

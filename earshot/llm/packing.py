@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.storage import saved, task_number, task_starts
-from earshot.llm.token_ids import token_ids
+from earshot.llm.token_ids import PieceEncoder, token_ids
 
 SEQUENCE_TOKENS = 4096
 # Documents that are cut at a time, so that few are in memory twice.
@@ -27,10 +27,11 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int, doc_id:
     """``(doc_id, task, before, n_tokens, ids)``: ids as little-endian 32-bit numbers in a saved table."""
 
     def encode(batches):
-        task, before = task_number(), 0
+        task, before, encoder = task_number(), 0, None
         for batch in batches:
+            encoder = encoder or PieceEncoder(tokenizer)
             sizes, small = np.zeros(len(batch), np.int64), []
-            for ids in token_ids(batch.column(1), tokenizer, end_id):
+            for ids in token_ids(batch.column(1), encoder, end_id):
                 sizes[len(small)] = len(ids)
                 small.append(_narrow(ids))
             starts = before + np.cumsum(sizes) - sizes

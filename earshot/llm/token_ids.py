@@ -11,7 +11,6 @@ tokenizer's added tokens, such as an end mark, is encoded whole.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow as pa
 from earshot.llm.arrays import NOT_SPACE, hash_spans, text_blocks
 
 BLOCK_BYTES = 1 << 20
-# Slots for pieces, 12 bytes each; once half are taken, the process starts afresh.
+# Slots for pieces, 12 bytes each; once half are taken, the encoder starts afresh.
 PIECE_SLOTS = 1 << 21
 # New words encoded in one call; a call for each costs more than the encoding.
 JOINED_WORDS = 16_384
@@ -98,7 +97,10 @@ class PieceTable:
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer file, to the ids that the tokenizer gives for each whole text."""
+    """Encodes texts with a tokenizer file, to the ids that the tokenizer gives for each whole text.
+
+    A task makes its own, so that none stays in memory after it.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -177,17 +179,10 @@ class PieceEncoder:
         return ids, before[np.searchsorted(starts, bounds)]
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> PieceEncoder:
-    """The process's encoder for a tokenizer file, kept between tasks."""
-    return PieceEncoder(path)
-
-
-def token_ids(texts: pa.Array, path: str, end_id: int):
+def token_ids(texts: pa.Array, encoder: PieceEncoder, end_id: int):
     """The ids of each text in turn, ``end_id`` after them. A null is an empty text."""
-    encode = encoder(path).encode
     for block in text_blocks(texts, BLOCK_BYTES):
-        ids, bounds = encode(block.raw, block.bounds)
+        ids, bounds = encoder.encode(block.raw, block.bounds)
         ids = np.insert(ids.astype(np.uint32), bounds[1:], end_id)
         bounds = bounds + np.arange(len(bounds))
         for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

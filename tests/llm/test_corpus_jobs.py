@@ -20,7 +20,7 @@ from earshot.llm.components import connected_components
 from earshot.llm.html_template import extract_main_text, main_text
 from earshot.llm.jobs import document_duplicates, tokenizer_file
 from earshot.llm.near_duplicates import near_duplicates
-from earshot.llm.token_ids import token_ids
+from earshot.llm.token_ids import PieceEncoder, token_ids
 
 DRAW = np.random.default_rng(1)
 VOCABULARY = ["".join(DRAW.choice(list("abcdeimnorstu"), DRAW.integers(2, 8))) for _ in range(600)]
@@ -164,7 +164,7 @@ def test_token_files_read_back(spark, documents):
 def test_ids_of_texts_that_name_added_tokens(file):
     """Made-up texts with the tokenizers' own marks between ordinary words."""
     texts = ["one two", "one <|endoftext|> two", "<|startoftext|>", "", "a <|endoftext|><|endoftext|>\nb, c.", "one two", " <|endoftext|> "]
-    found = list(token_ids(pa.array(texts), tokenizer_file(file), 7))
+    found = list(token_ids(pa.array(texts), PieceEncoder(tokenizer_file(file)), 7))
     assert [x.tolist() for x in found] == [ids_of(file, t, 7).tolist() for t in texts]
 
 
@@ -177,7 +177,7 @@ def test_ids_of_random_texts(file):
     draw = random.Random(8)
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(20_000)]
     expected = [e.ids + [7] for e in Tokenizer.from_file(tokenizer_file(file)).encode_batch(texts, add_special_tokens=False)]
-    assert [x.tolist() for x in token_ids(pa.array(texts), tokenizer_file(file), 7)] == expected
+    assert [x.tolist() for x in token_ids(pa.array(texts), PieceEncoder(tokenizer_file(file)), 7)] == expected
 
 
 def test_blocks_of_wide_ids():

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -17,7 +18,7 @@ import pytest
 
 from earshot.llm import decontamination, language_id, link_trust, neural_lm, packing, quality, sharding, token_files
 from earshot.llm.components import connected_components
-from earshot.llm.html_template import extract_main_text, main_text
+from earshot.llm.html_template import class_order, extract_main_text, main_text
 from earshot.llm.jobs import document_duplicates, tokenizer_file
 from earshot.llm.near_duplicates import near_duplicates
 from earshot.llm.token_ids import PieceEncoder, token_ids
@@ -346,6 +347,49 @@ def test_article_is_the_main_slot():
     assert main_text(None) == "" and main_text("<") == "<"
 
 
+def site_texts(spark, pages):
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_articles_that_a_site_repeats_stay(spark):
+    """Made-up pages: one article under four urls, without an article tag."""
+    page = "<body><nav>Menu</nav><h1>Storm</h1><div><p>It rained all day.</p><p>Then it stopped.</p></div></body>"
+    assert site_texts(spark, [page] * 4) == ["Storm\nIt rained all day.\nThen it stopped."] * 4
+
+
+def test_notices_inside_articles_go(spark):
+    """Made-up pages whose articles all hold one notice, in elements with names that differ per page."""
+    pages = [
+        f"<body class='page post-{i}'><div>About this site</div><article id=post-{i} class='post share-enabled related'><h1>Title {i}</h1>"
+        f"<p>First words of {i} and some more.</p><div class=box>Write to us today</div><p>Last words of {i}, which end it.</p></article></body>"
+        for i in range(6)
+    ]
+    assert site_texts(spark, pages) == [f"Title {i}\nFirst words of {i} and some more.\nLast words of {i}, which end it." for i in range(6)]
+
+
+def test_main_text_of_difficult_pages():
+    assert main_text("<body><form action=/x><div>The whole page lies in a form.</div><input></form></body>") == "The whole page lies in a form."
+    assert main_text("<p>Long text of the page itself.</p><form>Your name</form>") == "Long text of the page itself."
+    assert main_text("<article class='related'><p>a</p><article class='comment'>b</article></article>") == "a"
+    assert main_text('<p title="x>one</p><p>two</p>') == "one\ntwo"
+    assert main_text("a < b<p>c") == "a < b\nc"
+
+
+@pytest.mark.parametrize("part", ["<a x ", '<a x="', "<div>", "<", "</", "<!--", "<p>a", "<b>"])
+def test_broken_markup_takes_time_in_proportion(part):
+    start = time.process_time()
+    main_text(part * (1_000_000 // len(part) // (1 if ">" not in part else 10)))
+    assert time.process_time() - start < 5
+
+
+def test_classes_nest_or_cross():
+    classes = {1: 1, 2: 1, 3: 2, 4: 2, 5: 3}
+    nested = class_order([1, 3, 4, 2, 5], classes)
+    assert all(order for order, _ in nested.values()) and nested[1][1] == nested[3][1] == 0 != nested[2][1]
+    assert class_order([1, 3, 2, 4], classes)[2][0] == 0
+
+
 def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     """Made-up tables with every kind of row above and clean texts between them."""
     import corpus_pipeline

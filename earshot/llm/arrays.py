@@ -1,6 +1,6 @@
 """Words, word runs and their hashes for whole Arrow text columns at once.
 
-Texts are handled as UTF-8 bytes in numpy arrays, a few megabytes at a time, so
+Texts are handled as UTF-8 bytes in numpy arrays, half a megabyte at a time, so
 the cost per word is a few vector operations and memory does not depend on the
 size of an Arrow batch. Nulls count as empty texts.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 # Bytes inside a word: anything but a space and the controls 9 to 13.
 NOT_SPACE = np.ones(256, bool)
@@ -101,7 +101,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def hash_spans(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte ranges, equal wherever the bytes are equal."""
-    size = 1 << max(21, int(len(raw)).bit_length())
+    size = 1 << max(BLOCK_BYTES.bit_length(), int(len(raw)).bit_length())
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[raw] * _powers(_BASE, size)[: len(raw)], dtype=np.uint64, out=total[1:])
     return mix((total[end] - total[start]) * _powers(_UNBASE, size)[start])

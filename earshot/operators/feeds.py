@@ -142,7 +142,8 @@ def track_label(track: str = "track") -> Column:
 
 def recent_tracks(recent_plays: DataFrame, k: int = RECENT_K) -> DataFrame:
     """Each listener's ``k`` latest plays, latest first, labelled by title and artist."""
-    plays = by_listener(recent_plays).dropDuplicates(list(RECENT_PLAYS_KEY))
+    labelled = recent_plays.select(*RECENT_PLAYS_KEY, "played_at", track_label().alias("label"))
+    plays = by_listener(labelled).dropDuplicates(list(RECENT_PLAYS_KEY))
     ranked = top_k(
         plays,
         ["user_id"],
@@ -150,7 +151,7 @@ def recent_tracks(recent_plays: DataFrame, k: int = RECENT_K) -> DataFrame:
         k,
         rank_col="position",
     )
-    return ranked.select("user_id", "position", "play_seq", track_label().alias("label"))
+    return ranked.select("user_id", "position", "play_seq", "label")
 
 
 def detail_columns(prefix: str = "") -> list[Column]:

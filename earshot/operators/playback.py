@@ -61,27 +61,22 @@ def progress_columns(item: str = "item") -> list[Column]:
     return [position.alias("position_ms"), percent.alias("percent"), label.alias("label")]
 
 
-def distinct_polls(polls: DataFrame) -> DataFrame:
-    """Removes repeated deliveries; a poll is identified by ``poll_id``."""
-    return polls.dropDuplicates(["poll_id"])
+def shown_items(polls: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of every poll that shows an item; repeated deliveries of a ``poll_id`` count once.
+
+    Repeats go after the columns are made, so the nested item is not shuffled.
+    """
+    return polls.where(F.col("item").isNotNull()).select("poll_id", *columns).dropDuplicates(["poll_id"])
 
 
 def now_playing(polls: DataFrame) -> DataFrame:
     """Title, joined artists and cover of every poll that shows an item."""
-    return (
-        distinct_polls(polls)
-        .where(F.col("item").isNotNull())
-        .select("poll_id", "user_id", "polled_at", *now_playing_columns())
-    )
+    return shown_items(polls, "user_id", "polled_at", *now_playing_columns())
 
 
 def playback_progress(polls: DataFrame) -> DataFrame:
     """Estimated position, percent and label of every poll that shows an item."""
-    return (
-        distinct_polls(polls)
-        .where(F.col("item").isNotNull())
-        .select("poll_id", "user_id", *progress_columns())
-    )
+    return shown_items(polls, "user_id", *progress_columns())
 
 
 def latest_playback(polls: DataFrame) -> DataFrame:

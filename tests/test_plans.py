@@ -79,6 +79,13 @@ def test_bounded_feeds_shuffle_once(spark, base, name):
     assert text.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("name, nested", [("now_playing", "item"), ("playback_progress", "item"), ("recent_tracks", "track")])
+def test_feeds_shuffle_only_what_they_show(spark, base, name, nested):
+    frame = getattr(feed_jobs, name)(spark, base)
+    shuffled = [line for line in plan(frame).splitlines() if "Aggregate" in line]
+    assert shuffled and not any(f"{nested}#" in line for line in shuffled)
+
+
 def test_population_ranking_merges_sketches_in_parallel(spark, base):
     text = plan(history_jobs.approx_population_top_songs(spark, base))
     assert "partial_approx_top_k" in text

@@ -34,7 +34,8 @@ class Windows(NamedTuple):
     place: np.ndarray  # of that shingle in the window
     size: np.ndarray
     words: np.ndarray  # hashes, one row per window, padded with 0
-    item: np.ndarray
+    items: np.ndarray  # ids of the items that hold each window, window after window
+    first_item: np.ndarray  # where each window's items begin, and the end of the last
 
 
 def _hashed(texts: pa.Array):
@@ -54,7 +55,10 @@ def _shingles(hashes: np.ndarray, index: np.ndarray) -> np.ndarray:
 
 
 def benchmark_windows(benchmark: DataFrame, documents: DataFrame, part: int, parts: int, item_id: str = "item_id", text: str = "text", window_words: int = WINDOW_WORDS) -> Windows:
-    """The windows of one of ``parts`` shares of the items, filed under the shingle rarest in ``documents``."""
+    """The windows of one of ``parts`` shares of the items, filed under the shingle rarest in ``documents``.
+
+    A window that several items hold is kept once, with all their ids.
+    """
     share = benchmark.where(F.pmod(F.hash(text), F.lit(parts)) == part).where(F.col(item_id).isNotNull())
     rows = share.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text")).toArrow()
     sizes, words, shingles, items = [], [], [], []
@@ -70,12 +74,17 @@ def benchmark_windows(benchmark: DataFrame, documents: DataFrame, part: int, par
                     own = [runs[width][x] for x in range(at, at + size - width + 1)]
                     shingles.append(own + [own[0]] * (window_words - len(own)))
                     items.append(names[block.first_row + text_at].as_py())
-    table = np.array(shingles, np.uint64).reshape(len(sizes), window_words)
+    words = np.array(words, np.uint64).reshape(-1, window_words)
+    _, one, window = np.unique(words, axis=0, return_index=True, return_inverse=True)
+    table = np.array(shingles, np.uint64).reshape(words.shape)[one]
     kinds, where = np.unique(table, return_inverse=True)
-    rarest = _document_counts(documents, kinds)[where.reshape(table.shape)].argmin(axis=1) if len(sizes) else np.zeros(0, np.int64)
+    rarest = _document_counts(documents, kinds)[where.reshape(table.shape)].argmin(axis=1) if len(one) else np.zeros(0, np.int64)
     shingle = table[np.arange(len(table)), rarest]
     order = np.argsort(shingle, kind="stable")
-    return Windows(shingle[order], rarest[order], np.array(sizes, np.int64)[order], np.array(words, np.uint64).reshape(-1, window_words)[order], np.array(items, object)[order])
+    window = np.argsort(order)[window.ravel()]
+    by_window = np.argsort(window, kind="stable")
+    first_item = np.searchsorted(window[by_window], np.arange(len(one) + 1))
+    return Windows(shingle[order], rarest[order], np.array(sizes, np.int64)[one][order], words[one][order], np.array(items, object)[by_window], first_item)
 
 
 def _document_counts(documents: DataFrame, kinds: np.ndarray) -> np.ndarray:
@@ -152,7 +161,8 @@ def passages_in(text: Column, windows: Windows, earlier: Column) -> Column:
                 old = before[block.first_row + i].as_py()
                 items, spans = (old["items"], old["spans"]) if old else ([], [])
                 if high > low:
-                    items = sorted({*items, *windows.item[which[low:high]]})
+                    held = [windows.items[windows.first_item[w] : windows.first_item[w + 1]] for w in np.unique(which[low:high])]
+                    items = sorted({*items, *np.concatenate(held)})
                     begin = start[low:high] - index[i]
                     spans = _joined(np.concatenate([begin, spans[::2]]), np.concatenate([begin + windows.size[which[low:high]], spans[1::2]]))
                 out.append({"n_words": int(index[i + 1] - index[i]), "items": items, "spans": spans})

@@ -22,6 +22,8 @@ DAMPING = 0.85
 LEAST_DISTRUST = 0.05
 # Scores are settled when all hosts together would gain no more than this.
 TOLERANCE = 1e-4
+# Parts into which every host's pages are split when its verdict is looked up.
+HOST_PARTS = 32
 
 
 class Rule(NamedTuple):
@@ -116,4 +118,6 @@ def judge_pages(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", u
     rows = pages.select(F.col(page_id).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"), F.col(html).alias("html"))
     judged = rows.drop("html").withColumns({"rule": matching_rule("host", "path", rules, "name"), "rule_verdict": matching_rule("host", "path", rules, "verdict")})
     hosts = host_verdicts(judged, host_links(rows))
-    return judged.join(hosts, "host", "left").select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", "host_verdict", F.lit("allow")).alias("verdict"))
+    hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    judged = judged.withColumn("part", F.pmod(F.hash("page_id", "path"), F.lit(HOST_PARTS)))
+    return judged.join(hosts, ["host", "part"], "left").select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", "host_verdict", F.lit("allow")).alias("verdict"))

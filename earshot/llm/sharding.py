@@ -49,7 +49,7 @@ def _choice(key: Column, children: dict[str, tuple[float, Column]]) -> Column:
 
 
 def place(documents: DataFrame, tree: list[Shard], into: str, key: str = "doc_id") -> DataFrame:
-    """``documents`` with the shard number of each row in a new column ``into``.
+    """``documents`` with the shard number of each row in the column ``into``, in place of any of that name.
 
     Shards of weight 0 get nothing. Rows without a key all go to one shard.
     """
@@ -67,7 +67,7 @@ def place(documents: DataFrame, tree: list[Shard], into: str, key: str = "doc_id
     for level in levels:
         options = [(F.col(at) == parent, _choice(id_text, children)) for parent, children in level.items()]
         documents = documents.withColumn(at, reduce(lambda chosen, option: chosen.when(*option), options[1:], F.when(*options[0])))
-    return documents.withColumnRenamed(at, into)
+    return documents.withColumn(into, F.col(at)).drop(at)
 
 
 def assign_shards(documents: DataFrame, tree: list[Shard], doc_id: str = "doc_id", text: str = "text") -> DataFrame:

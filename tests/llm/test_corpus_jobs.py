@@ -219,7 +219,7 @@ def test_class_probabilities_sum_to_one():
 
 
 def test_benchmark_passages(spark, documents):
-    items = [(1, " ".join(BASE[20:45])), (2, "Two words"), (3, "x"), (4, None), (5, "..."), (None, " ".join(BASE[:30])), (6, " ".join(prose(20_000, 3)[70:95])), (2, "Two words")]
+    items = [(1, " ".join(BASE[20:45])), (2, "Two words"), (3, "x"), (4, None), (5, "..."), (None, " ".join(BASE[:30])), (6, " ".join(prose(20_000, 3)[70:95])), (2, "Two words"), (7, " ".join(BASE[15:40]))]
     split = re.compile(rb"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     cut = lambda t: split.findall((t or "").encode().lower())
     windows = {}
@@ -257,6 +257,7 @@ def test_shards(spark):
 
 def test_a_heavier_shard_only_gains(spark):
     tree = sharding.even_tree(16)
+    assert sharding.place(spark.range(3).selectExpr("id", "'taken' as a"), tree, "a", "id").dtypes == [("id", "bigint"), ("a", "int")]
     heavier = [s._replace(weight=3.0) if s.number == 5 else s for s in tree]
     both = sharding.place(sharding.place(spark.range(20_000), tree, "a", "id"), heavier, "b", "id")
     moved = both.where("a <> b").toPandas()

@@ -113,17 +113,32 @@ def train_quality(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id
 
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
     rows = texts.join(F.broadcast(known), "doc_id").select("good", "text").mapInArrow(featurise, "good long, kinds array<int>, shares array<float>").toArrow()
-    return _fit(rows)
+    model = _fit(rows)
+    del rows
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _training_parts(rows: pa.Table):
+    """``(texts, owner, kind, share)`` of each Arrow batch, so that fitting holds temporary arrays of one batch only."""
+    first = 0
+    for batch in rows.to_batches():
+        kinds, shares = batch.column("kinds"), batch.column("shares")
+        owner = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(kinds.offsets.to_numpy()))
+        yield slice(first, first + len(batch)), owner, kinds.flatten().to_numpy(), shares.flatten().to_numpy()
+        first += len(batch)
+
+
+def _linear(parts: list, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of every text's features."""
+    return np.concatenate([np.bincount(owner, weights[kind] * share, texts.stop - texts.start) for texts, owner, kind, share in parts])
 
 
 def _fit(rows: pa.Table) -> QualityModel:
     good = rows["good"].to_numpy().astype(np.float64)
     if len(set(good)) < 2:
         return QualityModel(np.zeros(FEATURES), 0.0, 50.0)
-    rows = rows.combine_chunks()
-    sizes = np.diff(np.concatenate([[0], np.cumsum([len(x) for x in rows["kinds"]])]))
-    owner = np.repeat(np.arange(len(good)), sizes)
-    kind, share = (rows[c].combine_chunks().flatten().to_numpy() for c in ("kinds", "shares"))
+    parts = list(_training_parts(rows))
     order = np.random.default_rng(3).permutation(len(good))
     apart = np.zeros(len(good), bool)
     apart[order[::4]] = True
@@ -133,14 +148,14 @@ def _fit(rows: pa.Table) -> QualityModel:
     balance = np.where(good == 1, 0.5 / good.mean(), 0.5 / (1 - good.mean())) * ~apart
     weights, first, second, bias = np.zeros(FEATURES), np.zeros(FEATURES), np.zeros(FEATURES), 0.0
     for step in range(1, 151):
-        score = np.bincount(owner, weights[kind] * share, len(good)) + bias
+        score = _linear(parts, weights) + bias
         error = balance * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - good) / balance.sum()
-        slope = np.bincount(kind, error[owner] * share, FEATURES) + 1e-7 * weights
+        slope = sum(np.bincount(kind, error[texts][owner] * share, FEATURES) for texts, owner, kind, share in parts) + 1e-7 * weights
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         weights -= 0.5 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)
         bias -= 0.5 * error.sum()
     use = apart if apart.any() else ~apart
-    return QualityModel(weights, *_calibrate(np.bincount(owner, weights[kind] * share, len(good))[use], good[use]))
+    return QualityModel(weights, *_calibrate(_linear(parts, weights)[use], good[use]))
 
 
 def _calibrate(score: np.ndarray, good: np.ndarray) -> tuple[float, float]:

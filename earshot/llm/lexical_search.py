@@ -148,7 +148,7 @@ def build_index(texts: DataFrame, documents: int, terms: int, segment_words: int
         if ids:
             yield segment()
 
-    return saved(texts.mapInArrow(build, INDEX), "lexical-index")
+    return saved(texts.mapInArrow(build, INDEX), "lexical-index", group_rows=1)
 
 
 class Segment:
@@ -271,8 +271,8 @@ def _searcher(terms: np.ndarray, weights: np.ndarray, queries: list[Query], k: i
     def run(batches):
         held = [nothing] * len(queries)
         for batch in batches:
-            for row in batch.to_pylist():
-                segment = Segment(row)
+            for at in range(len(batch)):
+                segment = Segment(batch.slice(at, 1).to_pylist()[0])
                 places = segment.find(terms)
                 for number, query in enumerate(queries):
                     own = (places[query.terms] >= 0) & (weights[query.terms] > 0)

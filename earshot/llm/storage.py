@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from earshot.sources.tables import output_path
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
     """Writes ``df`` to a new shared folder and returns the written table.
 
     Later steps read the files, whichever executors are lost meanwhile, and the
-    planner knows the table's true size.
+    planner knows the table's true size. A Parquet row group is held in memory
+    whole, and its size is first looked at after a hundred rows; for rows of
+    megabytes ``group_rows`` limits it.
     """
     path = output_path(df.sparkSession, name, fresh=True)
-    df.write.parquet(path)
+    df.write.options(**{"parquet.block.row.count.limit": group_rows} if group_rows else {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +146,13 @@ def test_benchmark_search_of_whole_table(spark, tables):
     assert {tuple(r) for r in jobs.benchmark_search(spark, base).collect()} == plain_search(documents, items)
 
 
+def test_index_segments_are_read_one_at_a_time(spark):
+    texts = spark.createDataFrame([(i, "one two three " * 50_000) for i in range(6)], "doc_id long, text string").coalesce(1)
+    index = lexical_search.build_index(texts, 6, 900_000, segment_words=100_000)
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in index.inputFiles()]
+    assert [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)] == [1] * 6
+
+
 def test_search_without_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert lexical_search.search(empty, spark.createDataFrame([(1, "a")], "item_id long, text string")).count() == 0

@@ -15,6 +15,8 @@ from earshot.operators.plays import MIN_PLAY_MS, keep_duration
 LISTENER_SKETCH_BITS = 14
 LENGTH_SKETCH_SIZE = 800
 AUDIENCE_MONTHS = 12
+# Parts of the listeners for each shuffle partition of the session.
+LISTENER_PARTS = 2
 
 
 def artist_genres(top_items: DataFrame) -> DataFrame:
@@ -29,13 +31,20 @@ def monthly_highlights(plays: DataFrame, top_items: DataFrame) -> DataFrame:
     A change is a percentage of the listener's count of the same thing in the
     calendar month before, null where that month has none.
     """
-    months = plays.where(F.col("ts").isNotNull()).groupBy("user_id", month_start("ts").alias("date"), "artist").agg(F.count("*").alias("n"))
-    genres = months.join(artist_genres(top_items), "artist")
-
-    def counted(rows, kind, label):
-        return rows.groupBy("user_id", "date", F.lit(kind).alias("kind"), label.alias("label")).agg(F.sum("n").alias("n"))
-
-    counts = counted(months, "plays", F.lit("")).union(counted(months.where("artist is not null"), "artist", F.col("artist"))).union(counted(genres, "genre", F.col("genre")))
+    rows = plays.where(F.col("ts").isNotNull()).select("user_id", month_start("ts").alias("date"), "artist")
+    # Every later step counts or sorts within a listener. A fixed number of parts is not merged
+    # by compressed size, which says little about the memory that counting and sorting take.
+    parts = LISTENER_PARTS * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    months = rows.repartition(parts, "user_id").groupBy("user_id", "date", "artist").agg(F.count("*").alias("n"))
+    genres = artist_genres(top_items).groupBy("artist").agg(F.collect_list("genre").alias("genres"))
+
+    def label(kind, value) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("label"))
+
+    own_genres = F.transform(F.coalesce("genres", F.array().cast("array<string>")), lambda genre: label("genre", genre))
+    labels = F.concat(F.array(label("plays", F.lit("")), label("artist", F.col("artist"))), own_genres)
+    labelled = months.join(genres, "artist", "left").select("user_id", "date", "n", F.inline(labels)).where("label is not null")
+    counts = labelled.groupBy("user_id", "date", "kind", "label").agg(F.sum("n").alias("n"))
     own = Window.partitionBy("user_id", "kind", "label").orderBy("date")
     before = F.when(F.lag("date").over(own) == F.add_months("date", -1), F.lag("n").over(own))
     counts = counts.withColumn("change", 100.0 * (F.col("n") - before) / before)

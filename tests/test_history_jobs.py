@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from earshot.operators import rankings
+from earshot.operators import audience, rankings
 from earshot.plans import history_jobs as jobs
 from earshot.plans import history_sql as sql
 from tests.conftest import assert_same_rows, duck_views, table_set
@@ -169,3 +169,10 @@ def test_approximate_ranking_of_many_rare_labels(spark):
     often = spark.range(40).selectExpr("concat('known ', id % 10) as artist")
     found = rankings.approx_top_labels(rare.union(often), "artist", items_tracked=1000).collect()
     assert [(r.artist, r.est_count) for r in found] == [(f"known {i}", 4.0) for i in range(10)]
+
+
+def test_monthly_highlights_keep_listeners_in_small_parts(spark):
+    """Parts merged by their compressed size take several times that in memory."""
+    found = jobs.monthly_highlights(spark, table_set("sf0.001"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert found.rdd.getNumPartitions() == audience.LISTENER_PARTS * parts

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.storage import saved, task_number, task_starts
-from earshot.llm.token_ids import PieceEncoder, token_ids
+from earshot.llm.token_ids import leave_encoder, take_encoder, token_ids
 
 BLOCK_TOKENS = 1 << 20
 LARGEST_COUNTED = 1 << 22
@@ -79,7 +79,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, doc_id:
             return pa.record_batch([pa.array([x], k) for x, k in zip(row, kinds)], [x.split()[0] for x in BLOCKS.split(", ")])
 
         for batch in batches:
-            encoder = encoder or PieceEncoder(tokenizer)
+            encoder = encoder or take_encoder(tokenizer)
             for owner, ids in zip(batch.column(0).to_pylist(), token_ids(batch.column(1), encoder, end_id)):
                 owners.append(owner)
                 held.append(ids)
@@ -87,6 +87,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, doc_id:
                 if room <= 0:
                     yield block()
                     owners, held, room = [], [], BLOCK_TOKENS
+        if encoder:
+            leave_encoder(tokenizer, encoder)
         if held:
             yield block()
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ BLOCK_BYTES = 1 << 20
 PIECE_SLOTS = 1 << 21
 # New words encoded in one call; a call for each costs more than the encoding.
 JOINED_WORDS = 16_384
+# How long a process keeps an encoder that no task uses.
+IDLE_SECONDS = 10
 
 _SPACE, _LINE_END = 32, 10
 _ASCII = np.arange(256) < 128
@@ -99,7 +102,7 @@ class PieceTable:
 class PieceEncoder:
     """Encodes texts with a tokenizer file, to the ids that the tokenizer gives for each whole text.
 
-    A task makes its own, so that none stays in memory after it.
+    It knows the pieces of all texts it has encoded, so it gets faster with use.
     """
 
     def __init__(self, path: str):
@@ -179,6 +182,27 @@ class PieceEncoder:
         return ids, before[np.searchsorted(starts, bounds)]
 
 
+_left: dict[str, tuple[PieceEncoder, Timer]] = {}
+
+
+def take_encoder(path: str) -> PieceEncoder:
+    """The encoder that the process's last task left, or a new one."""
+    left = _left.pop(path, None)
+    if left is None:
+        return PieceEncoder(path)
+    encoder, release = left
+    release.cancel()
+    return encoder
+
+
+def leave_encoder(path: str, encoder: PieceEncoder) -> None:
+    """Keeps an encoder for the process's next task; it is freed unless one takes it soon."""
+    release = Timer(IDLE_SECONDS, _left.pop, (path, None))
+    release.daemon = True
+    _left[path] = encoder, release
+    release.start()
+
+
 def token_ids(texts: pa.Array, encoder: PieceEncoder, end_id: int):
     """The ids of each text in turn, ``end_id`` after them. A null is an empty text."""
     for block in text_blocks(texts, BLOCK_BYTES):

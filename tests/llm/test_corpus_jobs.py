@@ -17,11 +17,12 @@ import pyarrow as pa
 import pytest
 
 from earshot.llm import decontamination, language_id, link_trust, neural_lm, packing, quality, sharding, token_files
+from earshot.llm import token_ids as encoders
 from earshot.llm.components import connected_components
 from earshot.llm.html_template import class_order, extract_main_text, main_text
 from earshot.llm.jobs import document_duplicates, tokenizer_file
 from earshot.llm.near_duplicates import near_duplicates
-from earshot.llm.token_ids import PieceEncoder, token_ids
+from earshot.llm.token_ids import PieceEncoder, leave_encoder, take_encoder, token_ids
 
 DRAW = np.random.default_rng(1)
 VOCABULARY = ["".join(DRAW.choice(list("abcdeimnorstu"), DRAW.integers(2, 8))) for _ in range(600)]
@@ -181,6 +182,17 @@ def test_ids_of_random_texts(file):
     assert [x.tolist() for x in token_ids(pa.array(texts), PieceEncoder(tokenizer_file(file)), 7)] == expected
 
 
+def test_next_task_takes_the_encoder_or_it_is_freed(monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    first = take_encoder(path)
+    leave_encoder(path, first)
+    assert take_encoder(path) is first
+    monkeypatch.setattr(encoders, "IDLE_SECONDS", 0.01)
+    leave_encoder(path, first)
+    time.sleep(0.5)
+    assert take_encoder(path) is not first
+
+
 def test_blocks_of_wide_ids():
     ids = np.random.default_rng(2).integers(0, 2**32, 70_001, dtype=np.uint64).astype("<u4")
     assert (token_files.decode_block(*token_files.encode_block(ids), len(ids)) == ids).all()
